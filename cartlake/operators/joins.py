@@ -1,0 +1,28 @@
+"""Join helpers.
+
+Broadcasting the catalogue side of a join removes the shuffle of the large
+order-line side and with it any skew from popular products. It is only safe
+when the side is provably small, so the size is measured first; above the
+limit the join falls back to a shuffle join, where adaptive execution can
+still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow dimension (a few columns) that may be broadcast to every
+# executor: about 100 bytes a row keeps the broadcast well under 100 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so checking a large side costs
+    no more than reading that many rows.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
