@@ -21,7 +21,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlake import schemas
 from cartlake.operators import bronze, gold, silver, snapshots
@@ -33,26 +32,12 @@ log = logging.getLogger(__name__)
 
 FEEDS = ["orders", "customers", "products"]
 
-COMMIT_SCHEMA = T.StructType.fromDDL(
-    "table_path string, version bigint, commit_ts timestamp, operation string, "
-    "output_mode string, query_id string, epoch_id bigint, num_output_rows bigint, "
-    "num_files bigint, engine_info string"
-)
+COMMIT_SCHEMA = schemas.COMMIT_SCHEMA
 
 SILVER_TABLE_SCHEMAS = {
-    "orders": T.StructType.fromDDL(
-        "order_id bigint, customer_id bigint, order_date timestamp, product_id bigint, "
-        "quantity bigint, order_year int, order_month int, order_day int, "
-        "ingested_at timestamp, load_id string, line_no int"),
-    "customers": T.StructType.fromDDL(
-        "customer_id bigint, username string, email string, phone string, first_name string, "
-        "last_name string, city string, street string, street_number bigint, zipcode string, "
-        "full_name string, is_valid_email boolean, ingested_at timestamp, load_id string"),
-    "products": T.StructType.fromDDL(
-        "product_id bigint, title string, price decimal(10,2), description string, "
-        "category string, image string, rating_rate double, rating_count bigint, "
-        "price_category string, rating_category string, ingested_at timestamp, "
-        "load_id string, raw_category string"),
+    "orders": schemas.SILVER_ORDERS_TABLE,
+    "customers": schemas.SILVER_CUSTOMERS_TABLE,
+    "products": schemas.SILVER_PRODUCTS_TABLE,
 }
 BRONZE_TABLE_SCHEMAS = {
     "orders": schemas.BRONZE_ORDERS_TABLE,

@@ -10,20 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+L, D, S, I, B = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType(), T.BooleanType()
+TS = T.TimestampType()
+
+
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A fully nullable struct from (name, type) pairs."""
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
 # Declared record shapes of the three API feeds.
-CART_SCHEMA = T.StructType.fromDDL(
-    "id bigint, userId bigint, date string, "
-    "products array<struct<productId:bigint,quantity:bigint>>"
-)
-USER_SCHEMA = T.StructType.fromDDL(
-    "id bigint, email string, username string, phone string, "
-    "name struct<firstname:string,lastname:string>, "
-    "address struct<city:string,street:string,number:bigint,zipcode:string,"
-    "geolocation:struct<lat:string,long:string>>"
+CART_LINE = struct(("productId", L), ("quantity", L))
+CART_SCHEMA = struct(("id", L), ("userId", L), ("date", S), ("products", T.ArrayType(CART_LINE)))
+USER_SCHEMA = struct(
+    ("id", L), ("email", S), ("username", S), ("phone", S),
+    ("name", struct(("firstname", S), ("lastname", S))),
+    ("address", struct(("city", S), ("street", S), ("number", L), ("zipcode", S),
+                       ("geolocation", struct(("lat", S), ("long", S))))),
 )
-PRODUCT_SCHEMA = T.StructType.fromDDL(
-    "id bigint, title string, price double, description string, "
-    "category string, image string, rating struct<rate:double,count:bigint>"
+PRODUCT_SCHEMA = struct(
+    ("id", L), ("title", S), ("price", D), ("description", S), ("category", S), ("image", S),
+    ("rating", struct(("rate", D), ("count", L))),
 )
 
 FEED_SCHEMAS = {"orders": CART_SCHEMA, "customers": USER_SCHEMA, "products": PRODUCT_SCHEMA}
@@ -68,19 +75,32 @@ SILVER_PRODUCTS_COLUMNS = [
     "rating_rate", "rating_count", "price_category", "rating_category", "ingested_at",
 ]
 
-BRONZE_ORDERS_TABLE = T.StructType.fromDDL(
-    "order_id bigint, customer_id bigint, order_date string, product_id bigint, "
-    "quantity bigint, load_id string, line_no int"
-)
-BRONZE_CUSTOMERS_TABLE = T.StructType.fromDDL(
-    "customer_id bigint, username string, email string, phone string, first_name string, "
-    "last_name string, city string, street string, street_number bigint, zipcode string, "
-    "load_id string"
-)
-BRONZE_PRODUCTS_TABLE = T.StructType.fromDDL(
-    "product_id bigint, title string, price double, description string, category string, "
-    "image string, rating_rate double, rating_count bigint, load_id string"
-)
+BRONZE_ORDERS_TABLE = struct(
+    ("order_id", L), ("customer_id", L), ("order_date", S), ("product_id", L), ("quantity", L),
+    ("load_id", S), ("line_no", I))
+BRONZE_CUSTOMERS_TABLE = struct(
+    ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
+    ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S), ("load_id", S))
+BRONZE_PRODUCTS_TABLE = struct(
+    ("product_id", L), ("title", S), ("price", D), ("description", S), ("category", S), ("image", S),
+    ("rating_rate", D), ("rating_count", L), ("load_id", S))
+SILVER_ORDERS_TABLE = struct(
+    ("order_id", L), ("customer_id", L), ("order_date", TS), ("product_id", L), ("quantity", L),
+    ("order_year", I), ("order_month", I), ("order_day", I), ("ingested_at", TS),
+    ("load_id", S), ("line_no", I))
+SILVER_CUSTOMERS_TABLE = struct(
+    ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
+    ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S),
+    ("full_name", S), ("is_valid_email", B), ("ingested_at", TS), ("load_id", S))
+SILVER_PRODUCTS_TABLE = struct(
+    ("product_id", L), ("title", S), ("price", T.DecimalType(10, 2)), ("description", S),
+    ("category", S), ("image", S), ("rating_rate", D), ("rating_count", L), ("price_category", S),
+    ("rating_category", S), ("ingested_at", TS), ("load_id", S), ("raw_category", S))
+
+# Commit records of lake tables, one row per table version.
+COMMIT_SCHEMA = struct(
+    ("table_path", S), ("version", L), ("commit_ts", TS), ("operation", S), ("output_mode", S),
+    ("query_id", S), ("epoch_id", L), ("num_output_rows", L), ("num_files", L), ("engine_info", S))
 
 # The nine tables of one lake root, in refresh order.
 BRONZE_TABLES = ["bronze/orders", "bronze/customers", "bronze/products"]
