@@ -52,21 +52,17 @@ def parse_order_time(text: Column | str) -> Column:
     dates (2021-02-30, month 13) and other formats give NULL instead of failing.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(t, _ISO_PATTERN, i), F.lit(""))
-
-    # Rewrite every accepted shape as date 'T' hh:mm:ss[.f] zone, which Spark
-    # parses exactly; text of any other shape stays NULL.
-    explicit = F.when(
-        t.rlike(_ISO_PATTERN),
-        F.concat(
-            part(1), F.lit("T"),
-            F.coalesce(part(3), F.lit("00:00")),
-            F.coalesce(part(4), F.lit(":00")),
-            F.coalesce(part(6), F.lit("Z")),
-        ),
-    )
+    # One regular-expression test decides the shape; the accepted shapes have
+    # fixed positions, so the rewrite to date 'T' hh:mm:ss[.f] zone, which
+    # Spark parses exactly, needs only substrings.
+    date_only = F.length(t) == 10
+    with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 8)))
+    zoned = (F.substring(with_seconds, -1, 1) == "Z") | F.substring(with_seconds, -6, 1).isin("+", "-")
+    explicit = (F.when(~t.rlike(_ISO_PATTERN), F.lit(None).cast("string"))
+                .when(date_only, F.concat(t, F.lit("T00:00:00Z")))
+                .when(zoned, with_seconds)
+                .otherwise(F.concat(with_seconds, F.lit("Z"))))
     return F.try_to_timestamp(explicit)
 
 

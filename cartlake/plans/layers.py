@@ -19,12 +19,12 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.operators import bronze, gold, silver, snapshots
-from cartlake.plans.lake import Lake
+from cartlake.plans.lake import Lake, shared_dir
 from cartlake.sources import feeds, fs
 from cartlake.streaming import append_stream
 
@@ -65,28 +65,48 @@ def _engine(spark: SparkSession) -> str:
     return f"Apache-Spark/{spark.version} cartlake"
 
 
-def record_commit(spark: SparkSession, lake: Lake, table: str, operation: str, output_mode: str,
-                  rows: int | None, query_id: str | None = None, epoch_id: int | None = None) -> None:
-    """Append one commit record for a table write to the lake's commit log."""
-    path = lake.table(table)
-    version = 0
-    if fs.exists(spark, lake.commits):
-        last = (spark.read.schema(COMMIT_SCHEMA).parquet(lake.commits)
-                .where(F.col("table_path") == path).agg(F.max("version")).first()[0])
-        version = 0 if last is None else int(last) + 1
-    row = (path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode, query_id,
-           epoch_id, rows, None, _engine(spark))
-    spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(lake.commits)
+class CommitLog:
+    """The lake's append-only commit log: one record per table write.
+
+    Versions continue per table. The highest version of each table is read
+    once (one row per table) and then advanced locally.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark = spark
+        self.lake = lake
+        self._next: dict[str, int] | None = None
+
+    def _next_versions(self) -> dict[str, int]:
+        if self._next is None:
+            self._next = {}
+            if fs.exists(self.spark, self.lake.commits):
+                latest = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.lake.commits)
+                          .groupBy("table_path").agg(F.max("version").alias("v")).collect())
+                self._next = {r["table_path"]: int(r["v"]) + 1 for r in latest}
+        return self._next
+
+    def record(self, table: str, operation: str, output_mode: str, rows: int | None,
+               query_id: str | None = None) -> None:
+        path = self.lake.table(table)
+        versions = self._next_versions()
+        version = versions.get(path, 0)
+        row = (path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode, query_id,
+               None, rows, None, _engine(self.spark))
+        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.lake.commits))
+        versions[path] = version + 1
 
 
 def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
-                 feeds_in_order: list[str] = FEEDS) -> RunReport:
+                 feeds_in_order: list[str] = FEEDS, commits: CommitLog | None = None) -> RunReport:
     """Stream each raw feed's unseen records into its bronze table, in order.
 
     Each stream runs to completion before the next starts; an exception stops
     the run before later tables are touched.
     """
     report = RunReport()
+    commits = commits or CommitLog(spark, lake)
     for feed in feeds_in_order:
         src = sources[feed]
         raw = feeds.read_feed(spark, src.path, feed, fmt=src.fmt, streaming=True,
@@ -94,21 +114,23 @@ def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake
         table = f"bronze/{feed}"
         run = append_stream(bronze.BRONZE_TRANSFORMS[feed](raw), lake.table(table),
                             lake.checkpoint(table), fmt=lake.fmt, name=table)
-        record_commit(spark, lake, table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
         report.tables.append(table)
     return report
 
 
-def silver_layer(spark: SparkSession, lake: Lake, feeds_in_order: list[str] = FEEDS) -> RunReport:
+def silver_layer(spark: SparkSession, lake: Lake, feeds_in_order: list[str] = FEEDS,
+                 commits: CommitLog | None = None) -> RunReport:
     """Stream the rows appended to each bronze table since the last run into silver."""
     report = RunReport()
+    commits = commits or CommitLog(spark, lake)
     for feed in feeds_in_order:
         source = lake.table(f"bronze/{feed}")
         appended = feeds.read_table(spark, source, BRONZE_TABLE_SCHEMAS[feed], fmt=lake.fmt, streaming=True)
         table = f"silver/{feed}"
         run = append_stream(silver.SILVER_TRANSFORMS[feed](appended), lake.table(table),
                             lake.checkpoint(table), fmt=lake.fmt, name=table)
-        record_commit(spark, lake, table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
         report.tables.append(table)
     return report
 
@@ -119,15 +141,23 @@ def silver_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
             for f in FEEDS}
 
 
-def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest") -> dict[str, DataFrame]:
-    """The three gold tables from silver order lines and silver products."""
+def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest",
+                materialize: bool = False) -> dict[str, DataFrame]:
+    """The three gold tables from silver order lines and silver products.
+
+    With ``materialize``, the priced latest lines that all three tables
+    aggregate are computed once and written to the checkpoint folder
+    (``DataFrame.checkpoint``), so the snapshot shuffle runs once instead of
+    once per table and the three writes start from durable files.
+    """
     if snapshot_mode == "latest":
-        latest_lines = snapshots.latest_cart_lines(lines)
         catalogue = snapshots.latest_products(products)
-        priced = gold.order_lines_priced(latest_lines, catalogue)
+        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue)
+        if materialize:
+            priced = priced.checkpoint(eager=True)
         return {
             "gold/customer_revenue": gold.customer_revenue(priced),
-            "gold/popular_products": gold.popular_products(latest_lines, catalogue),
+            "gold/popular_products": gold.popular_products(priced, catalogue),
             "gold/category_revenue": gold.category_revenue(priced),
         }
     if snapshot_mode == "all":
@@ -148,16 +178,20 @@ def preview(table: str, df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest") -> RunReport:
+def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
+               commits: CommitLog | None = None) -> RunReport:
     """Recompute the gold tables from current silver and overwrite each one."""
     report = RunReport()
+    commits = commits or CommitLog(spark, lake)
+    shared_dir(spark)  # checkpoints need the shared folder
     silver_now = silver_tables(spark, lake)
-    frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode)
+    frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, materialize=True)
     for table, df in frames.items():
-        df.write.mode("overwrite").format(lake.fmt).save(lake.table(table))
-        written = feeds.read_table(spark, lake.table(table), fmt=lake.fmt)
-        record_commit(spark, lake, table, "WRITE", "Overwrite", written.count())
-        report.previews[table] = preview(table, written)
+        written_rows = Observation(f"written_{table.replace('/', '_')}")
+        (df.observe(written_rows, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").format(lake.fmt).save(lake.table(table)))
+        commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]))
+        report.previews[table] = preview(table, feeds.read_table(spark, lake.table(table), fmt=lake.fmt))
         report.tables.append(table)
         log.info("%s preview: %s", table, report.previews[table].take(5))
     return report
@@ -165,11 +199,16 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest") -
 
 def refresh(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
             snapshot_mode: str = "latest") -> RunReport:
-    """Bring all nine tables up to date: bronze, then silver, then gold."""
+    """Bring all nine tables up to date: bronze, then silver, then gold.
+
+    An exception in any step propagates before later steps start, so no later
+    table is touched.
+    """
     report = RunReport()
-    for step in (lambda: bronze_layer(spark, sources, lake),
-                 lambda: silver_layer(spark, lake),
-                 lambda: gold_layer(spark, lake, snapshot_mode)):
+    commits = CommitLog(spark, lake)
+    for step in (lambda: bronze_layer(spark, sources, lake, commits=commits),
+                 lambda: silver_layer(spark, lake, commits=commits),
+                 lambda: gold_layer(spark, lake, snapshot_mode, commits=commits)):
         part = step()
         report.tables.extend(part.tables)
         report.previews.update(part.previews)
