@@ -319,6 +319,11 @@ def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.rejected_payloads(_responses(spark, source_dir))
 
 
+def rejected_payload_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected fetched bodies per entity and reason, for monitoring the fetches."""
+    return landing.rejected_counts(_responses(spark, source_dir))
+
+
 def parse_cart_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = landing.land_payloads(_responses(spark, source_dir))
     return landing.parse_records(landed, "orders").select(

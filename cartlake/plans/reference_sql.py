@@ -466,3 +466,7 @@ SELECT response_id, entity, http_status,
             ELSE 'not_array' END AS reason
 FROM api_responses
 WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'"""
+
+QUERIES["rejected_payload_counts"] = """
+WITH rejected AS (""" + QUERIES["rejected_payloads"] + """)
+SELECT entity, reason, count(*) AS bodies FROM rejected GROUP BY entity, reason"""
