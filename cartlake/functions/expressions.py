@@ -44,6 +44,11 @@ def load_stamp(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(_col(path), LOAD_STAMP_PATTERN, 1), F.lit(""))
 
 
+def load_order(stamp: Column | str) -> Column:
+    """A load stamp as the number yyyyMMddHHmmss: same order, cheaper to compare and aggregate."""
+    return F.translate(_col(stamp), "_", "").try_cast("bigint")
+
+
 def parse_order_time(text: Column | str) -> Column:
     """Parse ISO-8601 order text to a timestamp; anything else gives NULL.
 

@@ -22,11 +22,14 @@ def order_lines(carts: DataFrame) -> DataFrame:
     A NULL or empty ``products`` array gives no row; a NULL element gives a row
     with NULL product and quantity.
     """
-    return (carts
-            .select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"),
-                    F.col("id").alias("order_id"),
-                    F.col("userId").alias("customer_id"),
-                    F.col("date").alias("order_date"),
+    # The stamp is taken per record, before the explode multiplies the rows.
+    per_record = carts.select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"),
+                              F.col("id").alias("order_id"),
+                              F.col("userId").alias("customer_id"),
+                              F.col("date").alias("order_date"),
+                              "products")
+    return (per_record
+            .select("load_id", "order_id", "customer_id", "order_date",
                     F.posexplode("products").alias("line_no", "line"))
             .select("load_id", "order_id", "customer_id", "order_date", "line_no",
                     F.col("line.productId").alias("product_id"),

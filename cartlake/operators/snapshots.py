@@ -9,9 +9,11 @@ missing from later loads keeps its last stored version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import expressions as X
+
 LATEST_LINE_COLUMNS = [
     "order_id", "line_no", "load_id", "customer_id", "order_date",
     "order_year", "order_month", "order_day", "product_id", "quantity",
@@ -29,16 +31,19 @@ LATEST_CUSTOMER_COLUMNS = [
 def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
     """Silver order lines of each cart's newest load, one row per (order_id, line_no).
 
-    One shuffle by ``order_id``: the window finds the newest load per cart and
-    the de-duplication reuses that partitioning. A cart is bounded in size, so
-    no partition holds more than one cart's history per key.
+    Built so that no cart, however often it is repeated, has to fit in one task:
+
+    * the newest load per cart is a partial aggregate (one row per cart and
+      partition crosses the shuffle);
+    * lines are kept by a semi join on (order_id, load_id), which adaptive
+      execution can split when one cart's copies make a partition skewed;
+    * the surviving copies collapse map-side in the de-duplication, and only
+      the newest load's lines reach that shuffle.
     """
-    per_cart = Window.partitionBy("order_id")
-    newest = (silver_lines
-              .withColumn("_newest", F.max("load_id").over(per_cart))
-              .where(F.col("load_id") == F.col("_newest"))
-              .drop("_newest"))
-    return newest.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
+    lines = silver_lines.withColumn("_load", X.load_order("load_id"))
+    newest = lines.groupBy("order_id").agg(F.max("_load").alias("_load"))
+    kept = lines.join(newest, ["order_id", "_load"], "left_semi")
+    return kept.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
 
 
 def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

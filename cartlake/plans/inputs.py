@@ -31,7 +31,7 @@ class Inputs:
         return table_path(self.source_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return feeds.read_source_table(self.spark, self.path(name))
 
     def records(self, feed: str, with_version: bool = False) -> DataFrame:
         """Declared fields plus ``source_file`` of one feed's record table."""
