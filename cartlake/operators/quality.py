@@ -36,17 +36,29 @@ def quarantine_order_lines(positioned: DataFrame) -> DataFrame:
             .select(*QUARANTINE_COLUMNS))
 
 
-def feed_key_rejects(bronze_frames: dict[str, DataFrame]) -> DataFrame:
-    """Per feed and load: bronze rows and rows silver drops for a missing key."""
+def feed_key_rejects(bronze_frames: dict[str, DataFrame],
+                     records: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per feed and load: bronze rows and rows silver drops for a missing key.
+
+    ``records`` (the feeds as read) supplies every load present in the input,
+    so a load whose carts hold no lines still gets a row with zero counts.
+    """
     keys = {"orders": silver.ORDER_KEYS, "customers": silver.CUSTOMER_KEYS,
             "products": silver.PRODUCT_KEYS}
-    parts = [
-        df.groupBy("load_id")
-        .agg(F.count(F.lit(1)).alias("bronze_rows"),
-             F.count(F.when(~silver.has_keys(keys[feed]), 1)).alias("rejected_rows"))
-        .select(F.lit(feed).alias("feed"), "load_id", "bronze_rows", "rejected_rows")
-        for feed, df in bronze_frames.items()
-    ]
+    zero = F.lit(0).cast("bigint")
+    parts = []
+    for feed, df in bronze_frames.items():
+        counts = (df.groupBy("load_id")
+                  .agg(F.count(F.lit(1)).alias("bronze_rows"),
+                       F.count(F.when(~silver.has_keys(keys[feed]), 1)).alias("rejected_rows")))
+        if records is not None and feed in records:
+            loads = records[feed].select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id")).distinct()
+            c = counts.alias("c")
+            counts = (loads.alias("l").join(c, F.col("l.load_id").eqNullSafe(F.col("c.load_id")), "left")
+                      .select(F.col("l.load_id").alias("load_id"),
+                              F.coalesce("c.bronze_rows", zero).alias("bronze_rows"),
+                              F.coalesce("c.rejected_rows", zero).alias("rejected_rows")))
+        parts.append(counts.select(F.lit(feed).alias("feed"), "load_id", "bronze_rows", "rejected_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

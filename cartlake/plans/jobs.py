@@ -273,7 +273,8 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = Inputs(spark, source_dir)
-    return quality.feed_key_rejects({f: inputs.bronze(f) for f in RECORD_TABLES})
+    return quality.feed_key_rejects({f: inputs.bronze(f) for f in RECORD_TABLES},
+                                    {f: inputs.records(f) for f in RECORD_TABLES})
 
 
 def unparseable_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:

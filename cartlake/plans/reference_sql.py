@@ -324,11 +324,15 @@ SELECT load_id, order_id, customer_id, order_date, line_no, product_id, quantity
 FROM bronze_lines
 WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL"""
 
-QUERIES["feed_key_rejects"] = _with(_CTE_LINES) + f"""
-SELECT 'orders' AS feed, load_id, count(*) AS bronze_rows,
-       count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL)
-         AS rejected_rows
-FROM bronze_lines GROUP BY load_id
+QUERIES["feed_key_rejects"] = _with(_CTE_LINES) + f""",
+line_counts AS (
+  SELECT load_id, count(*) AS bronze_rows,
+         count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL)
+           AS rejected_rows
+  FROM bronze_lines GROUP BY load_id)
+SELECT 'orders' AS feed, l.load_id, coalesce(c.bronze_rows, 0) AS bronze_rows,
+       coalesce(c.rejected_rows, 0) AS rejected_rows
+FROM (SELECT DISTINCT load_id FROM carts) l LEFT JOIN line_counts c ON l.load_id IS NOT DISTINCT FROM c.load_id
 UNION ALL
 SELECT 'customers', {_STAMP}, count(*), count(*) FILTER (WHERE id IS NULL)
 FROM user_records GROUP BY {_STAMP}

@@ -130,3 +130,12 @@ def test_latest_products_collapse_repeats(spark):
     assert set(cat) == {1, 2}
     assert cat[2]["category"] == "  Mixed Case " and cat[2]["raw_category"] == "  mixed CASE "
     assert cat[2]["rating_category"] == "Excellent" and cat[1]["rating_category"] == "Poor"
+
+
+def test_feed_key_rejects_keeps_loads_without_lines(spark):
+    empty = R.carts(spark, [(1, 1, "d", []), (2, 2, "d", None)], "20260101_000000")
+    full = R.carts(spark, [(3, None, "d", [(1, 1), (2, 2)])], "20260102_000000")
+    carts = empty.unionByName(full)
+    got = {(r["feed"], r["load_id"]): (r["bronze_rows"], r["rejected_rows"])
+           for r in quality.feed_key_rejects({"orders": bronze.bronze_orders(carts)}, {"orders": carts}).collect()}
+    assert got == {("orders", "20260101_000000"): (0, 0), ("orders", "20260102_000000"): (2, 2)}
