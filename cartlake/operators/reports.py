@@ -110,10 +110,12 @@ def product_pair_counts(lines: DataFrame) -> DataFrame:
 
     Each cart's distinct products are paired inside the cart (``product_a <
     product_b``) and the pairs are counted with a partial aggregate. Work is
-    proportional to the number of pairs, i.e. to the output; a cart is a
-    bounded group, so no task holds more than one cart's pairs at a time.
+    proportional to the number of pairs, i.e. to the output. Copies of a line
+    collapse map-side before any shuffle; the de-duplicated baskets are
+    distributed by cart once, and both sides of the self join reuse that
+    exchange instead of recomputing the cart lines.
     """
-    basket = lines.select("order_id", "product_id").distinct()
+    basket = lines.select("order_id", "product_id").distinct().repartition("order_id")
     a = basket.select("order_id", F.col("product_id").alias("product_a"))
     b = basket.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
