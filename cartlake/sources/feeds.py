@@ -101,6 +101,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     seen.
     """
     reader = spark.readStream if streaming else spark.read
-    if schema is not None:
+    if schema is not None and fmt == "parquet":
+        # Parquet streams need the schema up front; table formats with their
+        # own log (e.g. Delta) carry it themselves and reject a given one.
         reader = reader.schema(schema)
     return reader.format(fmt).load(path)

@@ -158,3 +158,22 @@ def test_all_loads_pairs_match_brute_force(spark):
     got_cat = {r["category"]: (r["total_units_sold"], r["total_revenue"])
                for r in gold.category_revenue_all_loads(lines, products).collect()}
     assert got_cat == brute_cat
+
+
+def test_hot_cart_and_hot_customer_give_exact_results(spark):
+    # one cart stored 3,000 times in one load and one customer holding most carts
+    hot = [(1, 7, "2021-01-01", [(1, 2), (2, 1)])] * 3000
+    busy = [(100 + i, 7, "2021-01-02", [(i % 3 + 1, 1)]) for i in range(2000)]
+    others = [(5000 + i, 8 + i % 5, "2021-01-03", [(3, 2)]) for i in range(50)]
+    carts = R.carts(spark, hot + busy + others, "20260101_000000")
+    prods = R.products(spark, [(1, "A", 1.25, "d", "x", "i", None), (2, "B", 2.5, "d", "x", "i", None),
+                               (3, "C", 10.0, "d", "y", "i", None)], "20260101_000000")
+    lines, products = _silver(spark, [carts], [prods])
+    frames = layers.gold_frames(lines, products, "latest")
+    customers = _rows(frames["gold/customer_revenue"], "customer_id")
+    busy_items = 2 + 1 + 2000
+    busy_revenue = Decimal("5.00") + sum(Decimal(["1.25", "2.50", "10.00"][i % 3]) for i in range(2000))
+    assert customers[7] == (7, 2001, busy_items, busy_revenue)
+    assert sum(r[2] for r in customers.values()) == busy_items + 100
+    popular = _rows(frames["gold/popular_products"], "product_id")
+    assert popular[1][1:3] == (2 + 667, 1 + 667)
