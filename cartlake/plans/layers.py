@@ -87,16 +87,43 @@ class CommitLog:
         return self._next
 
     def record(self, table: str, operation: str, output_mode: str, rows: int | None,
-               query_id: str | None = None) -> None:
+               query_id: str | None = None, note: str = "") -> None:
         path = self.lake.table(table)
         versions = self._next_versions()
         version = versions.get(path, 0)
+        engine = f"{_engine(self.spark)} {note}".strip()
         row = (path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode, query_id,
-               None, rows, None, _engine(self.spark))
+               None, rows, None, engine)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.lake.commits))
         versions[path] = version + 1
 
+    def gold_is_current(self, snapshot_mode: str) -> bool:
+        """True when every gold table was written, in this snapshot mode, after silver last changed.
+
+        Reads a handful of aggregated commit rows, never table data.
+        """
+        if not fs.exists(self.spark, self.lake.commits):
+            return False
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.lake.commits)
+        silver_paths = [self.lake.table(t) for t in schemas.SILVER_TABLES]
+        gold_paths = [self.lake.table(t) for t in schemas.GOLD_TABLES]
+        changed = (log.where(F.col("table_path").isin(silver_paths) & (F.col("num_output_rows") > 0))
+                   .agg(F.max("commit_ts")).first()[0])
+        gold = (log.where(F.col("table_path").isin(gold_paths))
+                .groupBy("table_path")
+                .agg(F.max_by(F.struct("commit_ts", "engine_info"), "version").alias("c"))
+                .collect())
+        if len(gold) != len(gold_paths):
+            return False
+        mode = _mode_note(snapshot_mode)
+        return all((changed is None or r["c"]["commit_ts"] > changed)
+                   and (r["c"]["engine_info"] or "").endswith(mode) for r in gold)
+
+
+def _mode_note(snapshot_mode: str) -> str:
+    return f"snapshots={snapshot_mode}"
+
 
 def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
                  feeds_in_order: list[str] = FEEDS, commits: CommitLog | None = None) -> RunReport:
@@ -190,7 +217,8 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
         written_rows = Observation(f"written_{table.replace('/', '_')}")
         (df.observe(written_rows, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").format(lake.fmt).save(lake.table(table)))
-        commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]))
+        commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]),
+                       note=_mode_note(snapshot_mode))
         report.previews[table] = preview(table, feeds.read_table(spark, lake.table(table), fmt=lake.fmt))
         report.tables.append(table)
         log.info("%s preview: %s", table, report.previews[table].take(5))
@@ -198,20 +226,26 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
 
 
 def refresh(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
-            snapshot_mode: str = "latest") -> RunReport:
+            snapshot_mode: str = "latest", skip_current_gold: bool = True) -> RunReport:
     """Bring all nine tables up to date: bronze, then silver, then gold.
 
     An exception in any step propagates before later steps start, so no later
-    table is touched.
+    table is touched. When no silver row changed since the gold tables were
+    last written in the same snapshot mode (e.g. an hourly run with no new
+    files), recomputing gold would reproduce the same rows, so it is skipped
+    unless ``skip_current_gold`` is False.
     """
     report = RunReport()
     commits = CommitLog(spark, lake)
-    for step in (lambda: bronze_layer(spark, sources, lake, commits=commits),
-                 lambda: silver_layer(spark, lake, commits=commits),
-                 lambda: gold_layer(spark, lake, snapshot_mode, commits=commits)):
-        part = step()
+    for part in (bronze_layer(spark, sources, lake, commits=commits),
+                 silver_layer(spark, lake, commits=commits)):
         report.tables.extend(part.tables)
-        report.previews.update(part.previews)
+    if skip_current_gold and commits.gold_is_current(snapshot_mode):
+        log.info("gold tables of %s are current; not recomputed", lake.root)
+        return report
+    part = gold_layer(spark, lake, snapshot_mode, commits=commits)
+    report.tables.extend(part.tables)
+    report.previews.update(part.previews)
     return report
 
 

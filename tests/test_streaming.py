@@ -57,9 +57,10 @@ def test_refresh_stream_equals_batch_and_rerun_adds_nothing(spark, workdir):
 
     gold_before = spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue")))
     counts = {t: _count(spark, lake, t) for t in ("bronze/orders", "silver/orders")}
-    layers.refresh(spark, _sources(lake), lake)
+    rerun = layers.refresh(spark, _sources(lake), lake)
     assert {t: _count(spark, lake, t) for t in counts} == counts
     assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
+    assert not any(t.startswith("gold/") for t in rerun.tables)  # nothing new: gold not recomputed
 
     # a second identical load under a new stamp doubles bronze and silver, not gold
     _deliver_sample(spark, lake, "20260101_010000", "d1")
@@ -67,10 +68,14 @@ def test_refresh_stream_equals_batch_and_rerun_adds_nothing(spark, workdir):
     assert {t: _count(spark, lake, t) for t in counts} == {t: 2 * n for t, n in counts.items()}
     assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
 
-    # every table write left a commit record
+    # every table write left a commit record: gold was written by the first and third runs
     commits = spark.read.parquet(lake.commits)
     assert commits.select("table_path").distinct().count() == 9
-    assert commits.where(F.col("operation") == "WRITE").count() == 9
+    assert commits.where(F.col("operation") == "WRITE").count() == 6
+    forced = layers.refresh(spark, _sources(lake), lake, skip_current_gold=False)
+    assert [t for t in forced.tables if t.startswith("gold/")] == [
+        "gold/customer_revenue", "gold/popular_products", "gold/category_revenue"]
+    assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
 
 
 def test_all_loads_mode_reproduces_squared_revenue(spark, workdir):
@@ -80,6 +85,10 @@ def test_all_loads_mode_reproduces_squared_revenue(spark, workdir):
     layers.refresh(spark, _sources(lake), lake, snapshot_mode="all")
     top = feeds.read_table(spark, lake.table("gold/customer_revenue")).agg(F.max("total_revenue")).first()[0]
     assert str(top) == "13506.96"  # 4 x 3376.74
+    # switching the mode recomputes gold even without new input
+    layers.refresh(spark, _sources(lake), lake, snapshot_mode="latest")
+    top = feeds.read_table(spark, lake.table("gold/customer_revenue")).agg(F.max("total_revenue")).first()[0]
+    assert str(top) == "3376.74"
 
 
 def test_missing_checkpoint_is_refused_before_writing(spark, workdir):
