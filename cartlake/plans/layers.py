@@ -76,6 +76,7 @@ class CommitLog:
         self.spark = spark
         self.lake = lake
         self._next: dict[str, int] | None = None
+        self._pending: list[tuple] = []
 
     def _next_versions(self) -> dict[str, int]:
         if self._next is None:
@@ -92,12 +93,17 @@ class CommitLog:
         versions = self._next_versions()
         version = versions.get(path, 0)
         engine = f"{_engine(self.spark)} {note}".strip()
-        row = (path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode, query_id,
-               None, rows, None, engine)
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.lake.commits))
+        self._pending.append((path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode,
+                              query_id, None, rows, None, engine))
         versions[path] = version + 1
 
+    def flush(self) -> None:
+        """Append the records of the writes made since the last flush, as one small file."""
+        if self._pending:
+            (self.spark.createDataFrame(self._pending, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(self.lake.commits))
+            self._pending = []
+
     def gold_is_current(self, snapshot_mode: str) -> bool:
         """True when every gold table was written, in this snapshot mode, after silver last changed.
 
@@ -134,15 +140,18 @@ def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake
     """
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
-    for feed in feeds_in_order:
-        src = sources[feed]
-        raw = feeds.read_feed(spark, src.path, feed, fmt=src.fmt, streaming=True,
-                              max_files_per_trigger=src.max_files_per_trigger)
-        table = f"bronze/{feed}"
-        run = append_stream(bronze.BRONZE_TRANSFORMS[feed](raw), lake.table(table),
-                            lake.checkpoint(table), fmt=lake.fmt, name=table)
-        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
-        report.tables.append(table)
+    try:
+        for feed in feeds_in_order:
+            src = sources[feed]
+            raw = feeds.read_feed(spark, src.path, feed, fmt=src.fmt, streaming=True,
+                                  max_files_per_trigger=src.max_files_per_trigger)
+            table = f"bronze/{feed}"
+            run = append_stream(bronze.BRONZE_TRANSFORMS[feed](raw), lake.table(table),
+                                lake.checkpoint(table), fmt=lake.fmt, name=table)
+            commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+            report.tables.append(table)
+    finally:
+        commits.flush()
     return report
 
 
@@ -151,14 +160,18 @@ def silver_layer(spark: SparkSession, lake: Lake, feeds_in_order: list[str] = FE
     """Stream the rows appended to each bronze table since the last run into silver."""
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
-    for feed in feeds_in_order:
-        source = lake.table(f"bronze/{feed}")
-        appended = feeds.read_table(spark, source, BRONZE_TABLE_SCHEMAS[feed], fmt=lake.fmt, streaming=True)
-        table = f"silver/{feed}"
-        run = append_stream(silver.SILVER_TRANSFORMS[feed](appended), lake.table(table),
-                            lake.checkpoint(table), fmt=lake.fmt, name=table)
-        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
-        report.tables.append(table)
+    try:
+        for feed in feeds_in_order:
+            source = lake.table(f"bronze/{feed}")
+            appended = feeds.read_table(spark, source, BRONZE_TABLE_SCHEMAS[feed], fmt=lake.fmt,
+                                        streaming=True)
+            table = f"silver/{feed}"
+            run = append_stream(silver.SILVER_TRANSFORMS[feed](appended), lake.table(table),
+                                lake.checkpoint(table), fmt=lake.fmt, name=table)
+            commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+            report.tables.append(table)
+    finally:
+        commits.flush()
     return report
 
 
@@ -213,15 +226,18 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
     shared_dir(spark)  # checkpoints need the shared folder
     silver_now = silver_tables(spark, lake)
     frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, materialize=True)
-    for table, df in frames.items():
-        written_rows = Observation(f"written_{table.replace('/', '_')}")
-        (df.observe(written_rows, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").format(lake.fmt).save(lake.table(table)))
-        commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]),
-                       note=_mode_note(snapshot_mode))
-        report.previews[table] = preview(table, feeds.read_table(spark, lake.table(table), fmt=lake.fmt))
-        report.tables.append(table)
-        log.info("%s preview: %s", table, report.previews[table].take(5))
+    try:
+        for table, df in frames.items():
+            written_rows = Observation(f"written_{table.replace('/', '_')}")
+            (df.observe(written_rows, F.count(F.lit(1)).alias("rows"))
+             .write.mode("overwrite").format(lake.fmt).save(lake.table(table)))
+            commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]),
+                           note=_mode_note(snapshot_mode))
+            report.previews[table] = preview(table, feeds.read_table(spark, lake.table(table), fmt=lake.fmt))
+            report.tables.append(table)
+            log.info("%s preview: %s", table, report.previews[table].take(5))
+    finally:
+        commits.flush()
     return report
 
 
