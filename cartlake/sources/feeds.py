@@ -46,16 +46,25 @@ def read_landed_feed(spark: SparkSession, path: str, feed: str, streaming: bool
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows of a single-file source over the cluster's task slots.
+    """Spread rows of a narrow source over the cluster's task slots.
 
     One file (or one Parquet row group) is read by one task, so everything up
     to the first shuffle would run on one core. A round-robin repartition to the
-    default parallelism fixes that; sources that are folders of many files are
+    default parallelism fixes that. Sources that are folders of many files are
     already split and are left alone.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """``spread`` a batch scan only when it yields fewer splits than task slots.
+
+    Counting the splits plans the scan (file listing only); no data is read.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool = False,
                       with_version: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,24 +72,26 @@ def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool
 
     ``path`` may be a folder of Parquet files or a single file. A stream over a
     single file watches its folder, restricted to that file name, because
-    Spark's file stream source lists folders; a single file is also spread
-    over the task slots (see ``spread``).
+    Spark's file stream source lists folders, and spreads each micro-batch;
+    batch reads are spread when they are narrow (see ``spread_if_narrow``).
     """
     schema = schemas.record_schema(feed, with_version)
     reader = _reader(spark, streaming, max_files_per_trigger).schema(schema)
-    if fs.is_file(spark, path):
-        if streaming:
+    single_file = fs.is_file(spark, path)
+    if streaming:
+        if single_file:
             folder, name = fs.split_file(path)
             return spread(reader.option("pathGlobFilter", name).parquet(folder))
-        return spread(reader.parquet(path))
-    # Deliveries may arrive in sub-folders; they are files of one table, not partitions.
-    return reader.option("recursiveFileLookup", "true").parquet(path)
+        # Deliveries may arrive in sub-folders; they are files of one table, not partitions.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    if single_file:
+        return spread_if_narrow(reader.parquet(path))
+    return spread_if_narrow(reader.option("recursiveFileLookup", "true").parquet(path))
 
 
 def read_source_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a source table with all its columns, spreading a single file."""
-    df = spark.read.parquet(path)
-    return spread(df) if fs.is_file(spark, path) else df
+    """Read a source table with all its columns, spreading a narrow scan."""
+    return spread_if_narrow(spark.read.parquet(path))
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
