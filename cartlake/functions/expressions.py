@@ -49,6 +49,15 @@ def load_order(stamp: Column | str) -> Column:
     return F.translate(_col(stamp), "_", "").try_cast("bigint")
 
 
+def stamp_time(stamp: Column | str) -> Column:
+    """The UTC instant a ``yyyyMMdd_HHmmss`` load stamp names."""
+    s = _col(stamp)
+    iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2),
+                   F.lit("T"), F.substring(s, 10, 2), F.lit(":"), F.substring(s, 12, 2), F.lit(":"),
+                   F.substring(s, 14, 2), F.lit("Z"))
+    return F.try_to_timestamp(iso)
+
+
 def parse_order_time(text: Column | str) -> Column:
     """Parse ISO-8601 order text to a timestamp; anything else gives NULL.
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions import expressions as X
 from cartlake import schemas
+from cartlake.functions import expressions as X
+from cartlake.operators.joins import broadcast_if_small
 
 
 def price_change_log(silver_products: DataFrame) -> DataFrame:
@@ -98,3 +99,31 @@ def customer_address_history(silver_customers: DataFrame) -> DataFrame:
         "customer_id", "valid_from_load", "valid_to_load",
         "addr.city", "addr.street", "addr.street_number", "addr.zipcode",
         (F.col("valid_to_load") == newest).alias("is_current"))
+
+
+def late_arriving_carts(carts: DataFrame) -> DataFrame:
+    """Carts that first appear in a load although their order time precedes the previous load.
+
+    Such a cart should already have been in the previous full snapshot, so it
+    arrived late; ``delay_days`` is the whole days from its order time to the
+    load that first carried it. Carts in the very first load, with unparseable
+    order times or with a NULL id are not judged. If the first load holds
+    differing records for one cart, the latest order time among them is used.
+    """
+    keyed = (carts.where(F.col("id").isNotNull())
+             .select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"), "id",
+                     X.parse_order_time("date").alias("order_date"))
+             .where(F.col("load_id").isNotNull()))
+    per_load = keyed.groupBy("id", "load_id").agg(F.max("order_date").alias("order_date"))
+    first = (per_load.groupBy("id")
+             .agg(F.min(F.struct("load_id", "order_date")).alias("_first"))
+             .select(F.col("id").alias("order_id"), F.col("_first.load_id").alias("first_load_id"),
+                     F.col("_first.order_date").alias("order_date")))
+    loads = broadcast_if_small(
+        _load_sequence(keyed).select(F.col("load_id").alias("first_load_id"), "prev_load_id"))
+    judged = first.join(loads, "first_load_id").withColumn("first_seen_at", X.stamp_time("first_load_id"))
+    delay = F.floor((F.unix_micros("first_seen_at") - F.unix_micros("order_date")) / F.lit(86_400_000_000))
+    return (judged.where(F.col("prev_load_id").isNotNull()
+                         & (F.col("order_date") < X.stamp_time("prev_load_id")))
+            .select("order_id", "first_load_id", "prev_load_id", "order_date", "first_seen_at",
+                    delay.cast("bigint").alias("delay_days")))

@@ -298,6 +298,11 @@ def cart_changes_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.cart_changes_by_load(Inputs(spark, source_dir).records("orders", with_version=True))
 
 
+def late_arriving_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts first delivered in a load later than their order time warrants."""
+    return changes.late_arriving_carts(Inputs(spark, source_dir).records("orders"))
+
+
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.customer_address_history(Inputs(spark, source_dir).silver("customers"))
 

@@ -474,3 +474,24 @@ WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'"""
 QUERIES["rejected_payload_counts"] = """
 WITH rejected AS (""" + QUERIES["rejected_payloads"] + """)
 SELECT entity, reason, count(*) AS bodies FROM rejected GROUP BY entity, reason"""
+
+QUERIES["late_arriving_carts"] = f"""
+WITH keyed AS (
+  SELECT {_STAMP} AS load_id, id, {_parse_time('date')} AS order_date
+  FROM cart_records WHERE id IS NOT NULL AND {_STAMP} IS NOT NULL),
+first AS (SELECT id, min(load_id) AS first_load_id FROM keyed GROUP BY id),
+first_dates AS (
+  SELECT k.id, k.load_id, max(k.order_date) AS order_date
+  FROM keyed k JOIN first f ON k.id = f.id AND k.load_id = f.first_load_id GROUP BY k.id, k.load_id),
+loads AS (
+  SELECT load_id, lag(load_id) OVER (ORDER BY load_id) AS prev_load_id
+  FROM (SELECT DISTINCT load_id FROM keyed)),
+judged AS (
+  SELECT d.id AS order_id, d.load_id AS first_load_id, l.prev_load_id, d.order_date,
+         strptime(d.load_id, '%Y%m%d_%H%M%S') AS first_seen_at,
+         strptime(l.prev_load_id, '%Y%m%d_%H%M%S') AS prev_seen_at
+  FROM first_dates d JOIN loads l ON d.load_id = l.load_id)
+SELECT order_id, first_load_id, prev_load_id, order_date, first_seen_at,
+       CAST(floor((epoch_us(first_seen_at) - epoch_us(order_date)) / 86400000000) AS BIGINT) AS delay_days
+FROM judged
+WHERE prev_load_id IS NOT NULL AND order_date < prev_seen_at"""

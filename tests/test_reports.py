@@ -139,3 +139,17 @@ def test_feed_key_rejects_keeps_loads_without_lines(spark):
     got = {(r["feed"], r["load_id"]): (r["bronze_rows"], r["rejected_rows"])
            for r in quality.feed_key_rejects({"orders": bronze.bronze_orders(carts)}, {"orders": carts}).collect()}
     assert got == {("orders", "20260101_000000"): (0, 0), ("orders", "20260102_000000"): (2, 2)}
+
+
+def test_late_arriving_carts(spark):
+    rows = [
+        (1, 1, "2026-01-01T00:30:00Z", [(1, 1)]),   # in the first load: never judged
+    ]
+    first = R.carts(spark, rows, "20260101_010000")
+    second = R.carts(spark, [(1, 1, "2026-01-01T00:30:00Z", [(1, 1)]),
+                             (2, 2, "2025-12-30T01:00:00Z", [(1, 1)]),   # late by ~2 days
+                             (3, 3, "2026-01-01T01:30:00Z", [(1, 1)]),   # on time
+                             (4, 4, "junk", [(1, 1)])], "20260101_020000")
+    got = {r["order_id"]: (r["first_load_id"], r["prev_load_id"], r["delay_days"])
+           for r in changes.late_arriving_carts(first.unionByName(second)).collect()}
+    assert got == {2: ("20260101_020000", "20260101_010000", 2)}
