@@ -193,108 +193,132 @@ def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- sales reports -----------------------------------------------------------------------
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per UTC order year and month."""
     return reports.revenue_by_month(Inputs(spark, source_dir).priced_lines())
 
 
 def category_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per category and UTC order month."""
     return reports.category_revenue_by_month(Inputs(spark, source_dir).priced_lines())
 
 
 def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and customers, units and revenue per UTC order day."""
     return reports.daily_orders(Inputs(spark, source_dir).priced_lines())
 
 
 def revenue_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per product price band."""
     return reports.revenue_by_price_band(Inputs(spark, source_dir).priced_lines())
 
 
 def category_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct customers and orders per category."""
     return reports.category_customer_counts(Inputs(spark, source_dir).priced_lines())
 
 
 def approx_category_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct customers per category, within 5% of exact."""
     return reports.approx_category_customers(Inputs(spark, source_dir).priced_lines())
 
 
 def product_share_of_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's share of its category's revenue."""
     return reports.product_share_of_category(Inputs(spark, source_dir).priced_lines())
 
 
 def cart_units_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of units per cart."""
     return reports.cart_units_percentiles(Inputs(spark, source_dir).latest_lines())
 
 
 def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market-basket counts: carts holding both products of each pair."""
     return reports.product_pair_counts(Inputs(spark, source_dir).latest_lines())
 
 
 def customer_first_last_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last order time and distinct orders."""
     return reports.customer_first_last_order(Inputs(spark, source_dir).latest_lines())
 
 
 def orders_with_unknown_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts with lines for products missing from the catalogue."""
     inputs = Inputs(spark, source_dir)
     return reports.orders_with_unknown_products(inputs.priced_lines(), inputs.catalogue())
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current catalogue products that no latest cart holds."""
     inputs = Inputs(spark, source_dir)
     return reports.products_never_sold(inputs.catalogue(), inputs.latest_lines())
 
 
 def price_rating_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per price band and rating band."""
     return reports.price_rating_matrix(Inputs(spark, source_dir).catalogue())
 
 
 def email_validity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers per email flag (with @, without, none)."""
     return reports.email_validity_summary(Inputs(spark, source_dir).customers())
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers without any latest cart line."""
     inputs = Inputs(spark, source_dir)
     return reports.customers_without_orders(inputs.customers(), inputs.latest_lines())
 
 
 def customer_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer revenue beside name, city and email flag."""
     inputs = Inputs(spark, source_dir)
     return reports.customer_revenue_profile(_gold_latest(spark, source_dir)["gold/customer_revenue"],
                                             inputs.customers())
 
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paying customers, orders and revenue per customer city."""
     return reports.revenue_by_city(customer_revenue_profile(spark, source_dir))
 
 
 # ---- feed quality and change tracking ----------------------------------------------------
 
 def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze order lines silver drops, with the first missing key."""
     return quality.quarantine_order_lines(Inputs(spark, source_dir).positioned_lines())
 
 
 def feed_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and load: bronze rows and rows dropped for a missing key."""
     inputs = Inputs(spark, source_dir)
     return quality.feed_key_rejects({f: inputs.bronze(f) for f in RECORD_TABLES},
                                     {f: inputs.records(f) for f in RECORD_TABLES})
 
 
 def unparseable_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order-date texts that do not parse, with carts and records."""
     return quality.unparseable_order_dates(Inputs(spark, source_dir).records("orders"))
 
 
 def category_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw category spellings, their title-cased form and product counts."""
     return quality.category_normalization(Inputs(spark, source_dir).records("products"))
 
 
 def load_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and load: records, distinct and NULL ids, exact duplicates."""
     inputs = Inputs(spark, source_dir)
     return quality.load_volume_report({f: inputs.raw_records(f) for f in RECORD_TABLES})
 
 
 def price_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every load at which a product's price changed, with old and new price."""
     return changes.price_change_log(Inputs(spark, source_dir).silver("products"))
 
 
 def cart_changes_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load: carts new, removed, changed and unchanged."""
     return changes.cart_changes_by_load(Inputs(spark, source_dir).records("orders", with_version=True))
 
 
@@ -304,6 +328,7 @@ def late_arriving_carts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of loads with an unchanged customer address (SCD type 2)."""
     return changes.customer_address_history(Inputs(spark, source_dir).silver("customers"))
 
 
@@ -322,6 +347,7 @@ def land_api_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetched bodies that cannot be landed, with the reason."""
     return landing.rejected_payloads(_responses(spark, source_dir))
 
 
@@ -331,6 +357,7 @@ def rejected_payload_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_cart_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed cart records read with the declared cart schema."""
     landed = landing.land_payloads(_responses(spark, source_dir))
     return landing.parse_records(landed, "orders").select(
         "response_id", "element_index", "id", "userId", "date", "products")
@@ -370,22 +397,27 @@ def _commits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_commits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version, time and operation of the nine tables of every lake root."""
     return history.latest_commits(_commits(spark, source_dir))
 
 
 def table_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: commits, version range, gaps, first and last commit time."""
     return history.table_version_history(_commits(spark, source_dir))
 
 
 def stream_restarts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per streamed table: streaming commits, query ids and restarts."""
     return history.stream_restarts(_commits(spark, source_dir))
 
 
 def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: last commit time and lag behind its root's newest table."""
     return history.table_freshness(_commits(spark, source_dir))
 
 
 def rows_written_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and UTC day: commits, rows and files written."""
     return history.rows_written_per_day(_commits(spark, source_dir))
 
 
