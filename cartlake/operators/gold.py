@@ -105,7 +105,7 @@ def _pair_measures(lines: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def customer_revenue_all_loads(all_lines: DataFrame, all_products: DataFrame) -> DataFrame:
-    """Customer revenue over every stored copy of carts and products (reference parity).
+    """Customer revenue over every stored copy of carts and products (the every-copy formulas).
 
     With N identical copies of both feeds, items and revenue grow N-squared
     while distinct orders stay right.
@@ -118,7 +118,7 @@ def customer_revenue_all_loads(all_lines: DataFrame, all_products: DataFrame) ->
 
 
 def category_revenue_all_loads(all_lines: DataFrame, all_products: DataFrame) -> DataFrame:
-    """Category revenue over every stored copy of carts and products (reference parity)."""
+    """Category revenue over every stored copy of carts and products (the every-copy formulas)."""
     pairs = _pair_measures(all_lines, _stored_product_copies(all_products, "category"))
     return (pairs.groupBy("category")
             .agg(X.round_money(F.sum("_revenue")).cast("decimal(38,2)").alias("total_revenue"),
@@ -129,7 +129,7 @@ def category_revenue_all_loads(all_lines: DataFrame, all_products: DataFrame) ->
 def popular_products_all_loads(all_lines: DataFrame, all_products: DataFrame) -> DataFrame:
     """Product totals over every stored line copy, matched to every stored product row.
 
-    A product stored N times yields N rows, as the reference tables did.
+    A product stored N times yields N rows, one per stored catalogue row.
     """
     stored = all_products.select("product_id", "title", "category", "price")
     return (product_totals(all_lines).join(stored, "product_id", "left")
