@@ -141,7 +141,7 @@ def gold_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_customer_revenue_all_loads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer revenue over every stored snapshot copy (the multiplied original totals)."""
+    """Customer revenue over every stored snapshot copy, where repeated loads multiply the totals."""
     return _gold_all(spark, source_dir)["gold/customer_revenue"]
 
 

@@ -1,15 +1,15 @@
 """Layer runs and the full refresh.
 
-* ``bronze_layer_run``: drain the three raw feeds into the bronze tables.
-* ``silver_layer_run``: stream rows newly appended to bronze into silver.
-* ``gold_layer_run``: recompute the three revenue tables in batch, replace them.
+* ``bronze_layer``: drain the three raw feeds into the bronze tables.
+* ``silver_layer``: stream rows newly appended to bronze into silver.
+* ``gold_layer``: recompute the three revenue tables in batch, replace them.
 * ``refresh``: all three in order, stopping at the first failure.
 
 Bronze and silver are incremental (stream checkpoints); gold is recomputed
 from silver each run, selecting the latest snapshot of every cart and product
-by load stamp (``snapshots="latest"``) or, for parity with the original
-tables, using every stored copy (``snapshots="all"``). Each table write appends
-one record to the lake's commit log.
+by load stamp (``snapshots="latest"``) or using every stored copy
+(``snapshots="all"``, where repeated loads multiply the totals). Each table
+write appends one record to the lake's commit log.
 """
 
 from __future__ import annotations
