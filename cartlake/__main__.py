@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         print("tables written:", ", ".join(report.tables))
     elif args.command == "land":
         responses = spark.read.parquet(args.responses)
-        landing.write_landing(landing.land_payloads(responses), args.landing)
+        landing.land(responses, args.landing)
         landing.rejected_counts(responses).show(truncate=False)
     else:
         job = getattr(jobs, args.name, None)

@@ -342,7 +342,7 @@ def land_api_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every JSON-array body as NDJSON files and return the landed records."""
     lake = scratch_lake(spark, "landing")
     responses = _responses(spark, source_dir)
-    landing.write_landing(landing.land_payloads(responses), lake.landing)
+    landing.land(responses, lake.landing)
     return landing.land_payloads(responses).select("response_id", "entity", "element_index", "record")
 
 
@@ -383,7 +383,7 @@ def api_to_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land fetched cart bodies, stream the landed files and append bronze order lines."""
     lake = scratch_lake(spark, "api-intake")
     responses = _responses(spark, source_dir).where(F.col("entity") == "orders")
-    landing.write_landing(landing.land_payloads(responses), lake.landing)
+    landing.land(responses, lake.landing)
     sources = {"orders": layers.FeedSource(landing.entity_folder(lake.landing, "orders"), fmt="json")}
     layers.bronze_layer(spark, sources, lake, ["orders"])
     return feeds.read_table(spark, lake.table("bronze/orders"), fmt=lake.fmt).select(
