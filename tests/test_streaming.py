@@ -131,3 +131,21 @@ def test_landed_json_feed_streams_into_bronze(spark, workdir):
     rows = {(r["order_id"], r["product_id"], r["load_id"])
             for r in feeds.read_table(spark, lake.table("bronze/orders")).collect()}
     assert rows == {(1, 3, "20260101_000000"), (None, 4, "20260101_000000")}
+
+
+def test_failed_step_stops_the_refresh_before_later_tables(spark, workdir):
+    lake = Lake(os.path.join(workdir, "lake"))
+    _deliver(R.carts(spark, R.SAMPLE_CARTS), lake, "orders", "d0")
+    _deliver(_users(spark, R.STAMP), lake, "customers", "d0")
+    # a delivery that is not Parquet at all, made up to break the products stream
+    broken = os.path.join(lake.root, "_raw", "products", "d0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as fh:
+        fh.write("not a parquet file")
+    with pytest.raises(Exception):
+        layers.refresh(spark, _sources(lake), lake)
+    assert os.path.exists(lake.table("bronze/orders")) and os.path.exists(lake.table("bronze/customers"))
+    for later in ("silver/orders", "silver/customers", "silver/products", "gold/customer_revenue"):
+        assert not os.path.exists(lake.table(later))
+    recorded = {r["table_path"] for r in spark.read.parquet(lake.commits).collect()}
+    assert recorded == {lake.table("bronze/orders"), lake.table("bronze/customers")}
