@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.operators import bronze, gold, silver, snapshots
+from cartlake.operators.joins import broadcast_if_small
 from cartlake.plans.lake import Lake, shared_dir
 from cartlake.sources import feeds, fs
 from cartlake.streaming import append_stream
@@ -191,13 +192,15 @@ def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "lat
     once per table and the three writes start from durable files.
     """
     if snapshot_mode == "latest":
-        catalogue = snapshots.latest_products(products)
-        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue)
+        # One size check decides the broadcast for both catalogue joins.
+        catalogue = broadcast_if_small(snapshots.latest_products(products))
+        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue,
+                                         broadcast_check=False)
         if materialize:
             priced = priced.checkpoint(eager=True)
         return {
             "gold/customer_revenue": gold.customer_revenue(priced),
-            "gold/popular_products": gold.popular_products(priced, catalogue),
+            "gold/popular_products": gold.popular_products(priced, catalogue, broadcast_check=False),
             "gold/category_revenue": gold.category_revenue(priced),
         }
     if snapshot_mode == "all":
