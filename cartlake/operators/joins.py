@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Counting stops after ``max_rows + 1`` rows, so checking a large side costs
-    no more than reading that many rows.
+    Counting stops after ``max_rows + 1`` rows. With ``materialize`` the side
+    is first written to the checkpoint folder, so the check and the join read
+    the same files instead of computing the side twice.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

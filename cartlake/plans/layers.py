@@ -193,7 +193,7 @@ def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "lat
     """
     if snapshot_mode == "latest":
         # One size check decides the broadcast for both catalogue joins.
-        catalogue = broadcast_if_small(snapshots.latest_products(products))
+        catalogue = broadcast_if_small(snapshots.latest_products(products), materialize=materialize)
         priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue,
                                          broadcast_check=False)
         if materialize:
