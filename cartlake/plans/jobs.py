@@ -285,8 +285,10 @@ def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- feed quality and change tracking ----------------------------------------------------
 
 def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze order lines silver drops, with the first missing key."""
-    return quality.quarantine_order_lines(Inputs(spark, source_dir).positioned_lines())
+    """Bronze order lines silver drops, with the first missing key, streamed beside silver/orders."""
+    lake, _ = _streamed(spark, source_dir, "orders", "silver")
+    return feeds.read_table(spark, lake.table(layers.QUARANTINE_TABLE), fmt=lake.fmt).select(
+        *quality.QUARANTINE_COLUMNS)
 
 
 def feed_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.operators import bronze, gold, silver, snapshots
+from cartlake.operators import bronze, gold, quality, silver, snapshots
 from cartlake.operators.joins import broadcast_if_small
 from cartlake.plans.lake import Lake, shared_dir
 from cartlake.sources import feeds, fs
@@ -156,21 +156,36 @@ def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake
     return report
 
 
+QUARANTINE_TABLE = "silver/orders_quarantine"
+
+
 def silver_layer(spark: SparkSession, lake: Lake, feeds_in_order: list[str] = FEEDS,
-                 commits: CommitLog | None = None) -> RunReport:
-    """Stream the rows appended to each bronze table since the last run into silver."""
+                 commits: CommitLog | None = None, quarantine: bool = True) -> RunReport:
+    """Stream the rows appended to each bronze table since the last run into silver.
+
+    With ``quarantine``, the order lines silver drops for a missing key are
+    streamed beside it into ``silver/orders_quarantine`` with the reason, so
+    every bronze line is accounted for.
+    """
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
+
+    def run_stream(table: str, frame: DataFrame) -> None:
+        run = append_stream(frame, lake.table(table), lake.checkpoint(table), fmt=lake.fmt, name=table)
+        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+        report.tables.append(table)
+
     try:
         for feed in feeds_in_order:
             source = lake.table(f"bronze/{feed}")
-            appended = feeds.read_table(spark, source, BRONZE_TABLE_SCHEMAS[feed], fmt=lake.fmt,
+
+            def appended() -> DataFrame:
+                return feeds.read_table(spark, source, BRONZE_TABLE_SCHEMAS[feed], fmt=lake.fmt,
                                         streaming=True)
-            table = f"silver/{feed}"
-            run = append_stream(silver.SILVER_TRANSFORMS[feed](appended), lake.table(table),
-                                lake.checkpoint(table), fmt=lake.fmt, name=table)
-            commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
-            report.tables.append(table)
+
+            run_stream(f"silver/{feed}", silver.SILVER_TRANSFORMS[feed](appended()))
+            if feed == "orders" and quarantine:
+                run_stream(QUARANTINE_TABLE, quality.quarantine_order_lines(appended()))
     finally:
         commits.flush()
     return report

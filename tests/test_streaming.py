@@ -70,7 +70,7 @@ def test_refresh_stream_equals_batch_and_rerun_adds_nothing(spark, workdir):
 
     # every table write left a commit record: gold was written by the first and third runs
     commits = spark.read.parquet(lake.commits)
-    assert commits.select("table_path").distinct().count() == 9
+    assert commits.select("table_path").distinct().count() == 10  # nine tables and the quarantine
     assert commits.where(F.col("operation") == "WRITE").count() == 6
     forced = layers.refresh(spark, _sources(lake), lake, skip_current_gold=False)
     assert [t for t in forced.tables if t.startswith("gold/")] == [
