@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.operators import bronze, changes, gold, history, quality, reports, snapshots
 from cartlake.plans import layers
-from cartlake.plans.inputs import RECORD_TABLES, Inputs
+from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
 from cartlake.plans.lake import Lake, scratch_lake
 from cartlake.sources import feeds, landing
 from cartlake.streaming import MissingCheckpointError, append_stream
@@ -24,8 +24,7 @@ from cartlake.streaming import MissingCheckpointError, append_stream
 
 def record_sources(source_dir: str) -> dict[str, layers.FeedSource]:
     """The three record tables of a source folder as stream sources."""
-    inputs = Inputs(None, source_dir)
-    return {feed: layers.FeedSource(inputs.path(name), fmt="parquet")
+    return {feed: layers.FeedSource(table_path(source_dir, name), fmt="parquet")
             for feed, name in RECORD_TABLES.items()}
 
 
