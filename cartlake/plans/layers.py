@@ -206,6 +206,8 @@ def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "lat
     (``DataFrame.checkpoint``), so the snapshot shuffle runs once instead of
     once per table and the three writes start from durable files.
     """
+    if materialize:
+        shared_dir(lines.sparkSession)  # checkpoints need the shared folder
     if snapshot_mode == "latest":
         # One size check decides the broadcast for both catalogue joins.
         catalogue = broadcast_if_small(snapshots.latest_products(products), materialize=materialize)
@@ -241,7 +243,6 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
     """Recompute the gold tables from current silver and overwrite each one."""
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
-    shared_dir(spark)  # checkpoints need the shared folder
     silver_now = silver_tables(spark, lake)
     frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, materialize=True)
     try:
