@@ -136,3 +136,24 @@ def test_percentiles_and_approx_counts_on_source_tables(spark, source_dir):
     approx = {r["category"]: r["approx_customers"] for r in jobs.approx_category_customers(spark, source_dir).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_gold_tables_agree_on_units_and_revenue(spark, source_dir):
+    rows = jobs.gold_totals_reconciliation(spark, source_dir).collect()
+    assert len(rows) == 3
+    assert len({r["total_units"] for r in rows}) == 1
+    assert len({r["total_revenue"] for r in rows}) == 1
+
+
+def test_command_line_report_and_land(spark, data_root, workdir):
+    from cartlake.__main__ import main
+
+    source_dir = os.path.join(data_root, "sf0.001")
+    out = os.path.join(workdir, "report")
+    assert main(["report", "revenue_by_price_band", "--source", source_dir, "--out", out]) == 0
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(jobs.revenue_by_price_band(spark, source_dir))
+    root = os.path.join(workdir, "landing")
+    assert main(["land", "--responses", os.path.join(source_dir, "api_responses.parquet"),
+                 "--landing", root]) == 0
+    landed = spark.read.text(os.path.join(root, "entity=orders")).count()
+    assert landed == jobs.land_api_payloads(spark, source_dir).where("entity = 'orders'").count()
