@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake import schemas
 from cartlake.functions import expressions as X
 
 LATEST_LINE_COLUMNS = [
@@ -28,7 +29,7 @@ LATEST_CUSTOMER_COLUMNS = [
 ]
 
 
-def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
+def latest_cart_lines(silver_lines: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Silver order lines of each cart's newest load, one row per (order_id, line_no).
 
     Built so that no cart, however often it is repeated, has to fit in one task:
@@ -39,13 +40,31 @@ def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
       execution can split when one cart's copies make a partition skewed;
     * the surviving copies collapse map-side in the de-duplication, and only
       the newest load's lines reach that shuffle.
+
+    ``newest`` (from ``newest_cart_loads``) may supply the newest load per cart
+    when the cart records are at hand, which spares a second pass over the lines.
     """
     lines = silver_lines.withColumn("_load", X.load_order("load_id"))
-    newest = lines.groupBy("order_id").agg(F.max("_load").alias("_load"))
+    if newest is None:
+        newest = lines.groupBy("order_id").agg(F.max("_load").alias("_load"))
     kept = lines.join(newest, ["order_id", "_load"], "left_semi")
     return kept.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
 
 
+def newest_cart_loads(carts: DataFrame) -> DataFrame:
+    """Newest load of every cart that has a line silver keeps, from the cart records.
+
+    A record yields a kept line exactly when its id and user id are set and
+    some element has a product id, so this needs no explode of the lines.
+    Columns: ``order_id`` and ``_load`` (the stamp as yyyyMMddHHmmss).
+    """
+    usable = (F.col("id").isNotNull() & F.col("userId").isNotNull()
+              & F.exists("products", lambda p: p["productId"].isNotNull()))
+    return (carts.where(usable)
+            .groupBy(F.col("id").alias("order_id"))
+            .agg(F.max(X.load_order(X.load_stamp(schemas.SOURCE_FILE))).alias("_load")))
+
+
 def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     # max over (load_id, ...) keeps the newest load and breaks ties inside one
     # load deterministically; it aggregates map-side, so each key crosses the

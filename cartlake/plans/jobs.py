@@ -113,7 +113,8 @@ def order_lines_priced(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gold_latest(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     inputs = Inputs(spark, source_dir)
-    return layers.gold_frames(inputs.silver("orders"), inputs.silver("products"), "latest")
+    return layers.gold_frames(inputs.silver("orders"), inputs.silver("products"), "latest",
+                              newest_loads=inputs.newest_loads())
 
 
 def _gold_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -198,7 +198,7 @@ def silver_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 
 def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest",
-                materialize: bool = False) -> dict[str, DataFrame]:
+                materialize: bool = False, newest_loads: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three gold tables from silver order lines and silver products.
 
     With ``materialize``, the priced latest lines that all three tables
@@ -211,7 +211,7 @@ def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "lat
     if snapshot_mode == "latest":
         # One size check decides the broadcast for both catalogue joins.
         catalogue = broadcast_if_small(snapshots.latest_products(products), materialize=materialize)
-        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue,
+        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines, newest_loads), catalogue,
                                          broadcast_check=False)
         if materialize:
             priced = priced.checkpoint(eager=True)

@@ -8,6 +8,7 @@ from cartlake.operators import bronze, gold, silver, snapshots
 from cartlake.plans import layers
 
 import records as R
+from compare import spark_rows
 
 
 def _silver(spark, cart_frames, product_frames):
@@ -177,3 +178,19 @@ def test_hot_cart_and_hot_customer_give_exact_results(spark):
     assert sum(r[2] for r in customers.values()) == busy_items + 100
     popular = _rows(frames["gold/popular_products"], "product_id")
     assert popular[1][1:3] == (2 + 667, 1 + 667)
+
+
+def test_newest_loads_from_records_equal_line_level_choice(spark):
+    old = R.carts(spark, [(1, 1, "2021-01-01", [(1, 1), (2, 2)]), (2, 2, "2021-01-01", [(3, 1)]),
+                          (3, 3, "2021-01-01", [(4, 1)])], "20260101_000000")
+    new = R.carts(spark, [(1, 1, "2021-01-01", [(5, 7)]),
+                          (2, 2, "2021-01-01", [None, (None, 1)]),   # no usable line: falls back
+                          (3, None, "2021-01-01", [(4, 2)]),          # NULL user: falls back
+                          (4, 4, "2021-01-01", []), (5, 5, "2021-01-01", None)], "20260102_000000")
+    carts = old.unionByName(new)
+    lines = silver.silver_orders(bronze.bronze_orders(carts))
+    from_lines = snapshots.latest_cart_lines(lines)
+    from_records = snapshots.latest_cart_lines(lines, snapshots.newest_cart_loads(carts))
+    assert spark_rows(from_records) == spark_rows(from_lines)
+    assert {r["order_id"]: r["load_id"] for r in from_records.collect()} == {
+        1: "20260102_000000", 2: "20260101_000000", 3: "20260101_000000"}
