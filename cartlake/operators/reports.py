@@ -8,7 +8,7 @@ are exact unless the report is explicitly approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions import expressions as X
@@ -226,3 +226,31 @@ def top_customers(revenue: DataFrame, n: int = 10) -> DataFrame:
     """Customers with the highest revenue (NULL revenue excluded), ties by customer id."""
     return ranked_top(revenue.where(F.col("total_revenue").isNotNull()), n,
                       [F.desc("total_revenue"), F.asc("customer_id")], rank_first=True)
+
+
+def customer_recency_frequency(priced: DataFrame, as_of) -> DataFrame:
+    """Per customer: recency, frequency and revenue as of a point in time.
+
+    ``as_of`` is a timestamp value or column (the jobs use the time of the
+    newest load). ``days_since_last_order`` is whole days from the latest
+    order time; ``orders_30d`` / ``orders_90d`` count distinct orders placed in
+    the 30 / 90 days up to ``as_of``; ``revenue_90d`` sums their line totals.
+    Orders with unparseable times count only in ``orders`` and ``revenue``.
+    """
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    age_days = (F.unix_micros(at) - F.unix_micros("order_date")) / F.lit(86_400_000_000)
+
+    def within(days: int) -> Column:
+        return (age_days >= 0) & (age_days < days)
+
+    return (priced.groupBy("customer_id")
+            .agg(F.max("order_date").alias("last_order_at"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct(F.when(within(30), F.col("order_id"))).alias("orders_30d"),
+                 F.count_distinct(F.when(within(90), F.col("order_id"))).alias("orders_90d"),
+                 F.sum("line_total").cast("decimal(38,2)").alias("revenue"),
+                 F.sum(F.when(within(90), F.col("line_total"))).cast("decimal(38,2)").alias("revenue_90d"))
+            .select("customer_id", "last_order_at",
+                    F.floor((F.unix_micros(at) - F.unix_micros("last_order_at")) / F.lit(86_400_000_000))
+                    .cast("bigint").alias("days_since_last_order"),
+                    "orders", "orders_30d", "orders_90d", "revenue", "revenue_90d"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
+from cartlake.functions import expressions as X
 from cartlake.operators import bronze, changes, gold, history, quality, reports, snapshots
 from cartlake.plans import layers
 from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
@@ -242,6 +243,15 @@ def customer_first_last_order(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.customer_first_last_order(Inputs(spark, source_dir).latest_lines())
 
 
+def customer_recency_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: days since last order, orders in 30 / 90 days, revenue, as of the newest load."""
+    inputs = Inputs(spark, source_dir)
+    # One value: the time of the newest load, so the report does not depend on the wall clock.
+    newest = inputs.records("orders").agg(F.max(X.load_stamp(schemas.SOURCE_FILE))).first()[0]
+    as_of = spark.range(1).select(X.stamp_time(F.lit(newest))).first()[0]
+    return reports.customer_recency_frequency(inputs.priced_lines(), as_of)
+
+
 def orders_with_unknown_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carts with lines for products missing from the catalogue."""
     inputs = Inputs(spark, source_dir)

@@ -495,3 +495,19 @@ SELECT order_id, first_load_id, prev_load_id, order_date, first_seen_at,
        CAST(floor((epoch_us(first_seen_at) - epoch_us(order_date)) / 86400000000) AS BIGINT) AS delay_days
 FROM judged
 WHERE prev_load_id IS NOT NULL AND order_date < prev_seen_at"""
+
+QUERIES["customer_recency_frequency"] = _SALES + f""",
+as_of AS (
+  SELECT strptime(max({_STAMP}), '%Y%m%d_%H%M%S') AS as_of_ts FROM cart_records),
+aged AS (
+  SELECT p.*, (epoch_us(a.as_of_ts) - epoch_us(p.order_date)) / 86400000000 AS age_days, a.as_of_ts
+  FROM priced p, as_of a)
+SELECT customer_id, max(order_date) AS last_order_at,
+       CAST(floor((epoch_us(any_value(as_of_ts)) - epoch_us(max(order_date))) / 86400000000) AS BIGINT)
+         AS days_since_last_order,
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT CASE WHEN age_days >= 0 AND age_days < 30 THEN order_id END) AS orders_30d,
+       count(DISTINCT CASE WHEN age_days >= 0 AND age_days < 90 THEN order_id END) AS orders_90d,
+       CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(CASE WHEN age_days >= 0 AND age_days < 90 THEN line_total END) AS DECIMAL(38,2)) AS revenue_90d
+FROM aged GROUP BY customer_id"""

@@ -153,3 +153,18 @@ def test_late_arriving_carts(spark):
     got = {r["order_id"]: (r["first_load_id"], r["prev_load_id"], r["delay_days"])
            for r in changes.late_arriving_carts(first.unionByName(second)).collect()}
     assert got == {2: ("20260101_020000", "20260101_010000", 2)}
+
+
+def test_customer_recency_frequency(spark):
+    import datetime as dt
+
+    as_of = dt.datetime(2026, 1, 31, 12, 0)
+    rows = [(1, 7, dt.datetime(2026, 1, 30, 12, 0), Decimal("10.00")),
+            (2, 7, dt.datetime(2025, 12, 1, 12, 0), Decimal("5.00")),
+            (3, 7, dt.datetime(2025, 6, 1), Decimal("1.00")),
+            (4, 8, None, Decimal("2.00"))]
+    priced = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date timestamp, "
+                                         "line_total decimal(31,2)")
+    got = {r["customer_id"]: tuple(r)[2:] for r in reports.customer_recency_frequency(priced, as_of).collect()}
+    assert got[7] == (1, 3, 1, 2, Decimal("16.00"), Decimal("15.00"))
+    assert got[8] == (None, 1, 0, 0, Decimal("2.00"), None)
