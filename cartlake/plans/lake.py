@@ -8,12 +8,13 @@ streaming guard notice a table whose checkpoint was lost.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cartlake.sources.fs import shared_dir
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -35,24 +36,6 @@ class Lake:
         return f"{self.root.rstrip('/')}/_landing"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
-
-    Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
-    context). Only a local-mode session without either gets a private
-    temporary folder, which it also registers as its checkpoint folder.
-    """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not conf.get("spark.master", "").startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="cartlake-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
 def scratch_lake(spark: SparkSession, purpose: str) -> Lake:
     """A new, empty lake root under the shared folder, unique to this run."""
     return Lake(f"{shared_dir(spark)}/cartlake/{purpose}-{uuid.uuid4().hex[:12]}")

@@ -1,11 +1,14 @@
-"""Small file-system checks through Hadoop's FileSystem API.
+"""File-system checks through Hadoop's FileSystem API, and the shared folder.
 
 Going through the session's Hadoop configuration makes the same calls work on
-local disks, HDFS and object stores.
+local disks, HDFS and object stores. ``shared_dir`` names the cluster's shared
+folder for checkpoints and intermediate tables.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +32,21 @@ def split_file(path: str) -> tuple[str, str]:
     """Parent folder and base name of a path."""
     head, _, tail = path.rstrip("/").rpartition("/")
     return (head or "/"), tail
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    context). Only a local-mode session without either gets a private
+    temporary folder, which it also registers as its checkpoint folder.
+    """
+    conf = spark.sparkContext.getConf()
+    configured = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not conf.get("spark.master", "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    local = tempfile.mkdtemp(prefix="cartlake-")
+    spark.sparkContext.setCheckpointDir(local)
+    return local
