@@ -2,11 +2,12 @@
 
     spark-submit -m cartlake refresh --lake s3a://b/lake/store_1 \\
         --orders s3a://b/raw/orders --customers s3a://b/raw/customers --products s3a://b/raw/products
+    spark-submit -m cartlake history --lake s3a://b/lake/store_1
     spark-submit -m cartlake land --responses s3a://b/api_responses --landing s3a://b/raw
     spark-submit -m cartlake report revenue_by_month --source s3a://b/tables --out s3a://b/reports/rbm
 
 ``refresh`` brings bronze, silver and gold of one lake root up to date (the
-hourly job); ``land`` splits fetched API bodies into NDJSON files and prints
+hourly job); ``history`` shows each table's latest version; ``land`` splits fetched API bodies into NDJSON files and prints
 the rejected bodies per entity and reason; ``report`` runs one job of
 ``cartlake.plans.jobs`` over a folder of source tables and writes it as
 Parquet.
@@ -44,7 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--feed-format", default="json", choices=["json", "parquet"])
     r.add_argument("--max-files-per-trigger", type=int, default=None)
     r.add_argument("--snapshots", default="latest", choices=["latest", "all"])
-    r.add_argument("--always-recompute-gold", action="store_true")
+
+    h = sub.add_parser("history", help="versions and rows of the tables of one lake root")
+    h.add_argument("--lake", required=True)
+    h.add_argument("--format", default="parquet", help="table format of the lake")
 
     la = sub.add_parser("land", help="split fetched API bodies into NDJSON files")
     la.add_argument("--responses", required=True, help="Parquet table of fetched responses")
@@ -62,9 +66,10 @@ def main(argv: list[str] | None = None) -> int:
         sources = {f: layers.FeedSource(getattr(args, f), fmt=args.feed_format,
                                         max_files_per_trigger=args.max_files_per_trigger)
                    for f in layers.FEEDS}
-        report = layers.refresh(spark, sources, Lake(args.lake, fmt=args.format), args.snapshots,
-                                skip_current_gold=not args.always_recompute_gold)
+        report = layers.refresh(spark, sources, Lake(args.lake, fmt=args.format), args.snapshots)
         print("tables written:", ", ".join(report.tables))
+    elif args.command == "history":
+        layers.version_report(spark, Lake(args.lake, fmt=args.format)).orderBy("table_name").show(truncate=False)
     elif args.command == "land":
         responses = spark.read.parquet(args.responses)
         landing.land(responses, args.landing)

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Load stamp in a landed file name, e.g. orders_20261005_060025-00001.json.
-LOAD_STAMP_PATTERN = r"(\d{8}_\d{6})"
+LOAD_STAMP_PATTERN = r"^.*(\d{8}_\d{6})"
 
 # ISO-8601 shapes accepted as order times: a calendar date, optionally a time
 # with optional seconds and fraction, optionally Z or a +hh:mm / -hh:mm offset.
@@ -39,6 +39,8 @@ def _col(c: Column | str) -> Column:
 def load_stamp(path: Column | str) -> Column:
     """The ``yyyyMMdd_HHmmss`` load stamp in a landed file path, NULL if absent.
 
+    The last one counts, as parent folders may carry stamps of their own.
+
     Stamps sort as text in time order, so ``max`` picks the newest load.
     """
     return F.nullif(F.regexp_extract(_col(path), LOAD_STAMP_PATTERN, 1), F.lit(""))

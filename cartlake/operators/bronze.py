@@ -16,29 +16,35 @@ from cartlake import schemas
 from cartlake.functions import expressions as X
 
 
-def order_lines(carts: DataFrame) -> DataFrame:
+def order_lines(carts: DataFrame, carry: list[str] = ()) -> DataFrame:
     """One row per cart line, with its load stamp and 0-based position.
 
     A NULL or empty ``products`` array gives no row; a NULL element gives a row
-    with NULL product and quantity.
+    with NULL product and quantity. ``carry`` names record columns passed through last.
     """
     # The stamp is taken per record, before the explode multiplies the rows.
     per_record = carts.select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"),
                               F.col("id").alias("order_id"),
                               F.col("userId").alias("customer_id"),
                               F.col("date").alias("order_date"),
-                              "products")
+                              "products", *carry)
     return (per_record
-            .select("load_id", "order_id", "customer_id", "order_date",
+            .select("load_id", "order_id", "customer_id", "order_date", *carry,
                     F.posexplode("products").alias("line_no", "line"))
             .select("load_id", "order_id", "customer_id", "order_date", "line_no",
                     F.col("line.productId").alias("product_id"),
-                    F.col("line.quantity").alias("quantity")))
+                    F.col("line.quantity").alias("quantity"), *carry))
 
 
 def bronze_orders(carts: DataFrame) -> DataFrame:
-    """Bronze order lines: the published columns, then ``load_id`` and ``line_no``."""
-    return order_lines(carts).select(*schemas.BRONZE_ORDERS_COLUMNS, "load_id", "line_no")
+    """Bronze order lines: the published columns, then ``load_id``, ``line_no`` and ``record_hash``.
+
+    The hash is the same for all lines of one cart record, so that the lines of
+    two differing records of a cart can be told apart later.
+    """
+    hashed = carts.withColumn("record_hash", F.xxhash64("userId", "date", "products"))
+    return order_lines(hashed, ["record_hash"]).select(
+        *schemas.BRONZE_ORDERS_COLUMNS, "load_id", "line_no", "record_hash")
 
 
 def bronze_customers(users: DataFrame, carry: list[str] = ()) -> DataFrame:

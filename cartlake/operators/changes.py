@@ -8,12 +8,11 @@ Windows are partitioned by the record key; a key has at most one row per load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.functions import expressions as X
-from cartlake.operators.joins import broadcast_if_small
 
 
 def price_change_log(silver_products: DataFrame) -> DataFrame:
@@ -45,33 +44,32 @@ def _load_sequence(keyed: DataFrame) -> DataFrame:
 def cart_changes_by_load(carts: DataFrame) -> DataFrame:
     """Per load: carts new, removed, changed and unchanged against the previous load.
 
-    Each cart's record of a load is compared, NULL-safely and with element
-    order, with its record of the previous load through one full outer join on
-    (load, cart id), so no cart history is gathered in one place.
+    Each cart's records of a load shrink to one, which is compared, NULL-safely
+    and with element order, with the cart's record before it. Whether that one is
+    of the previous load is decided on the counts, of which there are few.
     """
     keyed = (carts.where(F.col("id").isNotNull())
              .select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"), "id",
                      F.struct("userId", "date", "products", "__v").alias("rec")))
-    per_load = keyed.groupBy("load_id", "id").agg(F.max("rec").alias("rec"))
-    loads = _load_sequence(per_load)
-    current = per_load.select("load_id", "id", "rec", F.lit(True).alias("_now"))
-    previous = (per_load.join(loads.select("load_id", "next_load_id"), "load_id")
-                .where(F.col("next_load_id").isNotNull())
-                .select(F.col("next_load_id").alias("load_id"), "id",
-                        F.col("rec").alias("prev_rec"), F.lit(True).alias("_before")))
-    both = current.join(previous, ["load_id", "id"], "full")
-    now, before = F.col("_now").isNotNull(), F.col("_before").isNotNull()
-    same = F.col("rec").eqNullSafe(F.col("prev_rec"))
-    counts = both.groupBy("load_id").agg(
-        F.count(F.when(now & ~before, 1)).alias("new_carts"),
-        F.count(F.when(before & ~now, 1)).alias("removed_carts"),
-        F.count(F.when(now & before & ~same, 1)).alias("changed_carts"),
-        F.count(F.when(now & before & same, 1)).alias("unchanged_carts"))
-    zero = F.lit(0).cast("bigint")
-    return (loads.join(counts, "load_id", "left")
-            .select("load_id", "prev_load_id",
-                    *[F.coalesce(F.col(c), zero).alias(c)
-                      for c in ("new_carts", "removed_carts", "changed_carts", "unchanged_carts")]))
+    per_load = keyed.groupBy("id", "load_id").agg(F.max("rec").alias("rec"))
+    w = Window.partitionBy("id").orderBy("load_id")
+    steps = (per_load.select("load_id", F.lag("load_id").over(w).alias("before"), F.lead("load_id").over(w).alias("after"),
+                             F.col("rec").eqNullSafe(F.lag("rec").over(w)).alias("same"))
+             .groupBy("load_id", "before", "after", "same").agg(F.count(F.lit(1)).alias("carts")))
+    placed = steps.join(_load_sequence(keyed), "load_id")
+    stayed = F.coalesce(F.col("before") == F.col("prev_load_id"), F.lit(False))
+
+    def total(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("carts"))), F.lit(0)).alias(name)
+
+    arrived = placed.groupBy("load_id", "prev_load_id").agg(
+        total(~stayed, "new_carts"), total(stayed & ~F.col("same"), "changed_carts"),
+        total(stayed & F.col("same"), "unchanged_carts"))
+    gone = (placed.where(F.col("next_load_id").isNotNull() & ~F.col("after").eqNullSafe(F.col("next_load_id")))
+            .groupBy(F.col("next_load_id").alias("load_id")).agg(F.sum("carts").alias("removed_carts")))
+    return (arrived.join(gone, "load_id", "left")
+            .select("load_id", "prev_load_id", "new_carts",
+                    F.coalesce("removed_carts", F.lit(0)).alias("removed_carts"), "changed_carts", "unchanged_carts"))
 
 
 def customer_address_history(silver_customers: DataFrame) -> DataFrame:
@@ -119,8 +117,7 @@ def late_arriving_carts(carts: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("load_id", "order_date")).alias("_first"))
              .select(F.col("id").alias("order_id"), F.col("_first.load_id").alias("first_load_id"),
                      F.col("_first.order_date").alias("order_date")))
-    loads = broadcast_if_small(
-        _load_sequence(keyed).select(F.col("load_id").alias("first_load_id"), "prev_load_id"))
+    loads = _load_sequence(keyed).select(F.col("load_id").alias("first_load_id"), "prev_load_id")
     judged = first.join(loads, "first_load_id").withColumn("first_seen_at", X.stamp_time("first_load_id"))
     delay = F.floor((F.unix_micros("first_seen_at") - F.unix_micros("order_date")) / F.lit(86_400_000_000))
     return (judged.where(F.col("prev_load_id").isNotNull()

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import expressions as X
-from cartlake.operators.joins import broadcast_if_small
 
 PRICED_LINE_COLUMNS = [
     "order_id", "line_no", "customer_id", "order_date", "order_year", "order_month",
@@ -31,14 +30,12 @@ PRICED_LINE_COLUMNS = [
 ]
 
 
-def order_lines_priced(lines: DataFrame, products: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def order_lines_priced(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Attach catalogue price and category to each line, keeping unmatched lines.
 
     ``line_total`` is ``quantity * price`` exactly, NULL when either is NULL.
     """
     catalogue = products.select("product_id", "price", "category", "price_category")
-    if broadcast_check:
-        catalogue = broadcast_if_small(catalogue)
     return (lines.join(catalogue, "product_id", "left")
             .withColumn("line_total", X.line_total("quantity", "price"))
             .select(*PRICED_LINE_COLUMNS))
@@ -59,7 +56,7 @@ def product_totals(lines: DataFrame) -> DataFrame:
                  F.count_distinct("order_id").alias("total_orders")))
 
 
-def popular_products(lines: DataFrame, products: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def popular_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per ordered product: units, orders, catalogue title, category, price and revenue.
 
     Lines are aggregated before the join, so the join sees one row per product.
@@ -67,8 +64,6 @@ def popular_products(lines: DataFrame, products: DataFrame, broadcast_check: boo
     sort by units.
     """
     catalogue = products.select("product_id", "title", "category", "price")
-    if broadcast_check:
-        catalogue = broadcast_if_small(catalogue)
     return (product_totals(lines).join(catalogue, "product_id", "left")
             .select("product_id", "total_quantity_sold", "total_orders", "title", "category", "price",
                     X.round_money(X.line_total("total_quantity_sold", "price")).alias("total_revenue")))

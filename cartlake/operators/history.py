@@ -108,3 +108,15 @@ def rows_written_per_day(commits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("commits"),
                  F.sum("num_output_rows").alias("rows_written"),
                  F.sum("num_files").alias("files_written")))
+
+
+def logged_writes(commits: DataFrame) -> DataFrame:
+    """Per table: its highest version with time and operation, and the rows that its commits say it holds.
+
+    Streamed tables hold what all their commits appended, overwritten ones what the last commit wrote.
+    """
+    last = F.max(F.struct("version", "commit_ts", "operation", "num_output_rows")).alias("_c")
+    return (unique_commits(commits).groupBy("table_path").agg(last, F.sum("num_output_rows").alias("_appended"))
+            .select("table_path", "_c.version", "_c.commit_ts", "_c.operation",
+                    F.when(F.col("_c.operation") == "WRITE", F.col("_c.num_output_rows"))
+                    .otherwise(F.col("_appended")).alias("rows_logged")))

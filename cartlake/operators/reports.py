@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake import schemas
 from cartlake.functions import expressions as X
-from cartlake.operators.joins import broadcast_if_small
 
 # Relative standard deviation asked of the HyperLogLog++ sketch behind
 # approximate distinct counts: 1% keeps every estimate well within 5%.
@@ -90,15 +90,14 @@ def product_share_of_category(priced: DataFrame) -> DataFrame:
     """Each product's share of its category's revenue, for lines with a category.
 
     Product revenue is aggregated first; category totals (one row per
-    category) are then joined back, broadcast when their size is checked small,
-    so no task has to hold a whole category.
+    category) are then joined back, so no task has to hold a whole category.
     """
     per_product = (priced.where(F.col("category").isNotNull())
                    .groupBy("category", "product_id")
                    .agg(F.sum("line_total").cast("decimal(38,2)").alias("product_revenue")))
     totals = (per_product.groupBy("category")
               .agg(F.sum("product_revenue").cast("decimal(38,2)").alias("category_revenue")))
-    with_total = per_product.join(broadcast_if_small(totals), "category")
+    with_total = per_product.join(totals, "category")
     share = F.when(F.col("category_revenue") != 0,
                    F.col("product_revenue").cast("double") / F.col("category_revenue").cast("double"))
     return with_total.select("category", "product_id", "product_revenue", "category_revenue",
@@ -122,10 +121,12 @@ def product_pair_counts(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
 
 
-def orders_with_unknown_products(priced: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Carts with lines for products missing from the catalogue, and how much is unpriced."""
-    known = catalogue.select("product_id", F.lit(True).alias("_known"))
-    flagged = priced.join(known, "product_id", "left").withColumn("_unknown", F.col("_known").isNull())
+def orders_with_unknown_products(priced: DataFrame) -> DataFrame:
+    """Carts with lines for products missing from the catalogue, and how much is unpriced.
+
+    Every product of the catalogue has a price band, so a line without one is of an unknown product.
+    """
+    flagged = priced.withColumn("_unknown", F.col("price_category").isNull())
     return (flagged.groupBy("order_id")
             .agg(F.max("customer_id").alias("customer_id"),
                  F.count(F.lit(1)).alias("lines"),
@@ -254,3 +255,51 @@ def customer_recency_frequency(priced: DataFrame, as_of) -> DataFrame:
                     F.floor((F.unix_micros(at) - F.unix_micros("last_order_at")) / F.lit(86_400_000_000))
                     .cast("bigint").alias("days_since_last_order"),
                     "orders", "orders_30d", "orders_90d", "revenue", "revenue_90d"))
+
+
+def category_price_drift(silver_products: DataFrame) -> DataFrame:
+    """Per category and load: distinct products, median and mean price.
+
+    Each distinct pair of product and price counts once in a load. Missing
+    prices are skipped, and both figures are NULL when none is left.
+    """
+    pairs = silver_products.select("category", "load_id", "product_id", "price").distinct()
+    return (pairs.groupBy("category", "load_id")
+            .agg(F.count_distinct("product_id").alias("products"),
+                 F.median("price").cast("double").alias("median_price"),
+                 (F.sum("price").cast("double") / F.count("price")).alias("mean_price")))
+
+
+def removed_carts_revenue(priced: DataFrame, carts: DataFrame) -> DataFrame:
+    """Carts that the newest load no longer delivers, with their units and revenue.
+
+    ``carts`` are the cart records of all loads; a cart is still delivered if the
+    newest load has any record with its id, with or without lines.
+    """
+    seen = (carts.select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"), F.col("id").alias("order_id"))
+            .groupBy("order_id").agg(F.max("load_id").alias("last_load_id")))
+    newest = seen.agg(F.max("last_load_id").alias("newest_load_id"))
+    removed = (seen.join(F.broadcast(newest), F.col("last_load_id") < F.col("newest_load_id"))
+               .select("order_id", "last_load_id"))
+    totals = priced.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.sum("quantity").alias("units"),
+        F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
+    return totals.join(removed, "order_id").select("order_id", "customer_id", "last_load_id", "units", "revenue")
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each month from then on.
+
+    Months are UTC calendar months; lines without an order time are left out.
+    Lines shrink to one row per customer and month before anything else.
+    """
+    month = F.col("order_year") * 12 + F.col("order_month") - 1
+    active = lines.where("order_date is not null").select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    counts = active.join(first, "customer_id").groupBy("cohort", "month").agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .select(F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+                    (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                    (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
+                    "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")))

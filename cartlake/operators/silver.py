@@ -27,7 +27,7 @@ def has_keys(keys: list[str]) -> Column:
 
 
 def _lineage(df: DataFrame) -> list[str]:
-    return [c for c in ("load_id", "line_no") if c in df.columns]
+    return [c for c in ("load_id", "line_no", "record_hash") if c in df.columns]
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:

@@ -29,40 +29,39 @@ LATEST_CUSTOMER_COLUMNS = [
 ]
 
 
-def latest_cart_lines(silver_lines: DataFrame, newest: DataFrame | None = None) -> DataFrame:
-    """Silver order lines of each cart's newest load, one row per (order_id, line_no).
-
-    Built so that no cart, however often it is repeated, has to fit in one task:
-
-    * the newest load per cart is a partial aggregate (one row per cart and
-      partition crosses the shuffle);
-    * lines are kept by a semi join on (order_id, load_id), which adaptive
-      execution can split when one cart's copies make a partition skewed;
-    * the surviving copies collapse map-side in the de-duplication, and only
-      the newest load's lines reach that shuffle.
-
-    ``newest`` (from ``newest_cart_loads``) may supply the newest load per cart
-    when the cart records are at hand, which spares a second pass over the lines.
+def latest_carts(carts: DataFrame) -> DataFrame:
+    """The newest usable record of every cart, with the feed readers' columns.
+
+    A record is usable if silver keeps a line of it: id and user id are set and
+    some element has a product id. Records without a load stamp count as the
+    oldest. Of several records in one load, one wins whole. The aggregate runs
+    map-side first, so a cart crosses the shuffle once per partition however
+    often it is repeated.
     """
-    lines = silver_lines.withColumn("_load", X.load_order("load_id"))
-    if newest is None:
-        newest = lines.groupBy("order_id").agg(F.max("_load").alias("_load"))
-    kept = lines.join(newest, ["order_id", "_load"], "left_semi")
-    return kept.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
+    usable = (F.col("id").isNotNull() & F.col("userId").isNotNull()
+              & F.exists("products", lambda p: p["productId"].isNotNull()))
+    newest = F.max(F.struct(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"), schemas.SOURCE_FILE,
+                            "userId", "date", "products")).alias("_record")
+    return (carts.where(usable).groupBy("id").agg(newest)
+            .select(f"_record.{schemas.SOURCE_FILE}", "id", "_record.userId", "_record.date", "_record.products"))
 
 
-def newest_cart_loads(carts: DataFrame) -> DataFrame:
-    """Newest load of every cart that has a line silver keeps, from the cart records.
+def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
+    """Silver order lines of each cart's newest record, one row per (order_id, line_no).
 
-    A record yields a kept line exactly when its id and user id are set and
-    some element has a product id, so this needs no explode of the lines.
-    Columns: ``order_id`` and ``_load`` (the stamp as yyyyMMddHHmmss).
+    For lines already stored in a lake; ``latest_carts`` does the same for cart
+    records. The newest record is the one with the greatest load stamp (none
+    counts as the oldest), then the greatest record hash, so lines of two records
+    are never mixed. No cart, however often it is repeated, has to fit in one
+    task: the choice is a partial aggregate, the semi join can be split when
+    skewed, and repeated copies collapse map-side.
     """
-    usable = (F.col("id").isNotNull() & F.col("userId").isNotNull()
-              & F.exists("products", lambda p: p["productId"].isNotNull()))
-    return (carts.where(usable)
-            .groupBy(F.col("id").alias("order_id"))
-            .agg(F.max(X.load_order(X.load_stamp(schemas.SOURCE_FILE))).alias("_load")))
+    record = F.struct(F.coalesce("load_id", F.lit("")).alias("load_id"),
+                      F.coalesce("record_hash", F.lit(0)).alias("record_hash"))
+    lines = silver_lines.withColumn("_record", record)
+    newest = lines.groupBy("order_id").agg(F.max("_record").alias("_record"))
+    kept = lines.join(newest, ["order_id", "_record"], "left_semi")
+    return kept.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
 
 
 def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -54,11 +54,9 @@ class Inputs:
         return silver.SILVER_TRANSFORMS[feed](self.bronze(feed))
 
     # latest snapshots
-    def newest_loads(self) -> DataFrame:
-        return snapshots.newest_cart_loads(self.records("orders"))
-
     def latest_lines(self) -> DataFrame:
-        return snapshots.latest_cart_lines(self.silver("orders"), self.newest_loads())
+        newest = bronze.bronze_orders(snapshots.latest_carts(self.records("orders")))
+        return silver.silver_orders(newest).select(*snapshots.LATEST_LINE_COLUMNS)
 
     def catalogue(self) -> DataFrame:
         return snapshots.latest_products(self.silver("products"))

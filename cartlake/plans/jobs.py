@@ -19,7 +19,7 @@ from cartlake.operators import bronze, changes, gold, history, quality, reports,
 from cartlake.plans import layers
 from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
 from cartlake.plans.lake import Lake, scratch_lake
-from cartlake.sources import feeds, landing
+from cartlake.sources import feeds, fs, landing
 from cartlake.streaming import MissingCheckpointError, append_stream
 
 
@@ -114,8 +114,7 @@ def order_lines_priced(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gold_latest(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     inputs = Inputs(spark, source_dir)
-    return layers.gold_frames(inputs.silver("orders"), inputs.silver("products"), "latest",
-                              newest_loads=inputs.newest_loads())
+    return layers.latest_gold(inputs.priced_lines(), inputs.catalogue())
 
 
 def _gold_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -158,7 +157,9 @@ def gold_category_revenue_all_loads(spark: SparkSession, source_dir: str) -> Dat
 
 def gold_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total units and revenue of each gold table; the rows must agree."""
-    g = _gold_latest(spark, source_dir)
+    inputs, lake = Inputs(spark, source_dir), scratch_lake(spark, "reconciliation")
+    priced = fs.written(inputs.priced_lines(), lake.table("priced_lines"))  # all three tables read them
+    g = layers.latest_gold(priced, inputs.catalogue())
     return gold.totals_reconciliation(g["gold/customer_revenue"], g["gold/popular_products"],
                                       g["gold/category_revenue"])
 
@@ -248,14 +249,12 @@ def customer_recency_frequency(spark: SparkSession, source_dir: str) -> DataFram
     inputs = Inputs(spark, source_dir)
     # One value: the time of the newest load, so the report does not depend on the wall clock.
     newest = inputs.records("orders").agg(F.max(X.load_stamp(schemas.SOURCE_FILE))).first()[0]
-    as_of = spark.range(1).select(X.stamp_time(F.lit(newest))).first()[0]
-    return reports.customer_recency_frequency(inputs.priced_lines(), as_of)
+    return reports.customer_recency_frequency(inputs.priced_lines(), X.stamp_time(F.lit(newest)))
 
 
 def orders_with_unknown_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carts with lines for products missing from the catalogue."""
-    inputs = Inputs(spark, source_dir)
-    return reports.orders_with_unknown_products(inputs.priced_lines(), inputs.catalogue())
+    return reports.orders_with_unknown_products(Inputs(spark, source_dir).priced_lines())
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,6 +291,22 @@ def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_city(customer_revenue_profile(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return reports.customer_cohort_retention(Inputs(spark, source_dir).latest_lines())
+
+
+def removed_carts_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts that the newest load no longer holds but gold still counts."""
+    inputs = Inputs(spark, source_dir)
+    return reports.removed_carts_revenue(inputs.priced_lines(), inputs.records("orders"))
+
+
+def category_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and mean price of each category in each load."""
+    return reports.category_price_drift(Inputs(spark, source_dir).silver("products"))
+
+
 # ---- feed quality and change tracking ----------------------------------------------------
 
 def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -466,6 +481,13 @@ def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.table_row_counts(spark, lake, schemas.LAKE_TABLES)
 
 
+def lake_version_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh an empty lake, then report its tables' versions and their logged and stored rows."""
+    lake = scratch_lake(spark, "versions")
+    layers.refresh(spark, record_sources(source_dir), lake)
+    return layers.version_report(spark, lake)
+
+
 def refresh_rerun_no_new_input(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh twice with the same checkpoints and no new input; rows before and after."""
     lake = scratch_lake(spark, "rerun")

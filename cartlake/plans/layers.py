@@ -16,16 +16,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.operators import bronze, gold, quality, silver, snapshots
-from cartlake.operators.joins import broadcast_if_small
-from cartlake.plans.lake import Lake, shared_dir
+from cartlake.operators import bronze, gold, history, quality, silver, snapshots
+from cartlake.plans.lake import Lake
 from cartlake.sources import feeds, fs
 from cartlake.streaming import append_stream
 
@@ -89,13 +89,14 @@ class CommitLog:
         return self._next
 
     def record(self, table: str, operation: str, output_mode: str, rows: int | None,
-               query_id: str | None = None, note: str = "") -> None:
+               query_id: str | None = None, epoch: int | None = None,
+               files: int | None = None, note: str = "") -> None:
         path = self.lake.table(table)
         versions = self._next_versions()
         version = versions.get(path, 0)
         engine = f"{_engine(self.spark)} {note}".strip()
         self._pending.append((path, version, dt.datetime.now(dt.timezone.utc), operation, output_mode,
-                              query_id, None, rows, None, engine))
+                              query_id, epoch, rows, files, engine))
         versions[path] = version + 1
 
     def flush(self) -> None:
@@ -105,32 +106,6 @@ class CommitLog:
              .write.mode("append").parquet(self.lake.commits))
             self._pending = []
 
-    def gold_is_current(self, snapshot_mode: str) -> bool:
-        """True when every gold table was written, in this snapshot mode, after silver last changed.
-
-        Reads a handful of aggregated commit rows, never table data.
-        """
-        if not fs.exists(self.spark, self.lake.commits):
-            return False
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.lake.commits)
-        silver_paths = [self.lake.table(t) for t in schemas.SILVER_TABLES]
-        gold_paths = [self.lake.table(t) for t in schemas.GOLD_TABLES]
-        changed = (log.where(F.col("table_path").isin(silver_paths) & (F.col("num_output_rows") > 0))
-                   .agg(F.max("commit_ts")).first()[0])
-        gold = (log.where(F.col("table_path").isin(gold_paths))
-                .groupBy("table_path")
-                .agg(F.max_by(F.struct("commit_ts", "engine_info"), "version").alias("c"))
-                .collect())
-        if len(gold) != len(gold_paths):
-            return False
-        mode = _mode_note(snapshot_mode)
-        return all((changed is None or r["c"]["commit_ts"] > changed)
-                   and (r["c"]["engine_info"] or "").endswith(mode) for r in gold)
-
-
-def _mode_note(snapshot_mode: str) -> str:
-    return f"snapshots={snapshot_mode}"
-
 
 def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
                  feeds_in_order: list[str] = FEEDS, commits: CommitLog | None = None) -> RunReport:
@@ -148,8 +123,8 @@ def bronze_layer(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake
                                   max_files_per_trigger=src.max_files_per_trigger)
             table = f"bronze/{feed}"
             run = append_stream(bronze.BRONZE_TRANSFORMS[feed](raw), lake.table(table),
-                                lake.checkpoint(table), fmt=lake.fmt, name=table)
-            commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+                                lake.checkpoint(table), fmt=lake.fmt)
+            commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id, run.last_batch, run.files)
             report.tables.append(table)
     finally:
         commits.flush()
@@ -171,8 +146,8 @@ def silver_layer(spark: SparkSession, lake: Lake, feeds_in_order: list[str] = FE
     commits = commits or CommitLog(spark, lake)
 
     def run_stream(table: str, frame: DataFrame) -> None:
-        run = append_stream(frame, lake.table(table), lake.checkpoint(table), fmt=lake.fmt, name=table)
-        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id)
+        run = append_stream(frame, lake.table(table), lake.checkpoint(table), fmt=lake.fmt)
+        commits.record(table, "STREAMING UPDATE", "Append", run.rows, run.query_id, run.last_batch, run.files)
         report.tables.append(table)
 
     try:
@@ -197,29 +172,30 @@ def silver_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
             for f in FEEDS}
 
 
+def latest_gold(priced: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
+    """The three gold tables from the latest lines with their prices and the current catalogue."""
+    return {
+        "gold/customer_revenue": gold.customer_revenue(priced),
+        "gold/popular_products": gold.popular_products(priced, catalogue),
+        "gold/category_revenue": gold.category_revenue(priced),
+    }
+
+
 def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest",
-                materialize: bool = False, newest_loads: DataFrame | None = None) -> dict[str, DataFrame]:
+                work: str | None = None) -> dict[str, DataFrame]:
     """The three gold tables from silver order lines and silver products.
 
-    With ``materialize``, the priced latest lines that all three tables
-    aggregate are computed once and written to the checkpoint folder
-    (``DataFrame.checkpoint``), so the snapshot shuffle runs once instead of
-    once per table and the three writes start from durable files.
+    With a folder for ``work``, the catalogue and the priced latest lines that the
+    tables share are computed once and written there.
     """
-    if materialize:
-        shared_dir(lines.sparkSession)  # checkpoints need the shared folder
     if snapshot_mode == "latest":
-        # One size check decides the broadcast for both catalogue joins.
-        catalogue = broadcast_if_small(snapshots.latest_products(products), materialize=materialize)
-        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines, newest_loads), catalogue,
-                                         broadcast_check=False)
-        if materialize:
-            priced = priced.checkpoint(eager=True)
-        return {
-            "gold/customer_revenue": gold.customer_revenue(priced),
-            "gold/popular_products": gold.popular_products(priced, catalogue, broadcast_check=False),
-            "gold/category_revenue": gold.category_revenue(priced),
-        }
+        catalogue = snapshots.latest_products(products)
+        if work:
+            catalogue = fs.written(catalogue, f"{work}/catalogue")
+        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue)
+        if work:
+            priced = fs.written(priced, f"{work}/priced_lines")
+        return latest_gold(priced, catalogue)
     if snapshot_mode == "all":
         return {
             "gold/customer_revenue": gold.customer_revenue_all_loads(lines, products),
@@ -240,47 +216,47 @@ def preview(table: str, df: DataFrame, n: int = 5) -> DataFrame:
 
 def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
                commits: CommitLog | None = None) -> RunReport:
-    """Recompute the gold tables from current silver and overwrite each one."""
+    """Recompute the gold tables from current silver and overwrite each one.
+
+    All three are computed into a work folder in the lake first. A failure there
+    leaves the old tables as they were; the folder is deleted either way.
+    """
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
     silver_now = silver_tables(spark, lake)
-    frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, materialize=True)
+    work = lake.table(f"_work-{uuid.uuid4().hex}")
     try:
-        for table, df in frames.items():
-            written_rows = Observation(f"written_{table.replace('/', '_')}")
-            (df.observe(written_rows, F.count(F.lit(1)).alias("rows"))
-             .write.mode("overwrite").format(lake.fmt).save(lake.table(table)))
-            commits.record(table, "WRITE", "Overwrite", int(written_rows.get["rows"]),
-                           note=_mode_note(snapshot_mode))
-            report.previews[table] = preview(table, feeds.read_table(spark, lake.table(table), fmt=lake.fmt))
+        frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, work)
+        ready = {table: fs.written(df, f"{work}/{table}") for table, df in frames.items()}
+        for table, df in ready.items():
+            df.write.mode("overwrite").format(lake.fmt).save(lake.table(table))
+            stored = feeds.read_table(spark, lake.table(table), df.schema, fmt=lake.fmt)
+            commits.record(table, "WRITE", "Overwrite", df.count(), files=len(stored.inputFiles()),
+                           note=f"snapshots={snapshot_mode}")
+            report.previews[table] = preview(table, stored)
             report.tables.append(table)
             log.info("%s preview: %s", table, report.previews[table].take(5))
     finally:
+        fs.delete(spark, work)
         commits.flush()
     return report
 
 
 def refresh(spark: SparkSession, sources: dict[str, FeedSource], lake: Lake,
-            snapshot_mode: str = "latest", skip_current_gold: bool = True) -> RunReport:
+            snapshot_mode: str = "latest") -> RunReport:
     """Bring all nine tables up to date: bronze, then silver, then gold.
 
     An exception in any step propagates before later steps start, so no later
-    table is touched. When no silver row changed since the gold tables were
-    last written in the same snapshot mode (e.g. an hourly run with no new
-    files), recomputing gold would reproduce the same rows, so it is skipped
-    unless ``skip_current_gold`` is False.
+    table is touched. Gold is rebuilt each time, so a run also repairs what an
+    earlier one left undone.
     """
     report = RunReport()
     commits = CommitLog(spark, lake)
     for part in (bronze_layer(spark, sources, lake, commits=commits),
-                 silver_layer(spark, lake, commits=commits)):
+                 silver_layer(spark, lake, commits=commits),
+                 gold_layer(spark, lake, snapshot_mode, commits=commits)):
         report.tables.extend(part.tables)
-    if skip_current_gold and commits.gold_is_current(snapshot_mode):
-        log.info("gold tables of %s are current; not recomputed", lake.root)
-        return report
-    part = gold_layer(spark, lake, snapshot_mode, commits=commits)
-    report.tables.extend(part.tables)
-    report.previews.update(part.previews)
+        report.previews.update(part.previews)
     return report
 
 
@@ -291,3 +267,21 @@ def table_row_counts(spark: SparkSession, lake: Lake, tables: list[str]) -> Data
              .select(F.lit(t).alias("table_name"), "row_count")
              for t in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def version_report(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per lake table: latest version, time and operation, and the logged beside the stored rows.
+
+    A table that was never written is ``missing``, with zero rows.
+    """
+    commits = (spark.read.schema(COMMIT_SCHEMA).parquet(lake.commits) if fs.exists(spark, lake.commits)
+               else spark.createDataFrame([], COMMIT_SCHEMA))
+    tables = spark.createDataFrame([(t, lake.table(t)) for t in schemas.LAKE_TABLES],
+                                   "table_name string, table_path string")
+    stored = [t for t in schemas.LAKE_TABLES if fs.exists(spark, lake.table(t))]
+    counts = (table_row_counts(spark, lake, stored) if stored
+              else spark.createDataFrame([], "table_name string, row_count bigint"))
+    return (tables.join(history.logged_writes(commits), "table_path", "left").join(counts, "table_name", "left")
+            .select("table_name", F.when(F.col("version").isNull(), "missing").otherwise("ok").alias("status"),
+                    "version", "commit_ts", "operation", F.coalesce("rows_logged", F.lit(0)).alias("rows_logged"),
+                    F.coalesce("row_count", F.lit(0)).alias("row_count")))

@@ -52,9 +52,9 @@ def record_schema(feed: str, with_version: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-# Lake table layouts. Bronze and silver tables carry two lineage columns at the
-# end (``load_id`` and, for orders, ``line_no``) so that the latest snapshot of
-# each record can be chosen by load stamp; the published column lists below
+# Lake table layouts. Bronze and silver tables carry lineage columns at the end
+# (``load_id`` and, for orders, ``line_no`` and ``record_hash``) so that the latest
+# snapshot of each record can be chosen; the published column lists below
 # are the tables without them.
 BRONZE_ORDERS_COLUMNS = ["order_id", "customer_id", "order_date", "product_id", "quantity"]
 BRONZE_CUSTOMERS_COLUMNS = [
@@ -77,7 +77,7 @@ SILVER_PRODUCTS_COLUMNS = [
 
 BRONZE_ORDERS_TABLE = struct(
     ("order_id", L), ("customer_id", L), ("order_date", S), ("product_id", L), ("quantity", L),
-    ("load_id", S), ("line_no", I))
+    ("load_id", S), ("line_no", I), ("record_hash", L))
 BRONZE_CUSTOMERS_TABLE = struct(
     ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
     ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S), ("load_id", S))
@@ -87,7 +87,7 @@ BRONZE_PRODUCTS_TABLE = struct(
 SILVER_ORDERS_TABLE = struct(
     ("order_id", L), ("customer_id", L), ("order_date", TS), ("product_id", L), ("quantity", L),
     ("order_year", I), ("order_month", I), ("order_day", I), ("ingested_at", TS),
-    ("load_id", S), ("line_no", I))
+    ("load_id", S), ("line_no", I), ("record_hash", L))
 SILVER_CUSTOMERS_TABLE = struct(
     ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
     ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S),

@@ -26,23 +26,40 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
     return reader
 
 
+def landed_schema(feed: str) -> T.StructType:
+    """A feed's declared schema, but with cart lines as JSON texts, for ``with_cart_lines``."""
+    texts = T.StructField("products", T.ArrayType(T.StringType()))
+    return T.StructType([texts if f.name == "products" else f for f in schemas.FEED_SCHEMAS[feed]])
+
+
+def with_cart_lines(carts: DataFrame) -> DataFrame:
+    """Parse the JSON texts in ``products`` one by one.
+
+    Only a JSON object can be a cart line. Anything else becomes a NULL element
+    and the cart's other lines survive.
+    """
+    return carts.withColumn("products", F.transform("products", lambda e: F.when(
+        F.json_object_keys(e).isNotNull(), F.from_json(e, schemas.CART_LINE))))
+
+
 def read_landed_feed(spark: SparkSession, path: str, feed: str, streaming: bool = False,
                      with_version: bool = False,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed NDJSON records of one feed with its declared schema.
 
     Files are found recursively under ``path``; unknown fields are ignored and a
-    mistyped field becomes NULL (Spark's PERMISSIVE JSON mode). ``source_file``
-    is the landed file's path, whose stamp names the load.
+    mistyped field or cart line becomes NULL (Spark's PERMISSIVE JSON mode).
+    ``source_file`` is the landed file's path, whose stamp names the load.
     """
-    schema = schemas.FEED_SCHEMAS[feed]
+    schema = landed_schema(feed)
     if with_version:
         schema = T.StructType(list(schema.fields) + [T.StructField("__v", T.LongType())])
     df = (_reader(spark, streaming, max_files_per_trigger)
           .schema(schema)
           .option("recursiveFileLookup", "true")
           .json(path))
-    return df.select(F.col("_metadata.file_path").alias(schemas.SOURCE_FILE), *schema.fieldNames())
+    df = df.select(F.col("_metadata.file_path").alias(schemas.SOURCE_FILE), *schema.fieldNames())
+    return with_cart_lines(df) if feed == "orders" else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,21 +67,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     One file (or one Parquet row group) is read by one task, so everything up
     to the first shuffle would run on one core. A round-robin repartition to the
-    default parallelism fixes that. Sources that are folders of many files are
-    already split and are left alone.
+    default parallelism fixes that.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """``spread`` a batch scan only when it yields fewer splits than task slots.
-
-    Counting the splits plans the scan (file listing only); no data is read.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df) if df.rdd.getNumPartitions() < slots else df
-
-
 def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool = False,
                       with_version: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,8 +79,7 @@ def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool
 
     ``path`` may be a folder of Parquet files or a single file. A stream over a
     single file watches its folder, restricted to that file name, because
-    Spark's file stream source lists folders, and spreads each micro-batch;
-    batch reads are spread when they are narrow (see ``spread_if_narrow``).
+    Spark's file stream source lists folders, and spreads each micro-batch.
     """
     schema = schemas.record_schema(feed, with_version)
     reader = _reader(spark, streaming, max_files_per_trigger).schema(schema)
@@ -85,13 +91,13 @@ def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool
         # Deliveries may arrive in sub-folders; they are files of one table, not partitions.
         return reader.option("recursiveFileLookup", "true").parquet(path)
     if single_file:
-        return spread_if_narrow(reader.parquet(path))
-    return spread_if_narrow(reader.option("recursiveFileLookup", "true").parquet(path))
+        return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_source_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a source table with all its columns, spreading a narrow scan."""
-    return spread_if_narrow(spark.read.parquet(path))
+    """Read a source table with all its columns."""
+    return spark.read.parquet(path)
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",

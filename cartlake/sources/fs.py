@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -34,6 +34,18 @@ def split_file(path: str) -> tuple[str, str]:
     return (head or "/"), tail
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame as a new Parquet table and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

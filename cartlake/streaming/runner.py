@@ -11,11 +11,12 @@ every input lands exactly once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cartlake.sources import fs
+from cartlake.sources import feeds, fs
 
 
 class MissingCheckpointError(RuntimeError):
@@ -39,33 +40,35 @@ def guard_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> N
 @dataclass
 class StreamRun:
     query_id: str
-    batches: int
+    last_batch: int | None
     rows: int
+    files: int
 
 
-def append_stream(stream: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                  name: str = "rows") -> StreamRun:
+def _stored_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> set[str]:
+    if not fs.exists(spark, path):
+        return set()
+    return {unquote(f) for f in feeds.read_table(spark, path, schema, fmt).inputFiles()}
+
+
+def append_stream(stream: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet") -> StreamRun:
     """Append a streaming frame to a table until its current backlog is drained.
 
-    Returns the stream query id, the number of micro-batches and the rows
-    written, counted with an observed metric (file sinks report no row count).
+    Returns the stream's query id and last micro-batch, and the rows and files that
+    the table gained. They are counted from the new files' footers, as Spark keeps
+    the progress of a limited number of batches only.
     """
     spark = stream.sparkSession
     guard_checkpoint(spark, table_path, checkpoint)
-    metric = f"written_{name.replace('/', '_')}"
-    observed = stream.observe(metric, F.count(F.lit(1)).alias("rows"))
-    query = (observed.writeStream
+    before = _stored_files(spark, table_path, stream.schema, fmt)
+    query = (stream.writeStream
              .format(fmt)
              .outputMode("append")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start(table_path))
     query.awaitTermination()
-    rows, batches = 0, 0
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get(metric)
-        if observed is not None:
-            rows += int(observed["rows"] or 0)
-        if progress.numInputRows:
-            batches += 1
-    return StreamRun(query_id=str(query.id), batches=batches, rows=rows)
+    new = sorted(_stored_files(spark, table_path, stream.schema, fmt) - before)
+    rows = spark.read.schema(stream.schema).parquet(*new).count() if new else 0
+    last = query.lastProgress
+    return StreamRun(str(query.id), last.batchId if last else None, rows, len(new))

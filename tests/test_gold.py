@@ -180,7 +180,7 @@ def test_hot_cart_and_hot_customer_give_exact_results(spark):
     assert popular[1][1:3] == (2 + 667, 1 + 667)
 
 
-def test_newest_loads_from_records_equal_line_level_choice(spark):
+def test_newest_records_give_the_same_lines_as_stored_lines(spark):
     old = R.carts(spark, [(1, 1, "2021-01-01", [(1, 1), (2, 2)]), (2, 2, "2021-01-01", [(3, 1)]),
                           (3, 3, "2021-01-01", [(4, 1)])], "20260101_000000")
     new = R.carts(spark, [(1, 1, "2021-01-01", [(5, 7)]),
@@ -190,7 +190,21 @@ def test_newest_loads_from_records_equal_line_level_choice(spark):
     carts = old.unionByName(new)
     lines = silver.silver_orders(bronze.bronze_orders(carts))
     from_lines = snapshots.latest_cart_lines(lines)
-    from_records = snapshots.latest_cart_lines(lines, snapshots.newest_cart_loads(carts))
+    from_records = silver.silver_orders(bronze.bronze_orders(snapshots.latest_carts(carts))).select(*from_lines.columns)
     assert spark_rows(from_records) == spark_rows(from_lines)
     assert {r["order_id"]: r["load_id"] for r in from_records.collect()} == {
         1: "20260102_000000", 2: "20260101_000000", 3: "20260101_000000"}
+
+
+def test_one_record_wins_whole_and_unstamped_carts_stay(spark):
+    two = R.carts(spark, [(1, 9, "2021-01-01", [(1, 1)]), (1, 1, "2021-01-02", [(2, 1), (3, 1), (4, 1)])],
+                  "20260102_000000")
+    unstamped = R.carts(spark, [(1, 5, "2021-01-01", [(8, 1)]), (2, 5, "2021-01-01", [(8, 1)])], "none")
+    carts = two.unionByName(unstamped)
+    stored = snapshots.latest_cart_lines(silver.silver_orders(bronze.bronze_orders(carts)))
+    chosen = silver.silver_orders(bronze.bronze_orders(snapshots.latest_carts(carts)))
+    for lines in (stored, chosen):
+        rows = lines.collect()
+        first = sorted((r["customer_id"], r["line_no"]) for r in rows if r["order_id"] == 1)
+        assert first in ([(9, 0)], [(1, 0), (1, 1), (1, 2)])
+        assert [(r["load_id"], r["product_id"]) for r in rows if r["order_id"] == 2] == [(None, 8)]

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from cartlake.operators import bronze, changes, quality, reports, silver, snapshots
+from cartlake.operators import bronze, changes, gold, quality, reports, silver, snapshots
 
 import records as R
 
@@ -168,3 +168,59 @@ def test_customer_recency_frequency(spark):
     got = {r["customer_id"]: tuple(r)[2:] for r in reports.customer_recency_frequency(priced, as_of).collect()}
     assert got[7] == (1, 3, 1, 2, Decimal("16.00"), Decimal("15.00"))
     assert got[8] == (None, 1, 0, 0, Decimal("2.00"), None)
+
+
+def test_category_price_drift(spark):
+    rows = [("Toys", "l1", 1, "1.00"), ("Toys", "l1", 1, "1.00"), ("Toys", "l1", 2, "2.50"), ("Toys", "l1", 3, None),
+            ("Toys", "l1", 4, "0.00"), ("Toys", "l1", 5, "9.00"), ("Toys", "l2", 1, "4.00"), (None, "l1", 7, None)]
+    products = spark.createDataFrame([(c, l, i, p and Decimal(p)) for c, l, i, p in rows],
+                                     "category string, load_id string, product_id bigint, price decimal(10,2)")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in reports.category_price_drift(products).collect()}
+    assert got == {("Toys", "l1"): (5, 1.75, 3.125), ("Toys", "l2"): (1, 4.0, 4.0), (None, "l1"): (1, None, None)}
+
+
+def test_removed_carts_revenue(spark):
+    priced = spark.createDataFrame(
+        [(1, 7, 2, Decimal("4.00")), (1, 7, None, None), (2, 7, 1, Decimal("1.00")), (3, 8, None, None), (4, 9, 1, None)],
+        "order_id bigint, customer_id bigint, quantity bigint, line_total decimal(31,2)")
+    old = R.carts(spark, [(i, 7, None, [(1, 1)]) for i in (1, 2, 3, 4)], "20260101_000000")
+    middle = R.carts(spark, [(3, 8, None, None)] * 2, "20260102_000000")
+    new = R.carts(spark, [(2, 7, None, []), (4, 9, None, None), (None, 7, None, [(1, 1)])], "20260103_000000")
+    got = {tuple(r) for r in reports.removed_carts_revenue(priced, old.union(middle).union(new)).collect()}
+    assert got == {(1, 7, "20260101_000000", 2, Decimal("4.00")), (3, 8, "20260102_000000", None, None)}
+
+
+def test_customer_cohort_retention(spark):
+    orders = [(1, "2020-12-31T23:59:59Z"), (1, "2020-12-01T00:00:00Z"), (1, "2021-02-01T00:00:00Z"),
+              (2, "2020-12-05T00:00:00Z"), (3, "2021-01-01T00:30:00+01:00"), (4, "junk"), (5, "2021-01-01T00:00:00Z")]
+    carts = R.carts(spark, [(i, customer, at, [(1, None)]) for i, (customer, at) in enumerate(orders)])
+    lines = snapshots.latest_cart_lines(silver.silver_orders(bronze.bronze_orders(carts)))
+    got = {tuple(r) for r in reports.customer_cohort_retention(lines).collect()}
+    assert got == {(2020, 12, 0, 3, 3, 1.0), (2020, 12, 2, 1, 3, 1 / 3), (2021, 1, 0, 1, 1, 1.0)}
+
+
+def test_sales_reports_by_hand(spark):
+    # one order just before and one just after midnight UTC, an unknown product and an undated order
+    carts = R.carts(spark, [(1, 7, "2021-01-31T23:59:59Z", [(1, 2), (99, 5)]), (2, 7, "2021-01-31T23:30:00-01:00", [(1, 1), (2, 1)]),
+                            (3, 8, "junk", [(2, None)])])
+    products = R.products(spark, [(1, "A", 1.25, "d", "toys", "i", None), (2, "B", 30.0, "d", None, "i", None),
+                                  (3, "C", 5.0, "d", "toys", "i", None)])
+    lines = snapshots.latest_cart_lines(silver.silver_orders(bronze.bronze_orders(carts)))
+    catalogue = snapshots.latest_products(silver.silver_products(bronze.bronze_products(products)))
+    priced = gold.order_lines_priced(lines, catalogue)
+
+    def rows(df, *columns):
+        return {tuple(str(v) if isinstance(v, Decimal) else v for v in r) for r in df.select(*columns).collect()}
+
+    measures = ("revenue", "units", "orders")
+    assert rows(reports.revenue_by_month(priced), "order_year", "order_month", *measures) == {
+        (2021, 1, "2.50", 7, 1), (2021, 2, "31.25", 2, 1), (None, None, None, None, 1)}
+    assert rows(reports.revenue_by_price_band(priced), "price_category", *measures) == {
+        ("Budget", "3.75", 3, 2), ("Mid-Range", "30.00", 1, 2), (None, None, 5, 1)}
+    assert rows(reports.daily_orders(priced), F.col("order_day").cast("string"), "orders", "customers", "units", "revenue") == {
+        ("2021-01-31", 1, 1, 7, "2.50"), ("2021-02-01", 1, 1, 2, "31.25"), (None, 1, 1, None, None)}
+    assert rows(reports.orders_with_unknown_products(priced), "order_id", "customer_id", "lines", "unknown_lines", "unknown_units") == {
+        (1, 7, 2, 1, 5)}
+    assert rows(reports.products_never_sold(catalogue, lines), "product_id", "title") == {(3, "C")}
+    assert rows(reports.product_share_of_category(priced), "category", "product_id", "product_revenue", "share") == {
+        ("Toys", 1, "3.75", 1.0)}

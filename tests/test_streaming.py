@@ -57,10 +57,9 @@ def test_refresh_stream_equals_batch_and_rerun_adds_nothing(spark, workdir):
 
     gold_before = spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue")))
     counts = {t: _count(spark, lake, t) for t in ("bronze/orders", "silver/orders")}
-    rerun = layers.refresh(spark, _sources(lake), lake)
+    layers.refresh(spark, _sources(lake), lake)
     assert {t: _count(spark, lake, t) for t in counts} == counts
     assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
-    assert not any(t.startswith("gold/") for t in rerun.tables)  # nothing new: gold not recomputed
 
     # a second identical load under a new stamp doubles bronze and silver, not gold
     _deliver_sample(spark, lake, "20260101_010000", "d1")
@@ -68,14 +67,11 @@ def test_refresh_stream_equals_batch_and_rerun_adds_nothing(spark, workdir):
     assert {t: _count(spark, lake, t) for t in counts} == {t: 2 * n for t, n in counts.items()}
     assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
 
-    # every table write left a commit record: gold was written by the first and third runs
+    # every table write left a commit record, and no run left a work folder
     commits = spark.read.parquet(lake.commits)
     assert commits.select("table_path").distinct().count() == 10  # nine tables and the quarantine
-    assert commits.where(F.col("operation") == "WRITE").count() == 6
-    forced = layers.refresh(spark, _sources(lake), lake, skip_current_gold=False)
-    assert [t for t in forced.tables if t.startswith("gold/")] == [
-        "gold/customer_revenue", "gold/popular_products", "gold/category_revenue"]
-    assert spark_rows(feeds.read_table(spark, lake.table("gold/customer_revenue"))) == gold_before
+    assert commits.where(F.col("operation") == "WRITE").count() == 9
+    assert not [f for f in os.listdir(lake.root) if f.startswith("_work")]
 
 
 def test_all_loads_mode_reproduces_squared_revenue(spark, workdir):
@@ -149,3 +145,63 @@ def test_failed_step_stops_the_refresh_before_later_tables(spark, workdir):
         assert not os.path.exists(lake.table(later))
     recorded = {r["table_path"] for r in spark.read.parquet(lake.commits).collect()}
     assert recorded == {lake.table("bronze/orders"), lake.table("bronze/customers")}
+
+
+def test_gold_is_repaired_after_a_run_that_was_lost_before_gold(spark, workdir):
+    lake = Lake(os.path.join(workdir, "lake"))
+    _deliver(_users(spark, R.STAMP), lake, "customers", "d0")
+    _deliver(R.products(spark, R.SAMPLE_PRODUCTS), lake, "products", "d0")
+    _deliver(R.carts(spark, R.SAMPLE_CARTS[:2]), lake, "orders", "d0")
+    layers.refresh(spark, _sources(lake), lake)
+    _deliver(R.carts(spark, R.SAMPLE_CARTS[2:]), lake, "orders", "d1")
+
+    class Lost(layers.CommitLog):
+        def flush(self):
+            self._pending = []
+
+    layers.bronze_layer(spark, _sources(lake), lake, commits=Lost(spark, lake))
+    layers.silver_layer(spark, lake, commits=Lost(spark, lake))
+    layers.refresh(spark, _sources(lake), lake)
+    gold = feeds.read_table(spark, lake.table("gold/customer_revenue"))
+    assert {r["customer_id"] for r in gold.collect()} == {1, 2, 3, 4, 8}
+
+
+def test_failed_gold_run_keeps_the_old_tables(spark, workdir, monkeypatch):
+    lake = Lake(os.path.join(workdir, "lake"))
+    _deliver_sample(spark, lake, "20260101_000000", "d0")
+    layers.refresh(spark, _sources(lake), lake)
+    before = spark_rows(feeds.read_table(spark, lake.table("gold/category_revenue")))
+    with monkeypatch.context() as broken:
+        broken.setattr(layers.gold, "category_revenue", lambda priced: priced.select(F.raise_error(F.lit("broken"))))
+        with pytest.raises(Exception, match="broken"):
+            layers.refresh(spark, _sources(lake), lake)
+    assert spark_rows(feeds.read_table(spark, lake.table("gold/category_revenue"))) == before
+    assert not [f for f in os.listdir(lake.root) if f.startswith("_work")]
+
+
+def test_logged_rows_are_exact_however_many_batches_a_stream_takes(spark, workdir):
+    lake = Lake(os.path.join(workdir, "lake"))
+    for i, cart in enumerate(R.SAMPLE_CARTS[:5]):
+        _deliver(R.carts(spark, [cart]).coalesce(1), lake, "orders", f"d{i}")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        source = layers.FeedSource(f"{lake.root}/_raw/orders", fmt="parquet", max_files_per_trigger=1)
+        layers.bronze_layer(spark, {"orders": source}, lake, ["orders"])
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    report = {r["table_name"]: r for r in layers.version_report(spark, lake).collect()}
+    orders = report["bronze/orders"]
+    assert orders["rows_logged"] == orders["row_count"] == sum(len(c[3]) for c in R.SAMPLE_CARTS[:5])
+    assert report["gold/customer_revenue"]["status"] == "missing" and len(report) == 9
+    commit = spark.read.parquet(lake.commits).first()
+    assert commit["epoch_id"] >= 4 and commit["num_files"] >= 5
+
+
+def test_a_malformed_line_leaves_the_rest_of_its_cart(spark, workdir):
+    os.makedirs(os.path.join(workdir, "landed"))
+    with open(os.path.join(workdir, "landed", "orders_20260101_000000.json"), "w") as fh:
+        fh.write('{"id": 1, "userId": 7, "date": "2021-05-06", "products": [{"productId": 3, "quantity": 2}, 7]}\n')
+    lake = Lake(os.path.join(workdir, "lake"))
+    layers.bronze_layer(spark, {"orders": layers.FeedSource(os.path.join(workdir, "landed"))}, lake, ["orders"])
+    rows = feeds.read_table(spark, lake.table("bronze/orders")).orderBy("line_no").collect()
+    assert [(r["order_id"], r["product_id"], r["quantity"]) for r in rows] == [(1, 3, 2), (1, None, None)]
