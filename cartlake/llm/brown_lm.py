@@ -190,9 +190,10 @@ def fit_brown(docs: DataFrame, work: Workspace, text_col: str = "text") -> Brown
     member = np.eye(CLASSES)[class_of]
     follows = member.T @ bigrams @ member
     mass = (member.T @ (bigrams.sum(0) + ADDED * vocabulary) + ADDED) / total  # with one unseen word in each class
-    mass /= mass.sum()
+    whole = mass.sum()
+    mass /= whole
     chance = (follows + CLASSES * mass) / (follows.sum(1, keepdims=True) + CLASSES)
-    gains = np.log10(CLASS_SHARE * chance / mass + 1 - CLASS_SHARE)
+    gains = np.log10((CLASS_SHARE * chance / mass + 1 - CLASS_SHARE) / whole)  # all words then add up to 1
     return BrownModel(counts, tokens, total, texts, frequent, class_of, gains)
 
 

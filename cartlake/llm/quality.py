@@ -46,7 +46,7 @@ def statistics(text: bytes) -> list[float]:
         len(often) / number ** 0.8,  # distinct words fall with the length of any text
         sum(map(bytes.__eq__, words, words[1:])) / number,
         len(set(lines)) / len(lines), np.log1p(number / len(lines)),
-        sum(map(bytes.istitle, words[:2000])) / min(number, 2000),
+        sum(map(bytes.istitle, words)) / number,
     ]
 
 
