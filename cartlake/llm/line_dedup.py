@@ -6,112 +6,167 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.workspace import Workspace
 
 #: A chunk ends where the rolling hash of its last lines is divisible by this, so after as many lines on average.
 LINES = 4
-#: Words from which on a line is a chunk of its own, and a single line counts as a passage.
-LONG_LINE = 50
+#: Words from which on a run of lines, or a single line, is found wherever it begins and ends.
+LONG_PASSAGE = 50
 _FACTOR, _ALL = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
-def chunks(text: bytes, lines: int = LINES, long_line: int = LONG_LINE) -> list[tuple[bytes, bool]]:
-    """Cut a text (UTF-8) after lines chosen by content; add whether each chunk is a passage.
+def _chunks(lines: list[bytes], words: list[int], every: int, long_passage: int) -> Iterator[tuple[int, int]]:
+    """Cut a text after lines chosen by content: first line and end of each chunk.
 
-    The chunks joined give the text. A boundary depends on the hashes of the last two
-    lines alone, so that what is inserted or removed elsewhere doesn't shift it. A long
-    line stands alone. A passage has two lines with words, or one long line.
+    A boundary depends on the hashes of the last two lines alone, so that what is
+    inserted or removed elsewhere doesn't shift it. A long line stands alone.
     """
-    found, chunk, written, previous = [], [], 0, 0
-    for line in text.splitlines(keepends=True):
+    first, previous = 0, 0
+    for at, line in enumerate(lines):
         hashed = xxhash.xxh64_intdigest(line.rstrip())
-        words = len(line.split())
-        if words >= long_line:
-            if chunk:
-                found.append((b"".join(chunk), written > 1))
-            found.append((line, True))
-            chunk, written = [], 0
-        else:
-            chunk.append(line)
-            written += words > 0
-            rolled = ((previous * _FACTOR + hashed) & _ALL) >> 16
-            if rolled % lines == 0:
-                found.append((b"".join(chunk), written > 1))
-                chunk, written = [], 0
+        if words[at] >= long_passage:
+            yield first, at
+            first = at + 1
+        elif (((previous * _FACTOR + hashed) & _ALL) >> 16) % every == 0:
+            yield first, at + 1
+            first = at + 1
         previous = hashed
-    if chunk:
-        found.append((b"".join(chunk), written > 1))
+    yield first, len(lines)
+
+
+def runs(lines: list[bytes], every: int = LINES, long_passage: int = LONG_PASSAGE) -> set[tuple[int, int]]:
+    """First line and end of the runs of lines by which repeated passages are found.
+
+    These are the shortest long run from every line on and the shortest up to every
+    line: those within a long passage cover all of it. Chunks with two written lines
+    or more stand for shorter passages. Each run starts and ends with a written line.
+    """
+    words = [len(line.split()) for line in lines]
+    written = [at for at, n in enumerate(words) if n]
+    found, first, held = set(), 0, 0
+    for at in written:
+        held += words[at]
+        while held >= long_passage:
+            found.add((written[first], at + 1))
+            held -= words[written[first]]
+            first += 1
+        if first:
+            found.add((written[first - 1], at + 1))
+    for start, end in _chunks(lines, words, every, long_passage):
+        inside = [at for at in range(start, end) if words[at]]
+        if len(inside) > 1 and sum(words[start:end]) < long_passage:
+            found.add((inside[0], inside[-1] + 1))
     return found
 
 
-def _content(chunk: bytes) -> bytes:
-    """A chunk without the line end that the text's last line lacks."""
-    return chunk.rstrip(b"\r\n")
+def _with_context(lines: list[bytes], first: int, end: int, long_passage: int) -> tuple[int, bytes]:
+    """A run with the lines around it that a short passage can hold, and how many of them precede it."""
+    inside = sum(len(line.split()) for line in lines[first:end])
+    start, stop, words = first, end, inside
+    while start and (words := words + len(lines[start - 1].split())) < long_passage:
+        start -= 1
+    words = inside
+    while stop < len(lines) and (words := words + len(lines[stop].split())) < long_passage:
+        stop += 1
+    return first - start, b"\n".join(lines[start:stop])
+
+
+def _without(text: bytes, known: list[dict]) -> bytes:
+    """A text without the lines that equal those of earlier passages."""
+    lines, drop = text.splitlines(), set()
+    for k in known:
+        copy, start, end = k["copy"].split(b"\n"), k["start"], k["start"] + k["size"]
+        shift = k["lead"] - start
+        if lines[start:end] != copy[k["lead"]:k["lead"] + k["size"]]:
+            continue
+        while start > k["floor"] and start + shift > 0 and lines[start - 1] == copy[start + shift - 1]:
+            start -= 1
+        while end < len(lines) and end + shift < len(copy) and lines[end] == copy[end + shift]:
+            end += 1
+        # Blank lines at the edges still part what stays.
+        while not lines[start].strip():
+            start += 1
+        while not lines[end - 1].strip():
+            end -= 1
+        drop.update(range(start, end))
+    if not drop:
+        return text
+    rest = b"".join(line for at, line in enumerate(text.splitlines(keepends=True)) if at not in drop)
+    return rest if rest.strip() else b""
 
 
 def remove_repeated_passages(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text",
-                             lines: int = LINES, long_line: int = LONG_LINE) -> DataFrame:
+                             lines: int = LINES, long_passage: int = LONG_PASSAGE) -> DataFrame:
     """Remove all but the first occurrence of each repeated passage of lines.
 
     Returns every row with its own columns; only the text changes, and a text of
     nothing but repeated passages becomes empty. The first occurrence is the one with
-    the smallest id, then the earliest in the text. Passages count as equal if their
-    bytes are, apart from the last line's end; hashes only find them. Null and empty
-    texts stay as they are. Ids must be unique: of rows that repeat one, each keeps or
-    loses the same passages. Rows with a null id stay unchanged.
+    the smallest id, then the earliest in the text. Every passage of ``long_passage``
+    words or more goes as a whole. A shorter one goes if it holds a chunk of two written
+    lines or more, as far as it equals the text around the chunk's first occurrence.
+    Passages count as equal if their lines' bytes are, apart from the line ends; hashes
+    only find them. Null and empty texts stay as they are. Ids must be unique: of rows
+    that repeat one, each keeps or loses the same passages. Rows with a null id stay
+    unchanged.
     """
-    spark = docs.sparkSession
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where(
+        "id is not null and text is not null")
     kind = keyed.schema["id"].dataType.simpleString()
 
-    def passages(text: bytes) -> Iterator[tuple[int, bytes]]:
-        for number, (chunk, passage) in enumerate(chunks(text, lines, long_line)):
-            if passage:
-                yield number, _content(chunk)
-
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(row, number, xxhash.xxh3_128_digest(chunk)) for row, text in enumerate(batch.column("text"))
-                    for number, chunk in passages(text.as_py())]
-            at, numbers, digests = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch([batch.column("id").take(pa.array(at, pa.int64())), pa.array(numbers, pa.int32()),
-                                   pa.array(digests, pa.binary())], ["id", "number", "digest"])
-
-    found = work.keep(keyed.where("id is not null and text is not null")
-                      .mapInArrow(hashed, f"id {kind}, number int, digest binary").distinct())
-    repeated = work.keep(found.groupBy("digest").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"))
-    later = found.join(repeated, "digest").where(F.struct("id", "number") != F.col("first"))
+            rows = []
+            for row, text in enumerate(batch.column("text")):
+                split = text.as_py().splitlines()
+                rows += [(row, first, end - first, xxhash.xxh3_128_digest(b"\n".join(split[first:end])))
+                         for first, end in runs(split, lines, long_passage)]
+            at, starts, sizes, digests = zip(*rows) if rows else ((), (), (), ())
+            yield pa.record_batch([batch.column("id").take(pa.array(at, pa.int64())), pa.array(starts, pa.int32()),
+                                   pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())], ["id", "start", "size", "digest"])
+
+    found = work.keep(keyed.mapInArrow(hashed, f"id {kind}, start int, size int, digest binary"))
+    place = F.struct("id", "start")
+    repeated = work.keep(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .where("first != last").select("digest", F.col("first.id").alias("source"), F.col("first.start").alias("first")))
+    # Within one text, a run that overlaps its first occurrence is part of it.
+    later = found.join(repeated, "digest").where("id != source or start >= first + size").select(
+        "id", "source", "start", (F.col("start") + F.col("size")).alias("end"), (F.col("start") - F.col("first")).alias("shift"))
+    # Runs that touch in both texts make one passage.
+    along = Window.partitionBy("id", "source", "shift").orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    passages = work.keep(
+        later.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+        .withColumn("passage", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "source", "shift", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("id", "source", "start", (F.col("start") - F.col("shift")).alias("first"), (F.col("end") - F.col("start")).alias("size")))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-                wanted = {w["number"]: w["digest"] for w in wanted.as_py()}
-                rows += [(wanted[number], chunk) for number, chunk in passages(text.as_py()) if number in wanted]
-            digests, texts = zip(*rows) if rows else ((), ())
-            yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(texts, pa.binary())], ["digest", "passage"])
-
-    wanted = repeated.groupBy(F.col("first.id").alias("id")).agg(
-        F.collect_list(F.struct(F.col("first.number").alias("number"), "digest")).alias("wanted"))
-    firsts = work.keep(keyed.join(wanted, "id").mapInArrow(extracted, "digest binary, passage binary")
-                       .dropDuplicates(["digest"]))
-    known = (work.keep(later).join(firsts, "digest").groupBy("id")
-             .agg(F.collect_list(F.struct("number", "passage")).alias("known")))
+            for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
+                split = text.as_py().splitlines()
+                rows += [(row, w["first"], w["size"], *_with_context(split, w["first"], w["first"] + w["size"], long_passage))
+                         for w in wanted.as_py()]
+            at, firsts, sizes, leads, copies = zip(*rows) if rows else ((), (), (), (), ())
+            yield pa.record_batch(
+                [batch.column("id").take(pa.array(at, pa.int64())), pa.array(firsts, pa.int32()), pa.array(sizes, pa.int32()),
+                 pa.array(leads, pa.int32()), pa.array(copies, pa.binary())], ["source", "first", "size", "lead", "copy"])
+
+    wanted = passages.select(F.col("source").alias("id"), "first", "size").distinct().groupBy("id").agg(
+        F.collect_list(F.struct("first", "size")).alias("wanted"))
+    copies = work.keep(keyed.join(wanted, "id").mapInArrow(
+        extracted, f"source {kind}, first int, size int, lead int, copy binary").dropDuplicates(["source", "first", "size"]))
+    floor = F.when(F.col("id") == F.col("source"), F.col("first") + F.col("size")).otherwise(0)
+    known = (passages.join(copies, ["source", "first", "size"]).withColumn("floor", floor).groupBy("id")
+             .agg(F.collect_list(F.struct("start", "size", "floor", "lead", "copy")).alias("known")))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, known in zip(batch.column("text"), batch.column("known")):
-                text, known = text.as_py(), known.as_py()
-                if known:
-                    drop = {k["number"]: k["passage"] for k in known}
-                    text = b"".join(chunk for number, (chunk, _) in enumerate(chunks(text, lines, long_line))
-                                    if drop.get(number) != _content(chunk))
-                texts.append(text)
+            texts = [text.as_py() and _without(text.as_py(), known.as_py())
+                     for text, known in zip(batch.column("text"), batch.column("known"))]
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.binary())], ["row", "text"])
 
     others = [c for c in docs.columns if c != text_col]

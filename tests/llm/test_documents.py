@@ -158,10 +158,44 @@ def test_repeated_passages_go_and_the_rest_stays(spark, empty):
     assert all(got[i]["text"] == texts[i] for i in (1, 3, 4, 5, 6))
     assert got[2]["text"] == "other start\n" and got[8]["text"] == ""
     assert got[7]["text"].startswith("quite other words") and got[7]["text"].endswith("tail seven")
-    assert got[7]["text"].count("boilerplate") < 20 and got[7]["length"] == 7
+    assert got[7]["text"].count("boilerplate") == 0 and got[7]["length"] == 7
     assert line_dedup.remove_repeated_passages(empty, Workspace(spark)).count() == 0
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    """Between own lines, at any length from 50 words on, whatever the lines' lengths; shorter ones stay or go whole."""
+    rng = random.Random(11)
+    texts, want = {}, {}
+    for n in range(60):
+        passage, words = [], 0
+        while words < 50 + n:
+            passage.append(" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice((0, 1, 4, 12, 30)))))
+            words += len(passage[-1].split())
+        passage = [f"p{n}", *passage]
+        for i in (n, 100 + n):
+            texts[i] = "\n".join([f"own {i}", "", *passage, "", f"tail {i}"])
+        want |= {n: texts[n], 100 + n: f"own {100 + n}\n\n\ntail {100 + n}"}
+    few = "\n".join(f"line {i}" for i in range(20))
+    texts |= {200: f"a\n{few}\nb", 201: f"c\n{few}\nd", 202: f"{texts[0]}\n\n"}
+    want |= {200: texts[200], 201: "c\nd", 202: ""}
+    docs = spark.createDataFrame([(i, t, None, "s", "x", i) for i, t in texts.items()], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(docs, Workspace(spark)).collect()}
+    assert got == want
+
+
+def test_runs_cover_long_passages():
+    """A passage of 50 words or more is covered by the runs that lie in it, whatever surrounds it."""
+    rng = random.Random(12)
+    for _ in range(300):
+        lines = [b"w " * rng.choice((0, 1, 5, 20, 60)) for _ in range(30)]
+        first = rng.randrange(29)
+        end = rng.randrange(first + 1, 31)
+        written = [i for i in range(first, end) if lines[i]]
+        if sum(len(lines[i].split()) for i in written) >= 50:
+            covered = {i for a, b in line_dedup.runs(lines) if first <= a and b <= end for i in range(a, b)}
+            assert covered.issuperset(written)
+
+
 def test_license_matches_equal_a_scan_of_all_blocks():
     rng = random.Random(8)
     templates = (license_scan.Template("a", "red green blue black white"), license_scan.Template("b", "red red fox", True))
