@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.workspace import Workspace
 
-#: Words that are clustered one by one, and groups of word endings that stand for all other words.
+#: Words that are clustered one by one, and groups of word endings that stand for all other words meanwhile.
 FREQUENT, ENDINGS = 512, 255
 UNITS = FREQUENT + ENDINGS + 1
 END_UNIT = UNITS - 1
@@ -26,6 +26,9 @@ SHARED_COUNTS = 100_000
 #: Added to each word's count, and the share of the class model beside plain word frequencies.
 ADDED, CLASS_SHARE = 0.1, 0.98
 HELD_WORDS = 500_000
+HELD_TOKENS = 500_000
+#: Texts whose rarer words a task lists at once.
+TEXTS = 256
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -33,6 +36,11 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
+def ending_unit(word: bytes) -> int:
+    """The unit of a word that isn't a frequent one."""
+    return FREQUENT + zlib.crc32(word[-3:]) % ENDINGS
+
+
 class Units(dict):
     """Number of each word's unit: its own for a frequent word, else its ending's."""
 
@@ -44,7 +52,7 @@ class Units(dict):
         if len(self) > HELD_WORDS:
             self.clear()
             self.update((w, i) for i, w in enumerate(self.frequent))
-        self[word] = unit = FREQUENT + zlib.crc32(word[-3:]) % ENDINGS
+        self[word] = unit = ending_unit(word)
         return unit
 
 
@@ -148,53 +156,175 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return class_of
 
 
+def word_classes(docs: DataFrame, frequent: list[bytes], class_of: np.ndarray, bigrams: np.ndarray) -> DataFrame:
+    """Count of every word but the frequent ones, and the class that fits its neighbours best.
+
+    A word's neighbours count by the class of their unit, over all of ``docs``. The class
+    chosen is the one under which those neighbours and the word are most likely.
+    """
+    member = np.eye(CLASSES)[class_of]
+    table = member.T @ bigrams @ member + 0.5
+    after = np.log(table / table.sum(1, keepdims=True))
+    fits = np.concatenate([np.log(table / table.sum(1, keepdims=True) / table.sum(0)), after.T])
+    slots = 2 * CLASSES
+    own = {None: END_UNIT} | {w: i for i, w in enumerate(frequent)}
+
+    def contexts(line: list[bytes | None]) -> pa.RecordBatch:
+        number = {w: i for i, w in enumerate(dict.fromkeys(line))}
+        words = list(number)
+        units = np.array([own[w] if w in own else ending_unit(w) for w in words])
+        at = np.fromiter(map(number.__getitem__, line), np.int64, len(line))
+        classes, inner = class_of[units][at], np.flatnonzero(units[at] >= FREQUENT)
+        inner = inner[at[inner] != number[None]]
+        keys, counts = np.unique(np.concatenate([at[inner] * slots + classes[inner - 1],
+                                                 at[inner] * slots + CLASSES + classes[inner + 1]]), return_counts=True)
+        found, starts = np.unique(keys // slots, return_index=True)
+        near = pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(counts * slots + keys % slots))
+        return pa.record_batch([pa.array([words[i] for i in found], pa.binary()), near], ["word", "near"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line = [None]
+        for batch in batches:
+            for text in batch.column("text"):
+                line += words_of(text.as_py())
+                line.append(None)
+                if len(line) > HELD_TOKENS:
+                    yield contexts(line)
+                    line = [None]
+        yield contexts(line)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            codes, rows = near.flatten().to_numpy(), np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+            seen = np.bincount(rows * slots + codes % slots, codes // slots, len(near) * slots).reshape(-1, slots)
+            yield pa.record_batch([batch.column("word"), pa.array(seen[:, :CLASSES].sum(1).astype(np.int64)),
+                                   pa.array((seen @ fits).argmax(1).astype(np.int32))], ["word", "n", "class"])
+
+    return (docs.mapInArrow(counted, "word binary, near array<long>").groupBy("word")
+            .agg(F.flatten(F.collect_list("near")).alias("near")).mapInArrow(chosen, "word binary, n long, class int"))
+
+
 @dataclass
 class BrownModel:
-    """Word counts, and how much more likely a class is after another than by itself (log10)."""
+    """Each word's count and class, and how much more likely a class is after another than by itself (log10)."""
 
-    counts: DataFrame
+    words: DataFrame
+    shared: list[tuple[bytes, int, int]]
     tokens: int
     total: float
     texts: int
-    frequent: list[bytes]
     class_of: np.ndarray
     gains: np.ndarray
 
 
+def _classed(rows: DataFrame, words: DataFrame, shared: list[tuple[bytes, int, int]], class_of: np.ndarray,
+             work: Workspace) -> DataFrame:
+    """The classes of each text's words in order, one byte each, and the counts of its words.
+
+    The counts and classes of the most frequent words are sent to the tasks (a fixed
+    number); all other words meet theirs in a join, where no word is frequent any more.
+    ``places`` holds those words' positions, counts and classes. A word that the model
+    has never seen has no count, and the class of its ending.
+    """
+    context = rows.sparkSession.sparkContext
+    sent = context.broadcast(({w: i for i, (w, _, _) in enumerate(shared)}, np.array([n for _, n, _ in shared] + [0], np.int64),
+                              np.array([c for _, _, c in shared] + [0], np.uint8)))
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts, classes = sent.value
+        logs = np.log10(counts + ADDED)
+        row = TaskContext.get().partitionId() << 33
+        for whole in batches:
+            for batch in (whole.slice(at, TEXTS) for at in range(0, len(whole), TEXTS)):
+                sums, lines, places, rare, starts = [], [], [], [], [0]
+                for text in batch.column("text"):
+                    words = words_of(text.as_py())
+                    at = np.array([known.get(w, -1) for w in words], np.int64)
+                    line, missing = classes[at], np.flatnonzero(at < 0)
+                    others = [words[i] for i in missing]
+                    line[missing] = class_of[np.array([ending_unit(w) for w in others], np.int64)]
+                    sums.append(float(logs[at[at >= 0]].sum()))
+                    lines.append(line.tobytes())
+                    places.append(missing)
+                    rare += others
+                    starts.append(len(rare))
+                found = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate([np.empty(0, np.int64), *places]), pa.int32()), pa.array(rare, pa.binary())], ["at", "word"])
+                yield pa.record_batch(
+                    [pa.array(range(row, row + len(batch)), pa.int64()), batch.column("id"), pa.array(sums, pa.float64()),
+                     pa.array(lines, pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found)],
+                    ["row", "id", "shared", "classes", "rare"])
+                row += len(batch)
+
+    kept = work.keep(rows.mapInArrow(
+        run, f"row long, id {kind}, shared double, classes binary, rare array<struct<at:int,word:binary>>"))
+    places = (kept.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row")
+              .agg(F.collect_list(F.struct("at", "n", "class")).alias("places")))
+    return kept.drop("rare").join(places, "row", "left")
+
+
+def _lines(batch: pa.RecordBatch, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes of each text between two ends, and the counts of its joined words (0 for unseen ones)."""
+    places = batch.column("places")
+    flat, sizes = places.flatten(), places.value_lengths().fill_null(0).to_numpy()
+    at, n, found = (flat.field(k).fill_null(-1).to_numpy() for k in ("at", "n", "class"))
+    first = 0
+    for classes, size in zip(batch.column("classes"), sizes):
+        line = np.frombuffer(bytes([end]) + classes.as_py() + bytes([end]), np.uint8).astype(np.int64)
+        mine = slice(first, first + size)
+        seen = n[mine] >= 0
+        line[at[mine][seen] + 1] = found[mine][seen]
+        first += size
+        yield line, np.maximum(n[mine], 0)
+
+
 def fit_brown(docs: DataFrame, work: Workspace, text_col: str = "text") -> BrownModel:
     """Learn from every whole text of ``docs``; all counts cover the whole corpus.
 
     The exchange runs on a table of fixed size: the most frequent words count one by
-    one, all others by their ending, so that every word has a class. A word's share
-    of its class is by its own exact count.
+    one, all others by their ending. Then each other word gets the class that its own
+    neighbours fit best, and the class bigrams are counted anew with every word's
+    class. A word's share of its class is by its own exact count.
     """
     docs = docs.select(F.col(text_col).cast("binary").alias("text"))
-    counts = work.keep(word_counts(docs))
-    frequent = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    top = [(bytes(r["word"]), r["n"]) for r in word_counts(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent = [w for w, _ in top]
     bigrams = unit_bigrams(docs, frequent)
-
-    def by_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit_of, words = Units(frequent), np.zeros(UNITS, np.int64)
+    class_of = exchange_classes(bigrams)
+    own = docs.sparkSession.createDataFrame([(w, n, int(c)) for (w, n), c in zip(top, class_of)], "word binary, n long, class int")
+    words = work.keep(word_classes(docs, frequent, class_of, bigrams).unionByName(own))
+    shared = [(bytes(r["word"]), r["n"], r["class"]) for r in
+              words.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toLocalIterator()]
+    end = int(class_of[END_UNIT])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            words += np.bincount([unit_of[w.as_py()] for w in batch.column("word")], minlength=UNITS).astype(np.int64)
-        yield pa.record_batch([pa.array(range(UNITS)), pa.array(words)], ["unit", "words"])
-
-    vocabulary = np.zeros(UNITS)
-    for r in counts.select("word").mapInArrow(by_unit, "unit long, words long").groupBy("unit").agg(F.sum("words").alias("words")).collect():
-        vocabulary[r["unit"]] = r["words"]
+            for line, _ in _lines(batch, end):
+                counts += np.bincount(line[:-1] * CLASSES + line[1:], minlength=CLASSES * CLASSES)
+        yield pa.record_batch([pa.array(range(CLASSES * CLASSES)), pa.array(counts)], ["pair", "n"])
+
+    follows = np.zeros(CLASSES * CLASSES)
+    classed = _classed(docs.select(F.lit(0).alias("id"), "text"), words, shared, class_of, work)
+    for r in classed.select("classes", "places").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        follows[r["pair"]] = r["n"]
+    follows = follows.reshape(CLASSES, CLASSES)
     tokens, texts = int(bigrams.sum()), int(bigrams[:, END_UNIT].sum())
+    size, vocabulary = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        size[r["class"]], vocabulary[r["class"]] = r["n"], r["words"]
     # An empty batch counts no text, but each batch starts after an end.
-    vocabulary[END_UNIT] = texts > 0
+    size[end] += texts
+    vocabulary[end] += texts > 0
     total = tokens + ADDED * (vocabulary.sum() + 1)
-    class_of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[class_of]
-    follows = member.T @ bigrams @ member
-    mass = (member.T @ (bigrams.sum(0) + ADDED * vocabulary) + ADDED) / total  # with one unseen word in each class
+    mass = (size + ADDED * vocabulary + ADDED) / total  # with one unseen word in each class
     whole = mass.sum()
     mass /= whole
     chance = (follows + CLASSES * mass) / (follows.sum(1, keepdims=True) + CLASSES)
     gains = np.log10((CLASS_SHARE * chance / mass + 1 - CLASS_SHARE) / whole)  # all words then add up to 1
-    return BrownModel(counts, tokens, total, texts, frequent, class_of, gains)
+    return BrownModel(words, shared, tokens, total, texts, class_of, gains)
 
 
 def brown_scores(docs: DataFrame, model: BrownModel, work: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,45 +336,24 @@ def brown_scores(docs: DataFrame, model: BrownModel, work: Workspace, id_col: st
 
     A word's probability is its class's after the previous class, times its share of
     the class; the share follows its smoothed frequency. So ``score`` is ``base_score``
-    plus a gain for each pair of classes, which every task knows. The counts of the
-    most frequent words are sent to the tasks (a fixed number); all other words meet
-    their counts in a join, where no word is frequent any more.
+    plus a gain for each pair of classes, which every task knows.
     """
-    shared = {bytes(r["word"]): r["n"] for r in
-              model.counts.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toLocalIterator()}
-    end = math.log10((model.texts + ADDED) / model.total)
-    sent = docs.sparkSession.sparkContext.broadcast({w: math.log10((n + ADDED) / model.total) for w, n in shared.items()})
-    frequent, class_of, gains = model.frequent, model.class_of, model.gains.ravel()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    end, gains, scale = int(model.class_of[END_UNIT]), model.gains.ravel(), math.log10(model.total)
+    last, no_end = math.log10(model.texts + ADDED), int(not model.texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, unit_of = sent.value, Units(frequent)
-        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sizes, sums, extra, rare = [], [], [], []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                units = np.array([END_UNIT, *[unit_of[w] for w in words], END_UNIT])
-                classes = class_of[units]
-                found = [known[w] for w in words if w in known]
-                rare.append([w for w in words if w not in known] if len(found) < len(words) else [])
-                sizes.append(len(words) + 1)
-                sums.append(math.fsum(found) + end)
-                extra.append(float(gains[classes[:-1] * CLASSES + classes[1:]].sum()))
-            yield pa.record_batch(
-                [pa.array(range(row, row + len(batch)), pa.int64()), batch.column("id"), pa.array(sizes, pa.int64()),
-                 pa.array(sums, pa.float64()), pa.array(extra, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["row", "id", "n_tokens", "shared", "gain", "rare"])
-            row += len(batch)
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = work.keep(rows.mapInArrow(
-        run, f"row long, id {kind}, n_tokens long, shared double, gain double, rare array<binary>"))
-    others = scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / model.total)).alias("joined"),
-        F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unseen"))
-    base = F.col("shared") + F.coalesce("joined", F.lit(0.0))
-    unseen = F.coalesce("unseen", F.lit(0)) + F.lit(int(not model.texts))
-    return scored.drop("rare").join(others, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_tokens") - unseen).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain")).alias("score"))
+            sizes, known, base, score = [], [], [], []
+            for (line, counts), shared in zip(_lines(batch, end), batch.column("shared").to_pylist()):
+                sizes.append(len(line) - 1)
+                known.append(len(line) - 1 - int((counts == 0).sum()) - no_end)
+                base.append(shared + float(np.log10(np.sort(counts) + ADDED).sum()) + last - scale * (len(line) - 1))
+                score.append(base[-1] + float(gains[line[:-1] * CLASSES + line[1:]].sum()))
+            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
+                                   pa.array(base, pa.float64()), pa.array(score, pa.float64())],
+                                  ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    classed = _classed(rows, model.words, model.shared, model.class_of, work)
+    return classed.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id_col)

@@ -39,6 +39,19 @@ def test_brown_scores(spark):
     assert brown_lm.brown_scores(docs, nothing, work).where("n_known = 0").count() == len(texts)
 
 
+@pytest.mark.parametrize("shared", [100_000, 700])
+def test_rarer_words_get_the_class_of_their_neighbours(spark, monkeypatch, shared):
+    """Two invented languages of 700 words each, all with one ending; most words aren't among the frequent ones."""
+    monkeypatch.setattr(brown_lm, "SHARED_COUNTS", shared)
+    rng = random.Random(9)
+    texts = [" ".join(f"{'ab'[i % 2]}{rng.randrange(700)}ing" for _ in range(60)) for i in range(1200)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    work = Workspace(spark)
+    model = brown_lm.fit_brown(docs.where("doc_id < 1000"), work)
+    held = brown_lm.brown_scores(docs.where("doc_id >= 1000"), model, work).collect()
+    assert sum(r["score"] - r["base_score"] for r in held) > 0.2 * sum(r["n_tokens"] for r in held)
+
+
 def test_exchange_separates_words_that_never_meet():
     """Units 0-9 only follow each other, and so do 10-19."""
     bigrams = np.kron(np.eye(2), np.ones((10, 10))) * 50
