@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import (brown_lm, exact_dedup, license_scan, line_dedup, mixing, packing, quality, simhash,
-                          token_counts, vector_dedup)
+from cartlake.llm import (brown_lm, exact_dedup, fill_in_middle, license_scan, line_dedup, main_text, mixing, packing, quality,
+                          simhash, token_counts, vector_dedup)
 from cartlake.llm.word_pieces import tokenizer_path
-from cartlake.llm.workspace import Workspace
+from cartlake.llm.workspace import Workspace, ship_package
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table, for operators whose Python code then runs on the session's workers."""
+    ship_package(spark)
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/documents.parquet")
+    return read_table(spark, source_dir, "documents")
 
 
 def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document; four fifths of the labels teach the classifier."""
     held_out = _fold("doc_id", 5) == 0
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
     return quality.quality_scores(_documents(spark, source_dir), labels, Workspace(spark)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 
@@ -94,4 +100,16 @@ def clean_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding with its number of near copies and the smallest id among those it reaches."""
-    return vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"), Workspace(spark))
+    return vector_dedup.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"), Workspace(spark))
+
+
+def extract_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, with its length."""
+    return main_text.main_texts(read_table(spark, source_dir, "pages"), Workspace(spark)).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def rearrange_for_infilling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged to learn filling in its middle, with digests of the new text and of the one restored from it."""
+    framed = fill_in_middle.framed_texts(_documents(spark, source_dir))
+    return fill_in_middle.text_digests(fill_in_middle.rearranged_texts(framed))

@@ -3,13 +3,30 @@
 from __future__ import annotations
 
 import atexit
+import os
+import shutil
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+import cartlake
 from cartlake.sources.fs import shared_dir
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, so that they can import it wherever the session was started."""
+    _ship(spark.sparkContext.applicationId, spark)
+
+
+@lru_cache(maxsize=8)
+def _ship(application: str, spark: SparkSession) -> None:
+    folder = os.path.dirname(os.path.abspath(cartlake.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cartlake-"), "cartlake")
+    spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(folder), "cartlake"))
+
+
 class Workspace:
     """A new folder under the shared folder that holds a run's written tables.
 
