@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--format", default="parquet", help="table format of the lake")
     for feed in layers.FEEDS:
         r.add_argument(f"--{feed}", required=True, help=f"folder where the {feed} feed lands")
-    r.add_argument("--feed-format", default="json", choices=["json", "parquet"])
+    r.add_argument("--feed-format", default="json", choices=["json", "landed", "parquet"])
     r.add_argument("--max-files-per-trigger", type=int, default=None)
     r.add_argument("--snapshots", default="latest", choices=["latest", "all"])
 

@@ -9,13 +9,20 @@ NULL keys and all-NULL rows from malformed lines are kept for silver to judge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.functions import expressions as X
 
 
+def record_order(records: DataFrame) -> Column:
+    """The records' place among those of their load, NULL if their source has none."""
+    if schemas.RECORD_ORDER in records.columns:
+        return F.col(schemas.RECORD_ORDER)
+    return F.lit(None).cast("array<bigint>").alias(schemas.RECORD_ORDER)
+
+
 def order_lines(carts: DataFrame, carry: list[str] = ()) -> DataFrame:
     """One row per cart line, with its load stamp and 0-based position.
 
@@ -37,14 +44,15 @@ def order_lines(carts: DataFrame, carry: list[str] = ()) -> DataFrame:
 
 
 def bronze_orders(carts: DataFrame) -> DataFrame:
-    """Bronze order lines: the published columns, then ``load_id``, ``line_no`` and ``record_hash``.
+    """Bronze order lines: the published columns, then ``load_id``, ``line_no``, ``record_hash`` and ``record_order``.
 
     The hash is the same for all lines of one cart record, so that the lines of
     two differing records of a cart can be told apart later.
     """
-    hashed = carts.withColumn("record_hash", F.xxhash64("userId", "date", "products"))
-    return order_lines(hashed, ["record_hash"]).select(
-        *schemas.BRONZE_ORDERS_COLUMNS, "load_id", "line_no", "record_hash")
+    hashed = carts.select("*", F.xxhash64("userId", "date", "products").alias("record_hash")).withColumn(
+        schemas.RECORD_ORDER, record_order(carts))
+    return order_lines(hashed, ["record_hash", schemas.RECORD_ORDER]).select(
+        *schemas.BRONZE_ORDERS_COLUMNS, "load_id", "line_no", "record_hash", schemas.RECORD_ORDER)
 
 
 def bronze_customers(users: DataFrame, carry: list[str] = ()) -> DataFrame:
@@ -63,6 +71,7 @@ def bronze_customers(users: DataFrame, carry: list[str] = ()) -> DataFrame:
         F.col("address.number").alias("street_number"),
         F.col("address.zipcode").alias("zipcode"),
         X.load_stamp(schemas.SOURCE_FILE).alias("load_id"),
+        record_order(users),
     )
 
 
@@ -78,6 +87,7 @@ def bronze_products(products: DataFrame, carry: list[str] = ()) -> DataFrame:
         F.col("rating.rate").alias("rating_rate"),
         F.col("rating.count").alias("rating_count"),
         X.load_stamp(schemas.SOURCE_FILE).alias("load_id"),
+        record_order(products),
     )
 
 

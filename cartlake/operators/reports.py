@@ -279,7 +279,8 @@ def removed_carts_revenue(priced: DataFrame, carts: DataFrame) -> DataFrame:
     seen = (carts.select(X.load_stamp(schemas.SOURCE_FILE).alias("load_id"), F.col("id").alias("order_id"))
             .groupBy("order_id").agg(F.max("load_id").alias("last_load_id")))
     newest = seen.agg(F.max("last_load_id").alias("newest_load_id"))
-    removed = (seen.join(F.broadcast(newest), F.col("last_load_id") < F.col("newest_load_id"))
+    # Carts known only from records without a stamp count as the oldest.
+    removed = (seen.join(F.broadcast(newest), F.coalesce("last_load_id", F.lit("")) < F.col("newest_load_id"))
                .select("order_id", "last_load_id"))
     totals = priced.groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"), F.sum("quantity").alias("units"),

@@ -27,7 +27,7 @@ def has_keys(keys: list[str]) -> Column:
 
 
 def _lineage(df: DataFrame) -> list[str]:
-    return [c for c in ("load_id", "line_no", "record_hash") if c in df.columns]
+    return [c for c in ("load_id", "line_no", "record_hash", "record_order") if c in df.columns]
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def silver_products(bronze: DataFrame, ingested_at: Column | None = None) -> Dat
     """Silver products: rows with a product id, cleaned, with ingestion time."""
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     cleaned = clean_products(bronze.where(has_keys(PRODUCT_KEYS)))
-    lineage = [c for c in ("load_id", "raw_category") if c in cleaned.columns]
+    lineage = [c for c in ("load_id", "record_order", "raw_category") if c in cleaned.columns]
     cols = [c for c in cleaned.columns if c not in lineage]
     return cleaned.select(*cols, stamp.alias("ingested_at"), *lineage)
 

@@ -51,12 +51,13 @@ def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
 
     For lines already stored in a lake; ``latest_carts`` does the same for cart
     records. The newest record is the one with the greatest load stamp (none
-    counts as the oldest), then the greatest record hash, so lines of two records
-    are never mixed. No cart, however often it is repeated, has to fit in one
+    counts as the oldest), then the latest record order, then the greatest record
+    hash, so lines of two records are never mixed. No cart, however often it is repeated, has to fit in one
     task: the choice is a partial aggregate, the semi join can be split when
     skewed, and repeated copies collapse map-side.
     """
     record = F.struct(F.coalesce("load_id", F.lit("")).alias("load_id"),
+                      F.coalesce(schemas.RECORD_ORDER, F.array().cast("array<bigint>")).alias(schemas.RECORD_ORDER),
                       F.coalesce("record_hash", F.lit(0)).alias("record_hash"))
     lines = silver_lines.withColumn("_record", record)
     newest = lines.groupBy("order_id").agg(F.max("_record").alias("_record"))
@@ -65,10 +66,10 @@ def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
 
 
 def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    # max over (load_id, ...) keeps the newest load and breaks ties inside one
+    # max over (load_id, record_order, ...) keeps the newest record and breaks ties inside one
     # load deterministically; it aggregates map-side, so each key crosses the
     # shuffle once per partition however many loads repeat it.
-    newest = F.max(F.struct("load_id", *columns)).alias("_row")
+    newest = F.max(F.struct("load_id", schemas.RECORD_ORDER, *columns)).alias("_row")
     return (df.where(F.col(key).isNotNull())
             .groupBy(key).agg(newest)
             .select(key, "_row.load_id", *[F.col(f"_row.{c}").alias(c) for c in columns]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.functions import expressions as X
-from cartlake.operators import bronze, changes, gold, history, quality, reports, snapshots
+from cartlake.operators import bronze, changes, gold, history, quality, reports, restatement, snapshots
 from cartlake.plans import layers
 from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
 from cartlake.plans.lake import Lake, scratch_lake
@@ -29,6 +29,11 @@ def record_sources(source_dir: str) -> dict[str, layers.FeedSource]:
             for feed, name in RECORD_TABLES.items()}
 
 
+def landed_sources(lake: Lake) -> dict[str, layers.FeedSource]:
+    """The three feeds as the landing job leaves them in a lake."""
+    return {feed: layers.FeedSource(landing.entity_folder(lake.landing, feed), fmt="landed") for feed in RECORD_TABLES}
+
+
 def _write_gold(spark: SparkSession, df: DataFrame, table: str, purpose: str) -> DataFrame:
     lake = scratch_lake(spark, purpose)
     df.write.mode("overwrite").format(lake.fmt).save(lake.table(table))
@@ -296,6 +301,19 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.customer_cohort_retention(Inputs(spark, source_dir).latest_lines())
 
 
+def category_revenue_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the category revenue table showed after each load, written beside the gold tables."""
+    inputs = Inputs(spark, source_dir)
+    history = restatement.category_revenue_history(inputs.records("orders"), inputs.silver("products"))
+    return _write_gold(spark, history, "gold/category_revenue_history", "category-history")
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order month at current prices beside that at the prices valid when the carts arrived."""
+    inputs = Inputs(spark, source_dir)
+    return restatement.revenue_restatement(inputs.priced_lines(), inputs.records("orders"), inputs.silver("products"))
+
+
 def removed_carts_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carts that the newest load no longer holds but gold still counts."""
     inputs = Inputs(spark, source_dir)
@@ -370,7 +388,9 @@ def land_api_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = scratch_lake(spark, "landing")
     responses = _responses(spark, source_dir)
     landing.land(responses, lake.landing)
-    return landing.land_payloads(responses).select("response_id", "entity", "element_index", "record")
+    landed = feeds.read_landed_records(spark, lake.landing)
+    entity = F.regexp_extract(schemas.SOURCE_FILE, "/entity=([^/]+)/", 1)
+    return landed.select("response_id", F.url_decode(entity).alias("entity"), "element_index", "record")
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,12 +431,22 @@ def api_to_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = scratch_lake(spark, "api-intake")
     responses = _responses(spark, source_dir).where(F.col("entity") == "orders")
     landing.land(responses, lake.landing)
-    sources = {"orders": layers.FeedSource(landing.entity_folder(lake.landing, "orders"), fmt="json")}
-    layers.bronze_layer(spark, sources, lake, ["orders"])
+    layers.bronze_layer(spark, landed_sources(lake), lake, ["orders"])
     return feeds.read_table(spark, lake.table("bronze/orders"), fmt=lake.fmt).select(
         *schemas.BRONZE_ORDERS_COLUMNS)
 
 
+def api_to_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land all fetched bodies, bring the nine lake tables up to date and return customer revenue.
+
+    Pages overlap: of a cart's or product's records the one fetched last counts.
+    """
+    lake = scratch_lake(spark, "api-to-gold")
+    landing.land(_responses(spark, source_dir), lake.landing)
+    layers.refresh(spark, landed_sources(lake), lake)
+    return feeds.read_table(spark, lake.table("gold/customer_revenue"), fmt=lake.fmt)
+
+
 # ---- commit history ----------------------------------------------------------------------
 
 def _commits(spark: SparkSession, source_dir: str) -> DataFrame:

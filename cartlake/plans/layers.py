@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.operators import bronze, gold, history, quality, silver, snapshots
 from cartlake.plans.lake import Lake
-from cartlake.sources import feeds, fs
+from cartlake.sources import feeds, fs, versions
 from cartlake.streaming import append_stream
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ BRONZE_TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class FeedSource:
-    """Where one raw feed arrives: landed JSON files or a parsed record table."""
+    """Where one raw feed arrives: JSON lines (``json``), files of the landing job (``landed``) or a record table (``parquet``)."""
 
     path: str
     fmt: str = "json"
@@ -216,10 +216,10 @@ def preview(table: str, df: DataFrame, n: int = 5) -> DataFrame:
 
 def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
                commits: CommitLog | None = None) -> RunReport:
-    """Recompute the gold tables from current silver and overwrite each one.
+    """Recompute the gold tables from current silver and replace each one.
 
-    All three are computed into a work folder in the lake first. A failure there
-    leaves the old tables as they were; the folder is deleted either way.
+    New versions of all three are written beside the old ones and then published,
+    so a failure leaves the old tables as they were.
     """
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
@@ -227,11 +227,14 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
     work = lake.table(f"_work-{uuid.uuid4().hex}")
     try:
         frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, work)
-        ready = {table: fs.written(df, f"{work}/{table}") for table, df in frames.items()}
-        for table, df in ready.items():
-            df.write.mode("overwrite").format(lake.fmt).save(lake.table(table))
+        if lake.fmt == "parquet":
+            versions.replace_tables(spark, {lake.table(table): df for table, df in frames.items()})
+        else:  # formats with a log of their own replace a table in one step
+            for table, df in frames.items():
+                df.write.mode("overwrite").format(lake.fmt).save(lake.table(table))
+        for table, df in frames.items():
             stored = feeds.read_table(spark, lake.table(table), df.schema, fmt=lake.fmt)
-            commits.record(table, "WRITE", "Overwrite", df.count(), files=len(stored.inputFiles()),
+            commits.record(table, "WRITE", "Overwrite", stored.count(), files=len(stored.inputFiles()),
                            note=f"snapshots={snapshot_mode}")
             report.previews[table] = preview(table, stored)
             report.tables.append(table)

@@ -38,6 +38,9 @@ FEED_SCHEMAS = {"orders": CART_SCHEMA, "customers": USER_SCHEMA, "products": PRO
 # Column that names the landed file a record came from; its
 # yyyyMMdd_HHmmss stamp identifies the load.
 SOURCE_FILE = "source_file"
+# Orders the records of one load that come from fetched responses: fetch time in
+# microseconds, response id and place in the response. NULL for other sources.
+RECORD_ORDER = "record_order"
 
 
 def record_schema(feed: str, with_version: bool = False) -> T.StructType:
@@ -53,7 +56,7 @@ def record_schema(feed: str, with_version: bool = False) -> T.StructType:
 
 
 # Lake table layouts. Bronze and silver tables carry lineage columns at the end
-# (``load_id`` and, for orders, ``line_no`` and ``record_hash``) so that the latest
+# (``load_id``, ``record_order`` and, for orders, ``line_no`` and ``record_hash``) so that the latest
 # snapshot of each record can be chosen; the published column lists below
 # are the tables without them.
 BRONZE_ORDERS_COLUMNS = ["order_id", "customer_id", "order_date", "product_id", "quantity"]
@@ -77,25 +80,28 @@ SILVER_PRODUCTS_COLUMNS = [
 
 BRONZE_ORDERS_TABLE = struct(
     ("order_id", L), ("customer_id", L), ("order_date", S), ("product_id", L), ("quantity", L),
-    ("load_id", S), ("line_no", I), ("record_hash", L))
+    ("load_id", S), ("line_no", I), ("record_hash", L), (RECORD_ORDER, T.ArrayType(L)))
 BRONZE_CUSTOMERS_TABLE = struct(
     ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
-    ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S), ("load_id", S))
+    ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S), ("load_id", S),
+    (RECORD_ORDER, T.ArrayType(L)))
 BRONZE_PRODUCTS_TABLE = struct(
     ("product_id", L), ("title", S), ("price", D), ("description", S), ("category", S), ("image", S),
-    ("rating_rate", D), ("rating_count", L), ("load_id", S))
+    ("rating_rate", D), ("rating_count", L), ("load_id", S), (RECORD_ORDER, T.ArrayType(L)))
 SILVER_ORDERS_TABLE = struct(
     ("order_id", L), ("customer_id", L), ("order_date", TS), ("product_id", L), ("quantity", L),
     ("order_year", I), ("order_month", I), ("order_day", I), ("ingested_at", TS),
-    ("load_id", S), ("line_no", I), ("record_hash", L))
+    ("load_id", S), ("line_no", I), ("record_hash", L), (RECORD_ORDER, T.ArrayType(L)))
 SILVER_CUSTOMERS_TABLE = struct(
     ("customer_id", L), ("username", S), ("email", S), ("phone", S), ("first_name", S),
     ("last_name", S), ("city", S), ("street", S), ("street_number", L), ("zipcode", S),
-    ("full_name", S), ("is_valid_email", B), ("ingested_at", TS), ("load_id", S))
+    ("full_name", S), ("is_valid_email", B), ("ingested_at", TS), ("load_id", S),
+    (RECORD_ORDER, T.ArrayType(L)))
 SILVER_PRODUCTS_TABLE = struct(
     ("product_id", L), ("title", S), ("price", T.DecimalType(10, 2)), ("description", S),
     ("category", S), ("image", S), ("rating_rate", D), ("rating_count", L), ("price_category", S),
-    ("rating_category", S), ("ingested_at", TS), ("load_id", S), ("raw_category", S))
+    ("rating_category", S), ("ingested_at", TS), ("load_id", S), (RECORD_ORDER, T.ArrayType(L)),
+    ("raw_category", S))
 
 # Commit records of lake tables, one row per table version.
 COMMIT_SCHEMA = struct(

@@ -9,12 +9,12 @@ not care which one it is given, nor whether the frame is a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake import schemas
-from cartlake.sources import fs
+from cartlake.sources import fs, versions
 
 
 def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | None):
@@ -27,19 +27,52 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
 
 
 def landed_schema(feed: str) -> T.StructType:
-    """A feed's declared schema, but with cart lines as JSON texts, for ``with_cart_lines``."""
-    texts = T.StructField("products", T.ArrayType(T.StringType()))
-    return T.StructType([texts if f.name == "products" else f for f in schemas.FEED_SCHEMAS[feed]])
+    """A feed's declared schema, but with cart lines as variants, for ``with_cart_lines``."""
+    values = T.StructField("products", T.ArrayType(T.VariantType()))
+    return T.StructType([values if f.name == "products" else f for f in schemas.FEED_SCHEMAS[feed]])
 
 
 def with_cart_lines(carts: DataFrame) -> DataFrame:
-    """Parse the JSON texts in ``products`` one by one.
+    """Read the elements of ``products`` one by one.
 
-    Only a JSON object can be a cart line. Anything else becomes a NULL element
-    and the cart's other lines survive.
+    Only a JSON object can be a cart line, and only a whole number its product or
+    quantity. Anything else becomes NULL and the rest of the cart survives.
     """
+    def whole(element: Column, name: str) -> Column:
+        found = F.variant_get(element, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(found) == "BIGINT", F.variant_get(found, "$", "bigint")).alias(name)
+
     return carts.withColumn("products", F.transform("products", lambda e: F.when(
-        F.json_object_keys(e).isNotNull(), F.from_json(e, schemas.CART_LINE))))
+        F.schema_of_variant(e).startswith("OBJECT"), F.struct(*[whole(e, n) for n in schemas.CART_LINE.fieldNames()]))))
+
+
+def read_landed_records(spark: SparkSession, path: str, streaming: bool = False,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records below a landing folder, each with its place: ``source_file``, ``response_id``,
+    ``element_index``, ``record`` (JSON text) and ``record_order``.
+
+    The landing job writes one file per response, with a line for each element of its array.
+    ``record_order`` is the fetch time, the response and the element, so that the newest of
+    several records can be told even within one response.
+    """
+    files = (_reader(spark, streaming, max_files_per_trigger)
+             .option("wholetext", "true").option("recursiveFileLookup", "true")
+             .schema("value string").format("text").load(path)
+             .select(F.col("_metadata.file_path").alias(schemas.SOURCE_FILE), "value"))
+    number = {name: F.regexp_extract(schemas.SOURCE_FILE, rf"/{name}=(-?\d+)/", 1).cast("bigint") for name in ("fetched", "response")}
+    return (files.select(schemas.SOURCE_FILE, number["response"].alias("response_id"), number["fetched"].alias("fetched"),
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("element_index", "record"))
+            .select(schemas.SOURCE_FILE, "response_id", "element_index", "record",
+                    F.array("fetched", "response_id", F.col("element_index").cast("bigint")).alias(schemas.RECORD_ORDER)))
+
+
+def parse_landed(records: DataFrame, feed: str, keep: list[str]) -> DataFrame:
+    """Read the JSON text in ``record`` by a feed's declared schema, beside the columns to ``keep``.
+
+    Unknown fields are ignored and a field whose type does not fit becomes NULL.
+    """
+    parsed = records.select(*keep, F.from_json("record", landed_schema(feed)).alias("r")).select(*keep, "r.*")
+    return with_cart_lines(parsed) if feed == "orders" else parsed
 
 
 def read_landed_feed(spark: SparkSession, path: str, feed: str, streaming: bool = False,
@@ -103,7 +136,10 @@ def read_source_table(spark: SparkSession, path: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
               streaming: bool = False, with_version: bool = False,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a feed given as landed JSON (``fmt='json'``) or as a record table."""
+    """Read a feed given as JSON lines (``fmt='json'``), as files of the landing job (``'landed'``) or as a record table."""
+    if fmt == "landed":
+        records = read_landed_records(spark, path, streaming, max_files_per_trigger)
+        return parse_landed(records, feed, [schemas.SOURCE_FILE, schemas.RECORD_ORDER])
     if fmt == "json":
         return read_landed_feed(spark, path, feed, streaming, with_version, max_files_per_trigger)
     return read_record_table(spark, path, feed, streaming, with_version, max_files_per_trigger)
@@ -115,9 +151,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
     Streams over Parquet need the schema up front; reading the table root makes
     Spark honour the file sink's commit log, so half-written batches are never
-    seen.
+    seen. Of a table that is replaced whole, the published version is read.
     """
     reader = spark.readStream if streaming else spark.read
+    if fmt == "parquet" and not streaming:
+        path = versions.current(spark, path)
     if schema is not None and fmt == "parquet":
         # Parquet streams need the schema up front; table formats with their
         # own log (e.g. Delta) carry it themselves and reject a given one.

@@ -8,6 +8,7 @@ folder for checkpoints and intermediate tables.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,38 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, None if there is none."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place by one rename, so that readers find the old or the new content."""
+    jvm = spark.sparkContext._jvm
+    new = f"{path}.{uuid.uuid4().hex}"
+    fs, source = _fs_path(spark, new)
+    stream = fs.create(source, False)
+    stream.write(text.encode())
+    stream.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(source), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), how)
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write a frame as a new Parquet table and return it as read back."""
     df.write.parquet(path)

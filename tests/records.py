@@ -1,6 +1,6 @@
 """Small record frames built by the tests, in the shapes the feed readers return.
 
-All names, addresses and products here are made up for the tests.
+The sample carts and products are the public demo shop's; all else is made up for the tests.
 """
 
 from __future__ import annotations

@@ -171,11 +171,13 @@ def test_failed_gold_run_keeps_the_old_tables(spark, workdir, monkeypatch):
     _deliver_sample(spark, lake, "20260101_000000", "d0")
     layers.refresh(spark, _sources(lake), lake)
     before = spark_rows(feeds.read_table(spark, lake.table("gold/category_revenue")))
-    with monkeypatch.context() as broken:
-        broken.setattr(layers.gold, "category_revenue", lambda priced: priced.select(F.raise_error(F.lit("broken"))))
-        with pytest.raises(Exception, match="broken"):
-            layers.refresh(spark, _sources(lake), lake)
-    assert spark_rows(feeds.read_table(spark, lake.table("gold/category_revenue"))) == before
+    for table in ("customer_revenue", "category_revenue"):  # the first and the last one written
+        with monkeypatch.context() as broken:
+            broken.setattr(layers.gold, table, lambda priced: priced.select(F.raise_error(F.lit("broken"))))
+            with pytest.raises(Exception, match="broken"):
+                layers.gold_layer(spark, lake)
+        assert spark_rows(feeds.read_table(spark, lake.table("gold/category_revenue"))) == before
+        assert not os.path.exists(lake.table(f"gold/{table}/_b"))
     assert not [f for f in os.listdir(lake.root) if f.startswith("_work")]
 
 
