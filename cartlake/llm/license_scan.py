@@ -20,11 +20,12 @@ CONTAINMENT = 0.8
 
 @dataclass(frozen=True)
 class Template:
-    """Words to look for; a phrase must stand word for word, a notice may be reworded."""
+    """Words to look for; a phrase must stand word for word, a notice may be reworded but for the words it ``needs``."""
 
     label: str
     text: str
     phrase: bool = False
+    needs: str = ""
 
 
 PHRASES = (Template("mit", "mit license", True), Template("apache", "apache license", True),
@@ -34,17 +35,19 @@ PHRASES = (Template("mit", "mit license", True), Template("apache", "apache lice
 NOTICES = (
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                     "associated documentation files, to deal in the Software without restriction"),
-    Template("mit", "released under the MIT license"),
+    Template("mit", "released under the MIT license", needs="MIT"),
+    Template("bsd", "released under the BSD license", needs="BSD"),
     Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
-                       "with the License. You may obtain a copy of the License at"),
-    Template("apache", "licensed under the Apache license, version 2.0"),
+                       "with the License. You may obtain a copy of the License at", needs="Apache"),
+    Template("apache", "licensed under the Apache license, version 2.0", needs="Apache"),
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                    "General Public License as published by the Free Software Foundation"),
-    Template("gpl", "licensed under the GNU general public license, version 3"),
+                    "General Public License as published by the Free Software Foundation", needs="General Public"),
+    Template("gpl", "licensed under the GNU general public license, version 3", needs="general public"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("cc", "This work is licensed under a Creative Commons Attribution International License"),
-    Template("cc", "licensed under CC BY-NC 4.0"),
+    Template("cc", "This work is licensed under a Creative Commons Attribution International License",
+             needs="Creative Commons"),
+    Template("cc", "licensed under CC BY-NC 4.0", needs="CC"),
 )
 
 
@@ -87,31 +90,27 @@ class Matcher:
             template, wanted, distinct, least = self.templates[number]
             if len(words) >= least:
                 search = self._phrases if template.phrase else self._blocks
-                found += [(template.label, *place, template.phrase) for place in search(words, positions, wanted, distinct, least)]
+                found += [(template.label, *place, template.phrase) for place in search(words, positions, wanted, distinct, least, frozenset(words_of(template.needs.encode())))]
         return found
 
-    @staticmethod
-    def _phrases(words, positions, wanted, distinct, least) -> Iterator[tuple[int, int, float]]:
+    def _phrases(self, words, positions, wanted, distinct, least, needed) -> Iterator[tuple[int, int, float]]:
         size = len(wanted)
         offsets = [i for i, w in enumerate(wanted) if w == words[positions[0]]]
         for start in sorted({p - i for p in positions for i in offsets}):
             if start >= 0 and words[start:start + size] == wanted:
                 yield start, size, 1.0
 
-    @staticmethod
-    def _blocks(words, positions, wanted, distinct, least) -> Iterator[tuple[int, int, float]]:
-        """Of each run of overlapping matching blocks, the first of the best."""
-        size, done, best = len(wanted), 0, None
+    def _blocks(self, words, positions, wanted, distinct, least, needed) -> Iterator[tuple[int, int, float]]:
+        """Every matching block; those at the text's end may be shorter."""
+        size, done = len(wanted), 0
         for position in positions:
             first, end = max(done, position - size + 1), min(len(words), position + size)
             if first > position or len(distinct.intersection(words[first:end])) < least:
                 continue
             inside = Counter(w for w in words[first:first + size] if w in distinct)
             for start in range(first, position + 1):
-                if len(inside) >= least and (best is None or len(inside) > best[1] or start >= best[0] + size):
-                    if best and start >= best[0] + size:
-                        yield best[0], size, best[1] / len(distinct)
-                    best = (start, len(inside))
+                if len(inside) >= least and needed <= inside.keys():
+                    yield start, size, len(inside) / len(distinct)
                 if (leaving := words[start]) in distinct:
                     inside[leaving] -= 1
                     if not inside[leaving]:
@@ -119,8 +118,6 @@ class Matcher:
                 if start + size < len(words) and (entering := words[start + size]) in distinct:
                     inside[entering] += 1
             done = position + 1
-        if best:
-            yield best[0], size, best[1] / len(distinct)
 
 
 def template_word_frequency(docs: DataFrame, templates: tuple[Template, ...], text_col: str = "text") -> dict[bytes, int]:

@@ -6,92 +6,91 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.id_filter import with_filter
 from cartlake.llm.workspace import Workspace
 
-#: A chunk ends where the rolling hash of its last lines is divisible by this, so after as many lines on average.
-LINES = 4
-#: Words from which on a run of lines, or a single line, is found wherever it begins and ends.
-LONG_PASSAGE = 50
+#: Words of a repeated passage of two lines or more, and of a single repeated line.
+PASSAGE_WORDS, LINE_WORDS = 25, 50
+#: Words of the run of lines from which one chunk is taken.
+RUN_WORDS = 40
 _FACTOR, _ALL = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
-def _chunks(lines: list[bytes], words: list[int], every: int, long_passage: int) -> Iterator[tuple[int, int]]:
-    """Cut a text after lines chosen by content: first line and end of each chunk.
+def chunks(lines: list[bytes], passage_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS,
+           run_words: int = RUN_WORDS) -> dict[int, tuple[int, int]]:
+    """Cut chunks out of a text where its content says so: first line -> end and hash.
 
-    A boundary depends on the hashes of the last two lines alone, so that what is
-    inserted or removed elsewhere doesn't shift it. A long line stands alone.
+    A chunk is the shortest passage from a line on that is long enough to be removed. Of the
+    chunks in each run of lines with ``run_words``, the one with the smallest hash is taken. It
+    depends on nothing outside that run, so every passage of that many words, in two lines or
+    more, yields the same chunk wherever it stands. A chunk's hash rolls over its lines' hashes.
     """
-    first, previous = 0, 0
+    rows, total, rolled = [], 0, 0  # written lines with the words and the hash before them
     for at, line in enumerate(lines):
-        hashed = xxhash.xxh64_intdigest(line.rstrip())
-        if words[at] >= long_passage:
-            yield first, at
-            first = at + 1
-        elif (((previous * _FACTOR + hashed) & _ALL) >> 16) % every == 0:
-            yield first, at + 1
-            first = at + 1
-        previous = hashed
-    yield first, len(lines)
-
-
-def runs(lines: list[bytes], every: int = LINES, long_passage: int = LONG_PASSAGE) -> set[tuple[int, int]]:
-    """First line and end of the runs of lines by which repeated passages are found.
-
-    These are the shortest long run from every line on and the shortest up to every
-    line: those within a long passage cover all of it. Chunks with two written lines
-    or more stand for shorter passages. Each run starts and ends with a written line.
-    """
-    words = [len(line.split()) for line in lines]
-    written = [at for at, n in enumerate(words) if n]
-    found, first, held = set(), 0, 0
-    for at in written:
-        held += words[at]
-        while held >= long_passage:
-            found.add((written[first], at + 1))
-            held -= words[written[first]]
-            first += 1
-        if first:
-            found.add((written[first - 1], at + 1))
-    for start, end in _chunks(lines, words, every, long_passage):
-        inside = [at for at in range(start, end) if words[at]]
-        if len(inside) > 1 and sum(words[start:end]) < long_passage:
-            found.add((inside[0], inside[-1] + 1))
+        if n := len(line.split()):
+            rows.append((at, total, rolled))
+            total, rolled = total + n, (rolled * _FACTOR + xxhash.xxh64_intdigest(line) + 1) & _ALL
+    rows.append((len(lines), total, rolled))
+    powers, passages, end = [1], [], 0
+    for at in range(len(rows) - 1):
+        end = max(end, at + 1)
+        while end < len(rows) and rows[end][1] - rows[at][1] < (passage_words if end > at + 1 else line_words):
+            end += 1
+        if end == len(rows):
+            break
+        while len(powers) <= end - at:
+            powers.append(powers[-1] * _FACTOR & _ALL)
+        passages.append((((rows[end][2] - rows[at][2] * powers[end - at]) * _FACTOR) & _ALL, at, end))
+        if end == at + 2:
+            end -= 1  # the next line may be a passage by itself
+    found: dict[int, tuple[int, int]] = {}
+    best: tuple[int, int, int] | None = None
+    reach = end = 0
+    for at, (_, _, own_end) in enumerate(passages):
+        end = max(end, own_end)
+        while end < len(rows) and rows[end][1] - rows[at][1] < run_words:
+            end += 1
+        if end == len(rows):
+            break
+        if best and best[1] < at:
+            best, reach = None, at
+        while reach < len(passages) and passages[reach][2] <= end:
+            best = min(best or passages[reach], passages[reach])
+            reach += 1
+        found[rows[best[1]][0]] = rows[best[2] - 1][0] + 1, best[0]
     return found
 
 
-def _with_context(lines: list[bytes], first: int, end: int, long_passage: int) -> tuple[int, bytes]:
-    """A run with the lines around it that a short passage can hold, and how many of them precede it."""
-    inside = sum(len(line.split()) for line in lines[first:end])
-    start, stop, words = first, end, inside
-    while start and (words := words + len(lines[start - 1].split())) < long_passage:
+def _excerpt(lines: list[bytes], first: int, end: int, context: int) -> tuple[int, bytes]:
+    """Lines of a text with up to ``context`` words on both sides, and the number of the first one."""
+    start, stop, words = first, end, 0
+    while start and words < context:
         start -= 1
-    words = inside
-    while stop < len(lines) and (words := words + len(lines[stop].split())) < long_passage:
+        words += len(lines[start].split())
+    words = 0
+    while stop < len(lines) and words < context:
+        words += len(lines[stop].split())
         stop += 1
-    return first - start, b"\n".join(lines[start:stop])
+    return start, b"\n".join(lines[start:stop])
 
 
-def _without(text: bytes, known: list[dict]) -> bytes:
-    """A text without the lines that equal those of earlier passages."""
+def _without(text: bytes, known: list[dict], passage_words: int, line_words: int) -> bytes:
+    """A text without the passages whose lines equal those of earlier ones."""
     lines, drop = text.splitlines(), set()
     for k in known:
-        copy, start, end = k["copy"].split(b"\n"), k["start"], k["start"] + k["size"]
-        shift = k["lead"] - start
-        if lines[start:end] != copy[k["lead"]:k["lead"] + k["size"]]:
-            continue
-        while start > k["floor"] and start + shift > 0 and lines[start - 1] == copy[start + shift - 1]:
-            start -= 1
-        while end < len(lines) and end + shift < len(copy) and lines[end] == copy[end + shift]:
-            end += 1
-        # Blank lines at the edges still part what stays.
-        while not lines[start].strip():
-            start += 1
-        while not lines[end - 1].strip():
-            end -= 1
-        drop.update(range(start, end))
+        copy, begin = k["copy"].split(b"\n"), k["begin"] + k["shift"]
+        at, stop = max(begin, 0), min(begin + len(copy), len(lines))
+        while at < stop:
+            end = at
+            while end < stop and lines[end] == copy[end - begin]:
+                end += 1
+            written = [i for i in range(at, end) if lines[i].strip()]
+            if written and sum(len(lines[i].split()) for i in written) >= (passage_words if len(written) > 1 else line_words):
+                drop.update(range(written[0], written[-1] + 1))  # blank lines at the edges still part what stays
+            at = end + 1
     if not drop:
         return text
     rest = b"".join(line for at, line in enumerate(text.splitlines(keepends=True)) if at not in drop)
@@ -99,80 +98,70 @@ def _without(text: bytes, known: list[dict]) -> bytes:
 
 
 def remove_repeated_passages(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text",
-                             lines: int = LINES, long_passage: int = LONG_PASSAGE) -> DataFrame:
+                             passage_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """Remove all but the first occurrence of each repeated passage of lines.
 
-    Returns every row with its own columns; only the text changes, and a text of
-    nothing but repeated passages becomes empty. The first occurrence is the one with
-    the smallest id, then the earliest in the text. Every passage of ``long_passage``
-    words or more goes as a whole. A shorter one goes if it holds a chunk of two written
-    lines or more, as far as it equals the text around the chunk's first occurrence.
-    Passages count as equal if their lines' bytes are, apart from the line ends; hashes
-    only find them. Null and empty texts stay as they are. Ids must be unique: of rows
-    that repeat one, each keeps or loses the same passages. Rows with a null id stay
-    unchanged.
+    Returns every row with its own columns; only the text changes, and a text of nothing but
+    repeated passages becomes empty. The first occurrence is the one with the smallest id, then
+    the earliest in the text. A passage is a run of equal lines with ``passage_words`` or more, or
+    one line with ``line_words``. Chunks with equal hashes show where a text may be like the first
+    one with the chunk; what goes is decided by comparing the bytes of all lines around it, apart
+    from the line ends. So no run of ``line_words`` or more stays that an earlier text has; fewer
+    words may, if the lines beside them occur still earlier. Null and
+    empty texts stay as they are. Ids must be unique: of rows that repeat one, each keeps or loses
+    the same passages. Rows with a null id stay unchanged.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         "id is not null and text is not null")
     kind = keyed.schema["id"].dataType.simpleString()
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row, text in enumerate(batch.column("text")):
-                split = text.as_py().splitlines()
-                rows += [(row, first, end - first, xxhash.xxh3_128_digest(b"\n".join(split[first:end])))
-                         for first, end in runs(split, lines, long_passage)]
-            at, starts, sizes, digests = zip(*rows) if rows else ((), (), (), ())
+            rows = [(row, first, end - first, hashed - (1 << 63)) for row, text in enumerate(batch.column("text"))
+                    for first, (end, hashed) in chunks(text.as_py().splitlines(), passage_words, line_words).items()]
+            at, starts, sizes, hashes = zip(*rows) if rows else ((),) * 4
             yield pa.record_batch([batch.column("id").take(pa.array(at, pa.int64())), pa.array(starts, pa.int32()),
-                                   pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())], ["id", "start", "size", "digest"])
+                                   pa.array(sizes, pa.int32()), pa.array(hashes, pa.int64())], ["id", "start", "size", "chunk"])
 
-    found = work.keep(keyed.mapInArrow(hashed, f"id {kind}, start int, size int, digest binary"))
+    found = work.keep(keyed.mapInArrow(cut, f"id {kind}, start int, size int, chunk long"))
     place = F.struct("id", "start")
-    repeated = work.keep(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                         .where("first != last").select("digest", F.col("first.id").alias("source"), F.col("first.start").alias("first")))
-    # Within one text, a run that overlaps its first occurrence is part of it.
-    later = found.join(repeated, "digest").where("id != source or start >= first + size").select(
-        "id", "source", "start", (F.col("start") + F.col("size")).alias("end"), (F.col("start") - F.col("first")).alias("shift"))
-    # Runs that touch in both texts make one passage.
-    along = Window.partitionBy("id", "source", "shift").orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    passages = work.keep(
-        later.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-        .withColumn("passage", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("id", "source", "shift", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .select("id", "source", "start", (F.col("start") - F.col("shift")).alias("first"), (F.col("end") - F.col("start")).alias("size")))
-
-    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    repeated = (found.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                .where("first != last").select("chunk", F.col("first.id").alias("source"), F.col("first.start").alias("first")))
+    alike = work.keep(
+        found.join(repeated, "chunk").where("id != source or start != first")
+        .groupBy("id", "source", (F.col("start") - F.col("first")).alias("shift"))
+        .agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("size")).alias("end")))
+    places = work.keep(alike.select("source", "first", "end").distinct())
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
-                split = text.as_py().splitlines()
-                rows += [(row, w["first"], w["size"], *_with_context(split, w["first"], w["first"] + w["size"], long_passage))
-                         for w in wanted.as_py()]
-            at, firsts, sizes, leads, copies = zip(*rows) if rows else ((), (), (), (), ())
+                lines = text.as_py().splitlines()
+                rows += [(row, w["first"], w["end"], *_excerpt(lines, w["first"], w["end"], line_words)) for w in wanted.as_py()]
+            at, firsts, ends, begins, copies = zip(*rows) if rows else ((),) * 5
             yield pa.record_batch(
-                [batch.column("id").take(pa.array(at, pa.int64())), pa.array(firsts, pa.int32()), pa.array(sizes, pa.int32()),
-                 pa.array(leads, pa.int32()), pa.array(copies, pa.binary())], ["source", "first", "size", "lead", "copy"])
+                [batch.column("id").take(pa.array(at, pa.int64())), pa.array(firsts, pa.int32()), pa.array(ends, pa.int32()),
+                 pa.array(begins, pa.int32()), pa.array(copies, pa.binary())], ["source", "first", "end", "begin", "copy"])
 
-    wanted = passages.select(F.col("source").alias("id"), "first", "size").distinct().groupBy("id").agg(
-        F.collect_list(F.struct("first", "size")).alias("wanted"))
-    copies = work.keep(keyed.join(wanted, "id").mapInArrow(
-        extracted, f"source {kind}, first int, size int, lead int, copy binary").dropDuplicates(["source", "first", "size"]))
-    floor = F.when(F.col("id") == F.col("source"), F.col("first") + F.col("size")).otherwise(0)
-    known = (passages.join(copies, ["source", "first", "size"]).withColumn("floor", floor).groupBy("id")
-             .agg(F.collect_list(F.struct("start", "size", "floor", "lead", "copy")).alias("known")))
+    # Only texts that hold or supply a repeated chunk are shuffled.
+    wanted = places.groupBy(F.col("source").alias("id")).agg(F.collect_list(F.struct("first", "end")).alias("wanted"))
+    sources = with_filter(keyed, places.select(F.col("source").alias("id"))).where("may_match").select("id", "text")
+    copies = sources.join(wanted, "id").mapInArrow(
+        excerpts, f"source {kind}, first int, end int, begin int, copy binary").dropDuplicates(["source", "first", "end"])
+    known = (alike.join(copies, ["source", "first", "end"]).groupBy("id")
+             .agg(F.collect_list(F.struct("shift", "begin", "copy")).alias("known")))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text.as_py() and _without(text.as_py(), known.as_py())
+            texts = [text.as_py() and (_without(text.as_py(), known.as_py(), passage_words, line_words) if known.is_valid else text.as_py())
                      for text, known in zip(batch.column("text"), batch.column("known"))]
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.binary())], ["row", "text"])
 
     others = [c for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    joined = rows.join(known, "id", "left").select("row", "text", "known")
-    changed = joined.where("known is not null").mapInArrow(
-        cleaned, f"row {joined.schema['row'].dataType.simpleString()}, text binary")
-    return (joined.where("known is null").select("row", "text").unionByName(changed)
+    rows = with_filter(docs.select(F.struct(*others).alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")),
+                       alike.select("id"))
+    changed = rows.where("may_match").select("id", "row", "text").join(known, "id", "left").select("row", "text", "known")
+    changed = changed.mapInArrow(cleaned, f"row {changed.schema['row'].dataType.simpleString()}, text binary")
+    return (rows.where("not may_match").select("row", "text").unionByName(changed)
             .select("row.*", F.col("text").cast("string").alias(text_col)).select(*docs.columns))

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from cartlake.llm import exact_dedup, license_scan, line_dedup, packing, simhash, token_counts
 from cartlake.llm.components import connected_components
+from cartlake.llm.id_filter import with_filter
 from cartlake.llm.word_pieces import tokenizer_path
 from cartlake.llm.workspace import Workspace
 
@@ -183,17 +184,70 @@ def test_passages_of_short_lines_go_whole(spark):
     assert got == want
 
 
-def test_runs_cover_long_passages():
-    """A passage of 50 words or more is covered by the runs that lie in it, whatever surrounds it."""
+def test_every_passage_yields_a_chunk_wherever_it_stands():
     rng = random.Random(12)
+
+    def lines(n):
+        return [b" ".join(b"%d" % rng.randrange(10**6) for _ in range(rng.choice((0, 1, 5, 20, 60)))) for _ in range(n)]
+
     for _ in range(300):
-        lines = [b"w " * rng.choice((0, 1, 5, 20, 60)) for _ in range(30)]
-        first = rng.randrange(29)
-        end = rng.randrange(first + 1, 31)
-        written = [i for i in range(first, end) if lines[i]]
-        if sum(len(lines[i].split()) for i in written) >= 50:
-            covered = {i for a, b in line_dedup.runs(lines) if first <= a and b <= end for i in range(a, b)}
-            assert covered.issuperset(written)
+        passage = lines(rng.randrange(1, 30))
+        if sum(len(line.split()) for line in passage) < 50:
+            continue
+        found = []
+        for before in (rng.randrange(9), 0, rng.randrange(9)):
+            cut = line_dedup.chunks([*lines(before), *passage, *lines(rng.randrange(9))])
+            found.append({(at - before, end - before, hashed) for at, (end, hashed) in cut.items()
+                          if before <= at and end <= before + len(passage)})
+        assert set.intersection(*found)
+
+
+def test_passages_equal_a_search_of_all_pairs_of_lines(spark):
+    """Texts cut from a few common passages, with lines that repeat within a text too."""
+    rng = random.Random(3)
+    pool = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice((0, 3, 9, 30, 55)))) or " " * n for n in range(60)]
+    texts = []
+    for i in range(60):
+        lines = [f"own {i}"]
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(60)
+            lines += [*pool[at:at + rng.randint(1, 9)], f"own {i} {rng.random()}"]
+        texts.append(lines)
+
+    def repeated(i, kept, words, line_words):
+        """Lines of text i in runs that an earlier place has too."""
+        drop = set()
+        for j in range(i + 1):
+            for shift in range(1 - len(texts[j]), len(texts[i])):
+                if i == j and shift <= 0:
+                    continue
+                run = []
+                for at in range(len(texts[i]) + 1):
+                    if at in kept and 0 <= at - shift < len(texts[j]) and texts[i][at] == texts[j][at - shift]:
+                        run.append(at)
+                        continue
+                    written = [k for k in run if texts[i][k].strip()]
+                    if written and sum(len(texts[i][k].split()) for k in written) >= (words if len(written) > 1 else line_words):
+                        drop.update(range(written[0], written[-1] + 1))
+                    run = []
+        return drop
+
+    docs = spark.createDataFrame([(i, "\n".join(t), None, "s", "x", i) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(docs, Workspace(spark)).collect()}
+    for i, lines in enumerate(texts):
+        left, kept = got[i].split("\n"), set()
+        for at, line in enumerate(lines):
+            if len(kept) < len(left) and line == left[len(kept)]:
+                kept.add(at)
+        assert len(kept) == len(left)
+        assert set(range(len(lines))) - kept <= repeated(i, set(range(len(lines))), 25, 50)
+        assert not repeated(i, kept, 50, 50)
+
+
+def test_id_filter_passes_every_listed_id(spark):
+    rows = spark.createDataFrame([(i, "x") for i in [*range(3000), None]], "id long, text string")
+    got = with_filter(rows, rows.where("id % 7 = 0").select("id")).where("may_match").select("id").collect()
+    assert {r["id"] for r in got} >= set(range(0, 3000, 7)) and len(got) < 500 and None not in {r["id"] for r in got}
 
 
 def test_license_matches_equal_a_scan_of_all_blocks():
@@ -208,8 +262,25 @@ def test_license_matches_equal_a_scan_of_all_blocks():
         assert {m[1] for m in found if m[4]} == phrases
         blocks = {i for i in range(max(1, len(words) - 4)) if len(set(words[i:i + 5]) & set(names[:5])) >= 4}
         starts = {m[1] for m in found if not m[4]}
-        assert starts <= blocks
-        assert all(any(abs(b - s) < 5 for s in starts) for b in blocks)
+        assert starts <= blocks | set(range(len(words) - 4, len(words))) and blocks <= starts
+
+
+@pytest.mark.parametrize("label, notices", {
+    "mit": ["released under the MIT license", "Licensed under the MIT license, version 2.0", "MIT licensed; released under this license"],
+    "bsd": ["released under the BSD license", "released under the new BSD license", "Redistribution and use in source and binary forms, with or "
+            "without modification, are permitted provided the following conditions are met"],
+    "apache": ["released under the Apache license", "licensed under the Apache license, version 2.0", "Licensed under the Apache license 2.0"],
+    "gpl": ["released under the GNU general public license", "licensed under the GNU general public license, version 3",
+            "licensed under the GNU lesser general public license, version 2"],
+    "cc": ["licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "": ["released under the ISC license", "licensed under the Mozilla public license, version 2.0", "licensed under the license of the city"],
+}.items())
+def test_notices_get_no_foreign_label(label, notices):
+    matcher = license_scan.Matcher(license_scan.PHRASES + license_scan.NOTICES, {}, license_scan.CONTAINMENT)
+    for notice in notices:
+        words = license_scan.words_of(f"Some words before. {notice}. And some more words after it".encode())
+        assert {m[0] for m in matcher.matches(words)} <= {label}, notice
+    assert not label or matcher.matches(license_scan.words_of(notices[0].encode()))
 
 
 def test_license_scan(spark, docs, empty):
