@@ -63,11 +63,11 @@ def pack_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weight takes."""
+    """How many words of each document a mix of the sources by weight takes, and the output shards that draw it."""
     mix = mixing.plan_mix(_documents(spark, source_dir), Workspace(spark))
     return mixing.draws(mix.sized, mix).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
-        (F.col("size") * F.size("drawn_by")).cast("long").alias("taken"))
+        (F.col("size") * F.size("drawn_by")).cast("long").alias("taken"), F.col("drawn_by").alias("shards"))
 
 
 def _fold(column: str, folds: int) -> F.Column:

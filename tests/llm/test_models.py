@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from cartlake.llm import brown_lm, mixing, quality, vector_dedup
 from cartlake.llm.workspace import Workspace
 
@@ -103,6 +105,25 @@ def test_mixing(spark):
     assert {r["id"]: len(r["drawn_by"]) for r in mixing.draws(again.sized, again).collect()} == taken
 
 
+def test_one_huge_document_does_not_keep_a_source_from_its_target(spark):
+    """Weights 1 and 2 over 40,500 words; source a has a document of 9,000 words and gets 13,500, source b 27,000."""
+    rows = [(i, "w " * (9000 if i == 5 else 21), "a", "x") for i in range(501)] + [(1000 + i, "w " * 21, "b", "x") for i in range(1000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mix = mixing.plan_mix(docs, Workspace(spark), weights=(1, 2))
+    taken = defaultdict(int)
+    for r in mixing.draws(mix.sized, mix).collect():
+        taken[r["mix_source"]] += r["size"] * len(r["drawn_by"])
+    assert taken["a"] == pytest.approx(13_500, rel=0.01) and taken["b"] == pytest.approx(27_000, rel=0.01)
+
+
+def test_each_shard_is_one_partition(spark):
+    docs = spark.createDataFrame([(i, "w " * 50, "s", "x") for i in range(4000)], SCHEMA)
+    mix = mixing.plan_mix(docs, Workspace(spark), shard_words=20_000)
+    mixed = mixing.mixed_documents(docs, mix)
+    sizes = [r[1] for r in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert mix.shards > 2 and len(sizes) == mix.shards and max(sizes) < 2 * min(sizes)
+
+
 def test_mixing_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA)
     mix = mixing.plan_mix(docs, Workspace(spark))
