@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.workspace import Workspace
@@ -194,20 +195,41 @@ def word_classes(docs: DataFrame, frequent: list[bytes], class_of: np.ndarray, b
         yield contexts(line)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = batch.column("near")
-            codes, rows = near.flatten().to_numpy(), np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
-            seen = np.bincount(rows * slots + codes % slots, codes // slots, len(near) * slots).reshape(-1, slots)
-            yield pa.record_batch([batch.column("word"), pa.array(seen[:, :CLASSES].sum(1).astype(np.int64)),
-                                   pa.array((seen @ fits).argmax(1).astype(np.int32))], ["word", "n", "class"])
+        """Sum the counts of equal words, which follow each other, and choose their classes."""
+        held: tuple[bytes, np.ndarray] | None = None
+
+        def decided(words: pa.Array, seen: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([words, pa.array(seen[:, :CLASSES].sum(1).astype(np.int64)),
+                                    pa.array((seen @ fits).argmax(1).astype(np.int32))], ["word", "n", "class"])
 
-    return (docs.mapInArrow(counted, "word binary, near array<long>").groupBy("word")
-            .agg(F.flatten(F.collect_list("near")).alias("near")).mapInArrow(chosen, "word binary, n long, class int"))
+        for batch in batches:
+            if not len(batch):
+                continue
+            words, near = batch.column("word"), batch.column("near")
+            opens = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+            word = np.cumsum(opens) - 1
+            codes, rows = near.flatten().to_numpy(), np.repeat(word, near.value_lengths().to_numpy())
+            seen = np.bincount(rows * slots + codes % slots, codes // slots, (word[-1] + 1) * slots).reshape(-1, slots)
+            words = words.take(pa.array(np.flatnonzero(opens)))
+            if held and held[0] == words[0].as_py():
+                seen[0] += held[1]
+            elif held:
+                yield decided(pa.array([held[0]], pa.binary()), held[1][None])
+            held = words[-1].as_py(), seen[-1].copy()  # its counts may go on
+            yield decided(words[:-1], seen[:-1])
+        if held:
+            yield decided(pa.array([held[0]], pa.binary()), held[1][None])
+
+    near = docs.mapInArrow(counted, "word binary, near array<long>")
+    return near.repartition("word").sortWithinPartitions("word").mapInArrow(chosen, "word binary, n long, class int")
 
 
 @dataclass
 class BrownModel:
-    """Each word's count and class, and how much more likely a class is after another than by itself (log10)."""
+    """Each word's count and class, and how much more likely a class is after another than by itself (log10).
+
+    ``classed`` holds the texts that the model was fitted beside, with the classes of their words.
+    """
 
     words: DataFrame
     shared: list[tuple[bytes, int, int]]
@@ -216,6 +238,7 @@ class BrownModel:
     texts: int
     class_of: np.ndarray
     gains: np.ndarray
+    classed: DataFrame
 
 
 def _classed(rows: DataFrame, words: DataFrame, shared: list[tuple[bytes, int, int]], class_of: np.ndarray,
@@ -262,7 +285,9 @@ def _classed(rows: DataFrame, words: DataFrame, shared: list[tuple[bytes, int, i
         run, f"row long, id {kind}, shared double, classes binary, rare array<struct<at:int,word:binary>>"))
     places = (kept.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row")
               .agg(F.collect_list(F.struct("at", "n", "class")).alias("places")))
-    return kept.drop("rare").join(places, "row", "left")
+    classed = work.keep(kept.select("row", "id", "shared", "classes").join(places, "row", "left").drop("row"))
+    work.drop(kept)
+    return classed
 
 
 def _lines(batch: pa.RecordBatch, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -280,15 +305,18 @@ def _lines(batch: pa.RecordBatch, end: int) -> Iterator[tuple[np.ndarray, np.nda
         yield line, np.maximum(n[mine], 0)
 
 
-def fit_brown(docs: DataFrame, work: Workspace, text_col: str = "text") -> BrownModel:
-    """Learn from every whole text of ``docs``; all counts cover the whole corpus.
+def fit_brown(docs: DataFrame, work: Workspace, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> BrownModel:
+    """Learn from every whole text of ``docs`` for which ``learn`` is true (default: all).
 
-    The exchange runs on a table of fixed size: the most frequent words count one by
-    one, all others by their ending. Then each other word gets the class that its own
-    neighbours fit best, and the class bigrams are counted anew with every word's
-    class. A word's share of its class is by its own exact count.
+    All counts cover the whole corpus. The exchange runs on a table of fixed size: the most
+    frequent words count one by one, all others by their ending. Then each other word gets the
+    class that its own neighbours fit best, and the class bigrams are counted anew with every
+    word's class. A word's share of its class is by its own exact count. Words are classed once
+    in all of ``docs``, so that ``fitted_scores`` need not read the texts again.
     """
-    docs = docs.select(F.col(text_col).cast("binary").alias("text"))
+    learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), learn.alias("learn")).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    docs = rows.where("id.learn").select("text")
     top = [(bytes(r["word"]), r["n"]) for r in word_counts(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     frequent = [w for w, _ in top]
     bigrams = unit_bigrams(docs, frequent)
@@ -307,8 +335,8 @@ def fit_brown(docs: DataFrame, work: Workspace, text_col: str = "text") -> Brown
         yield pa.record_batch([pa.array(range(CLASSES * CLASSES)), pa.array(counts)], ["pair", "n"])
 
     follows = np.zeros(CLASSES * CLASSES)
-    classed = _classed(docs.select(F.lit(0).alias("id"), "text"), words, shared, class_of, work)
-    for r in classed.select("classes", "places").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    classed = _classed(rows, words, shared, class_of, work)
+    for r in classed.where("id.learn").select("classes", "places").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         follows[r["pair"]] = r["n"]
     follows = follows.reshape(CLASSES, CLASSES)
     tokens, texts = int(bigrams.sum()), int(bigrams[:, END_UNIT].sum())
@@ -324,7 +352,7 @@ def fit_brown(docs: DataFrame, work: Workspace, text_col: str = "text") -> Brown
     mass /= whole
     chance = (follows + CLASSES * mass) / (follows.sum(1, keepdims=True) + CLASSES)
     gains = np.log10((CLASS_SHARE * chance / mass + 1 - CLASS_SHARE) / whole)  # all words then add up to 1
-    return BrownModel(words, shared, tokens, total, texts, class_of, gains)
+    return BrownModel(words, shared, tokens, total, texts, class_of, gains, classed)
 
 
 def brown_scores(docs: DataFrame, model: BrownModel, work: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -339,7 +367,16 @@ def brown_scores(docs: DataFrame, model: BrownModel, work: Workspace, id_col: st
     plus a gain for each pair of classes, which every task knows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    return _scores(_classed(rows, model.words, model.shared, model.class_of, work), model).withColumnRenamed("id", id_col)
+
+
+def fitted_scores(model: BrownModel, id_col: str = "doc_id") -> DataFrame:
+    """``brown_scores`` of all texts that the model was fitted with, those that it did not learn from included."""
+    return _scores(model.classed.withColumn("id", F.col("id.id")), model).withColumnRenamed("id", id_col)
+
+
+def _scores(classed: DataFrame, model: BrownModel) -> DataFrame:
+    kind = classed.schema["id"].dataType.simpleString()
     end, gains, scale = int(model.class_of[END_UNIT]), model.gains.ravel(), math.log10(model.total)
     last, no_end = math.log10(model.texts + ADDED), int(not model.texts)
 
@@ -355,5 +392,4 @@ def brown_scores(docs: DataFrame, model: BrownModel, work: Workspace, id_col: st
                                    pa.array(base, pa.float64()), pa.array(score, pa.float64())],
                                   ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    classed = _classed(rows, model.words, model.shared, model.class_of, work)
-    return classed.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id_col)
+    return classed.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")

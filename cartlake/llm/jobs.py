@@ -77,10 +77,9 @@ def _fold(column: str, folds: int) -> F.Column:
 
 def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document; nine tenths of them teach the model."""
-    docs, work = _documents(spark, source_dir), Workspace(spark)
     held_out = _fold("doc_id", 10) == 0
-    model = brown_lm.fit_brown(docs.where(~held_out), work)
-    return brown_lm.brown_scores(docs, model, work).select(
+    model = brown_lm.fit_brown(_documents(spark, source_dir), Workspace(spark), learn=~held_out)
+    return brown_lm.fitted_scores(model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

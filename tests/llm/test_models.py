@@ -37,6 +37,8 @@ def test_brown_scores(spark):
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(t), sum(counts[w] > 0 for w in t))
     held = [rows[i] for i in range(250, 302)]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 0.15 * sum(r["n_tokens"] for r in held)
+    beside = brown_lm.fit_brown(docs, work, learn=F.col("doc_id") < 250)
+    assert {r["doc_id"]: tuple(r) for r in brown_lm.fitted_scores(beside).collect()} == {i: tuple(r) for i, r in rows.items()}
     nothing = brown_lm.fit_brown(docs.where("false"), work)
     assert brown_lm.brown_scores(docs, nothing, work).where("n_known = 0").count() == len(texts)
 
