@@ -10,12 +10,13 @@ BITS = 1 << 27
 
 
 def with_filter(rows: DataFrame, ids: DataFrame, id_col: str = "id", name: str = "may_match", bits: int = BITS) -> DataFrame:
-    """Add whether a row's id may be among ``ids``: never false for one that is, rarely true for others.
+    """Add whether a row's id may be among ``ids`` (one column): never false for one that is, rarely true for others.
 
     A bit per hashed id is sent to every task. With very many ids more rows pass, so what
     follows must still compare the ids themselves.
     """
     place = F.pmod(F.xxhash64(id_col), F.lit(bits))
+    ids = ids.select(F.col(ids.columns[0]).alias(id_col))
     maps = ids.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
     at = F.bitmap_bit_position(place)

@@ -146,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, id_col: str = "do
 
     # Only texts that hold or supply a repeated chunk are shuffled.
     wanted = places.groupBy(F.col("source").alias("id")).agg(F.collect_list(F.struct("first", "end")).alias("wanted"))
-    sources = with_filter(keyed, places.select(F.col("source").alias("id"))).where("may_match").select("id", "text")
+    sources = with_filter(keyed, places.select("source")).where("may_match").select("id", "text")
     copies = sources.join(wanted, "id").mapInArrow(
         excerpts, f"source {kind}, first int, end int, begin int, copy binary").dropDuplicates(["source", "first", "end"])
     known = (alike.join(copies, ["source", "first", "end"]).groupBy("id")
