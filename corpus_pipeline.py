@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import line_dedup, mixing, packing, quality, simhash
-from cartlake.llm.jobs import END_ID, TOKENIZER
+from cartlake.llm.id_filter import with_filter
+from cartlake.llm.jobs import END_ID, TOKENIZER, read_table
 from cartlake.llm.word_pieces import tokenizer_path
 from cartlake.llm.workspace import Workspace
 
@@ -27,9 +28,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    Of rows that repeat an id and its text one stays. Documents without an id are in no
+    group and stay.
+    """
     groups = simhash.near_duplicates(docs, Workspace(spark))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    marked = with_filter(kept, repeated, "doc_id", "may_repeat")
+    once = marked.where("not may_repeat").unionByName(marked.where("may_repeat").dropDuplicates(["doc_id", "text"]))
+    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the folder's documents; each result is written and read again."""
     work = Workspace(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = work.keep(stage(spark, docs, sf_dir))
     return docs
