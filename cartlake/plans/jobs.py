@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.functions import expressions as X
-from cartlake.operators import bronze, changes, gold, history, quality, reports, restatement, snapshots
+from cartlake.operators import (activity, bronze, changes, charges, drift, gold, history, quality, recommendations, reports,
+                                restatement, snapshots)
 from cartlake.plans import layers
 from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
 from cartlake.plans.lake import Lake, scratch_lake
@@ -325,6 +326,35 @@ def category_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.category_price_drift(Inputs(spark, source_dir).silver("products"))
 
 
+def _purchases(spark: SparkSession, source_dir: str, purpose: str) -> tuple[DataFrame, DataFrame, str]:
+    inputs, work = Inputs(spark, source_dir), scratch_lake(spark, purpose).root
+    catalogue = fs.written(inputs.catalogue().select("product_id"), f"{work}/catalogue")
+    return fs.written(recommendations.purchases(inputs.latest_lines(), catalogue), f"{work}/bought"), catalogue, work
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten catalogue products for each customer that the customer has not bought, learned from all purchases."""
+    return recommendations.recommend(*_purchases(spark, source_dir, "recommendations"))
+
+
+def recommendation_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often recommendations hit purchases held back from learning, beside random products."""
+    return recommendations.hit_rates(*_purchases(spark, source_dir, "hit-rates"))
+
+
+def charged_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's revenue at the prices charged, and whether the charges fit the cart, written as a gold table."""
+    inputs = Inputs(spark, source_dir)
+    booked = charges.charged_revenue(inputs.table("charged_lines"), inputs.latest_lines())
+    return _write_gold(spark, booked, "gold/charged_revenue", "charges")
+
+
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many customers ordered per category in the 90 days up to each month's end, from stored daily sketches."""
+    daily = activity.daily_customers(Inputs(spark, source_dir).priced_lines())
+    return activity.rolling_customers(_write_gold(spark, daily, "gold/daily_customers", "activity"))
+
+
 # ---- feed quality and change tracking ----------------------------------------------------
 
 def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,6 +428,11 @@ def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.rejected_payloads(_responses(spark, source_dir))
 
 
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields that fetched records hold undeclared or with another type, per feed and hour."""
+    return drift.schema_drift(landing.land_payloads(_responses(spark, source_dir)))
+
+
 def rejected_payload_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected fetched bodies per entity and reason, for monitoring the fetches."""
     return landing.rejected_counts(_responses(spark, source_dir))

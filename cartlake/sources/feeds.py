@@ -146,18 +146,29 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               fmt: str = "parquet", streaming: bool = False) -> DataFrame:
+               fmt: str = "parquet", streaming: bool = False, metadata: bool = False) -> DataFrame:
     """Read a lake table in batch, or the rows appended to it as a stream.
 
     Streams over Parquet need the schema up front; reading the table root makes
     Spark honour the file sink's commit log, so half-written batches are never
-    seen. Of a table that is replaced whole, the published version is read.
+    seen. Of a table with versions the published one is read, and of a compacted one the
+    later files too. ``metadata`` adds each row's file as ``_file``.
     """
     reader = spark.readStream if streaming else spark.read
-    if fmt == "parquet" and not streaming:
-        path = versions.current(spark, path)
     if schema is not None and fmt == "parquet":
         # Parquet streams need the schema up front; table formats with their
         # own log (e.g. Delta) carry it themselves and reject a given one.
         reader = reader.schema(schema)
-    return reader.format(fmt).load(path)
+    if fmt != "parquet" or streaming:
+        return reader.format(fmt).load(path)
+    version = versions.published(spark, path)
+
+    def rows(folder: str, after: int | None = None) -> DataFrame:
+        df = reader.parquet(folder)
+        columns = df.columns + [F.col("_metadata").alias("_file")] * metadata
+        if after is not None:  # skips whole files
+            df = df.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(after)))
+        return df.select(*columns)
+
+    stored = rows(version.path)
+    return stored if version.until is None else stored.unionByName(rows(path, version.until))
