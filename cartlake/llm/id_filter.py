@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the broadcast filter, so its size is at most 16 MB however many ids there are.
-BITS = 1 << 27
+#: Bits of the broadcast filter, so its size is at most 4 MB however many ids there are.
+BITS = 1 << 25
 
 
 def with_filter(rows: DataFrame, ids: DataFrame, id_col: str = "id", name: str = "may_match", bits: int = BITS) -> DataFrame:
