@@ -47,22 +47,37 @@ def latest_carts(carts: DataFrame) -> DataFrame:
 
 
 def latest_cart_lines(silver_lines: DataFrame) -> DataFrame:
-    """Silver order lines of each cart's newest record, one row per (order_id, line_no).
+    """Silver order lines of each cart's newest record, one row per (order_id, line_no)."""
+    return current_cart_lines(silver_lines).select(*LATEST_LINE_COLUMNS)
 
-    For lines already stored in a lake; ``latest_carts`` does the same for cart
-    records. The newest record is the one with the greatest load stamp (none
+
+def current_cart_lines(lines: DataFrame) -> DataFrame:
+    """Lines of each cart's newest record, with the columns that choosing among later records needs.
+
+    Takes silver lines, or lines it returned before together with new ones: choosing in
+    steps, in any order, gives the same lines as choosing once. ``first_load_id`` is the
+    earliest load that held the cart. ``latest_carts`` does the same for cart records. The newest record is the one with the greatest load stamp (none
     counts as the oldest), then the latest record order, then the greatest record
     hash, so lines of two records are never mixed. No cart, however often it is repeated, has to fit in one
-    task: the choice is a partial aggregate, the semi join can be split when
+    task: the choice is a partial aggregate, the join can be split when
     skewed, and repeated copies collapse map-side.
     """
     record = F.struct(F.coalesce("load_id", F.lit("")).alias("load_id"),
                       F.coalesce(schemas.RECORD_ORDER, F.array().cast("array<bigint>")).alias(schemas.RECORD_ORDER),
                       F.coalesce("record_hash", F.lit(0)).alias("record_hash"))
-    lines = silver_lines.withColumn("_record", record)
-    newest = lines.groupBy("order_id").agg(F.max("_record").alias("_record"))
-    kept = lines.join(newest, ["order_id", "_record"], "left_semi")
-    return kept.dropDuplicates(["order_id", "line_no"]).select(*LATEST_LINE_COLUMNS)
+    first = F.coalesce(*[c for c in ("first_load_id", "load_id") if c in lines.columns])
+    lines = lines.withColumn("_record", record)
+    newest = lines.groupBy("order_id").agg(F.max("_record").alias("_record"), F.min(first).alias("_first"))
+    kept = lines.join(newest, ["order_id", "_record"])
+    return (kept.dropDuplicates(["order_id", "line_no"])
+            .select(*LATEST_LINE_COLUMNS, "record_hash", schemas.RECORD_ORDER, F.col("_first").alias("first_load_id")))
+
+
+def current_carts(current_lines: DataFrame) -> DataFrame:
+    """One row per cart from ``current_cart_lines``: its loads, customer and order time, lines and units."""
+    same = [F.max(c).alias(c) for c in ("load_id", "first_load_id", "customer_id", "order_date")]
+    return current_lines.groupBy("order_id").agg(
+        *same, F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"))
 
 
 def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -72,14 +87,19 @@ def _newest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     newest = F.max(F.struct("load_id", schemas.RECORD_ORDER, *columns)).alias("_row")
     return (df.where(F.col(key).isNotNull())
             .groupBy(key).agg(newest)
-            .select(key, "_row.load_id", *[F.col(f"_row.{c}").alias(c) for c in columns]))
+            .select(key, "_row.load_id", *[F.col(f"_row.{c}").alias(c) for c in columns], f"_row.{schemas.RECORD_ORDER}"))
 
 
 def latest_products(silver_products: DataFrame) -> DataFrame:
     """The current catalogue: one silver product row per id from its newest load."""
-    return _newest_per_key(silver_products, "product_id", LATEST_PRODUCT_COLUMNS)
+    return current_products(silver_products).drop(schemas.RECORD_ORDER)
+
+
+def current_products(products: DataFrame) -> DataFrame:
+    """The catalogue with the record order, so that it can be chosen from again together with new rows."""
+    return _newest_per_key(products, "product_id", LATEST_PRODUCT_COLUMNS)
 
 
 def latest_customers(silver_customers: DataFrame) -> DataFrame:
     """The current customer list: one silver customer row per id from its newest load."""
-    return _newest_per_key(silver_customers, "customer_id", LATEST_CUSTOMER_COLUMNS)
+    return _newest_per_key(silver_customers, "customer_id", LATEST_CUSTOMER_COLUMNS).drop(schemas.RECORD_ORDER)

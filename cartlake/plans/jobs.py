@@ -125,7 +125,7 @@ def _gold_latest(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def _gold_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     inputs = Inputs(spark, source_dir)
-    return layers.gold_frames(inputs.silver("orders"), inputs.silver("products"), "all")
+    return layers.all_loads_gold(inputs.silver("orders"), inputs.silver("products"))
 
 
 def gold_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

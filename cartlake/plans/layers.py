@@ -5,11 +5,11 @@
 * ``gold_layer``: recompute the three revenue tables in batch, replace them.
 * ``refresh``: all three in order, stopping at the first failure.
 
-Bronze and silver are incremental (stream checkpoints); gold is recomputed
-from silver each run, selecting the latest snapshot of every cart and product
-by load stamp (``snapshots="latest"``) or using every stored copy
-(``snapshots="all"``, where repeated loads multiply the totals). Each table
-write appends one record to the lake's commit log.
+Bronze and silver are incremental (stream checkpoints). Gold is recomputed each
+run, from the newest carts and products, which are kept up to date from new silver
+rows alone (``snapshot_mode="latest"``), or from every stored copy (``"all"``, where
+repeated loads multiply the totals). Each table write appends one record to the
+lake's commit log.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.operators import bronze, gold, history, quality, silver, snapshots
+from cartlake.operators import bronze, gold, history, quality, silver
+from cartlake.plans import current
 from cartlake.plans.lake import Lake
 from cartlake.sources import feeds, fs, versions
 from cartlake.streaming import append_stream
@@ -181,27 +182,24 @@ def latest_gold(priced: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest",
-                work: str | None = None) -> dict[str, DataFrame]:
-    """The three gold tables from silver order lines and silver products.
+def all_loads_gold(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The three gold tables over every stored copy of silver order lines and products."""
+    return {
+        "gold/customer_revenue": gold.customer_revenue_all_loads(lines, products),
+        "gold/popular_products": gold.popular_products_all_loads(lines, products),
+        "gold/category_revenue": gold.category_revenue_all_loads(lines, products),
+    }
 
-    With a folder for ``work``, the catalogue and the priced latest lines that the
-    tables share are computed once and written there.
-    """
+
+def gold_frames(spark: SparkSession, lake: Lake, snapshot_mode: str, work: str) -> dict[str, DataFrame]:
+    """The three gold tables of a lake. The priced lines that they share are written to ``work`` once."""
     if snapshot_mode == "latest":
-        catalogue = snapshots.latest_products(products)
-        if work:
-            catalogue = fs.written(catalogue, f"{work}/catalogue")
-        priced = gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue)
-        if work:
-            priced = fs.written(priced, f"{work}/priced_lines")
-        return latest_gold(priced, catalogue)
+        catalogue = current.update(spark, lake, "products")
+        priced = gold.order_lines_priced(current.update(spark, lake, "orders"), catalogue)
+        return latest_gold(fs.written(priced, f"{work}/priced_lines"), catalogue)
     if snapshot_mode == "all":
-        return {
-            "gold/customer_revenue": gold.customer_revenue_all_loads(lines, products),
-            "gold/popular_products": gold.popular_products_all_loads(lines, products),
-            "gold/category_revenue": gold.category_revenue_all_loads(lines, products),
-        }
+        stored = silver_tables(spark, lake)
+        return all_loads_gold(stored["orders"], stored["products"])
     raise ValueError(f"snapshot_mode must be 'latest' or 'all', not {snapshot_mode!r}")
 
 
@@ -216,17 +214,16 @@ def preview(table: str, df: DataFrame, n: int = 5) -> DataFrame:
 
 def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
                commits: CommitLog | None = None) -> RunReport:
-    """Recompute the gold tables from current silver and replace each one.
+    """Recompute the gold tables and replace each one.
 
     New versions of all three are written beside the old ones and then published,
     so a failure leaves the old tables as they were.
     """
     report = RunReport()
     commits = commits or CommitLog(spark, lake)
-    silver_now = silver_tables(spark, lake)
     work = lake.table(f"_work-{uuid.uuid4().hex}")
     try:
-        frames = gold_frames(silver_now["orders"], silver_now["products"], snapshot_mode, work)
+        frames = gold_frames(spark, lake, snapshot_mode, work)
         if lake.fmt == "parquet":
             versions.replace_tables(spark, {lake.table(table): df for table, df in frames.items()})
         else:  # formats with a log of their own replace a table in one step

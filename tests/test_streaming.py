@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import bronze
-from cartlake.plans import layers
+from cartlake.operators import bronze, snapshots
+from cartlake.plans import current, layers
 from cartlake.plans.lake import Lake
 from cartlake.sources import feeds
 from cartlake.streaming import MissingCheckpointError, append_stream
@@ -207,3 +207,28 @@ def test_a_malformed_line_leaves_the_rest_of_its_cart(spark, workdir):
     layers.bronze_layer(spark, {"orders": layers.FeedSource(os.path.join(workdir, "landed"))}, lake, ["orders"])
     rows = feeds.read_table(spark, lake.table("bronze/orders")).orderBy("line_no").collect()
     assert [(r["order_id"], r["product_id"], r["quantity"]) for r in rows] == [(1, 3, 2), (1, None, None)]
+
+
+def test_newest_carts_are_kept_from_new_rows_alone(spark, workdir):
+    lake = Lake(os.path.join(workdir, "lake"))
+    older = [(1, 7, "2026-01-01", [(1, 2), (2, 3)]), (2, 7, "2026-01-01", [(1, 1)])]
+    newer = [(1, 7, "2026-01-01", [(2, 5)]), (3, 8, "2026-01-02", [(1, None)])]
+    for name, stamp, rows in [("d1", "20260102_000000", newer), ("d0", "20260101_000000", older), ("d2", "20260102_000000", newer)]:
+        _deliver(R.carts(spark, rows, stamp), lake, "orders", name)
+        _deliver(R.products(spark, R.SAMPLE_PRODUCTS, stamp), lake, "products", name)
+        _deliver(_users(spark, stamp), lake, "customers", name)
+        layers.refresh(spark, _sources(lake), lake)
+    carts = snapshots.current_carts(current.kept(spark, lake, "orders")).orderBy("order_id").collect()
+    assert [(r["order_id"], r["load_id"], r["first_load_id"], r["line_count"], r["units"]) for r in carts] == [
+        (1, "20260102_000000", "20260101_000000", 1, 5), (2, "20260101_000000", "20260101_000000", 1, 1),
+        (3, "20260102_000000", "20260102_000000", 1, None)]
+
+    # a repeated update without its checkpoint changes nothing
+    before = spark_rows(current.kept(spark, lake, "orders"))
+    os.rename(lake.checkpoint("current/orders"), os.path.join(workdir, "lost"))
+    assert spark_rows(current.update(spark, lake, "orders")) == before
+
+    # with no new rows no stored silver file is needed
+    os.rename(lake.table("silver/orders"), os.path.join(workdir, "silver-away"))
+    os.makedirs(lake.table("silver/orders"))
+    assert spark_rows(current.update(spark, lake, "orders")) == before
