@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from cartlake.plans import jobs, layers
 from cartlake.plans.lake import Lake
-from cartlake.sources import landing
+from cartlake.sources import feeds, landing
 
 
 def _session(app: str) -> SparkSession:
@@ -71,9 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "history":
         layers.version_report(spark, Lake(args.lake, fmt=args.format)).orderBy("table_name").show(truncate=False)
     elif args.command == "land":
-        responses = spark.read.parquet(args.responses)
-        landing.land(responses, args.landing)
-        landing.rejected_counts(responses).show(truncate=False)
+        landing.land(feeds.stream_responses(spark, args.responses), args.landing)
+        landing.rejected_responses(spark, args.landing).groupBy("entity", "reason").count().show(truncate=False)
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):

@@ -32,7 +32,7 @@ def record_sources(source_dir: str) -> dict[str, layers.FeedSource]:
 
 def landed_sources(lake: Lake) -> dict[str, layers.FeedSource]:
     """The three feeds as the landing job leaves them in a lake."""
-    return {feed: layers.FeedSource(landing.entity_folder(lake.landing, feed), fmt="landed") for feed in RECORD_TABLES}
+    return {feed: layers.FeedSource(lake.landing, fmt="landed") for feed in RECORD_TABLES}
 
 
 def _write_gold(spark: SparkSession, df: DataFrame, table: str, purpose: str) -> DataFrame:
@@ -413,14 +413,15 @@ def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return Inputs(spark, source_dir).table("api_responses")
 
 
+def _new_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.stream_responses(spark, table_path(source_dir, "api_responses"))
+
+
 def land_api_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every JSON-array body as NDJSON files and return the landed records."""
     lake = scratch_lake(spark, "landing")
-    responses = _responses(spark, source_dir)
-    landing.land(responses, lake.landing)
-    landed = feeds.read_landed_records(spark, lake.landing)
-    entity = F.regexp_extract(schemas.SOURCE_FILE, "/entity=([^/]+)/", 1)
-    return landed.select("response_id", F.url_decode(entity).alias("entity"), "element_index", "record")
+    landing.land(_new_responses(spark, source_dir), lake.landing)
+    return feeds.read_landed_records(spark, lake.landing).select("response_id", "entity", "element_index", "record")
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,8 +465,7 @@ def parse_product_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 def api_to_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land fetched cart bodies, stream the landed files and append bronze order lines."""
     lake = scratch_lake(spark, "api-intake")
-    responses = _responses(spark, source_dir).where(F.col("entity") == "orders")
-    landing.land(responses, lake.landing)
+    landing.land(_new_responses(spark, source_dir).where(F.col("entity") == "orders"), lake.landing)
     layers.bronze_layer(spark, landed_sources(lake), lake, ["orders"])
     return feeds.read_table(spark, lake.table("bronze/orders"), fmt=lake.fmt).select(
         *schemas.BRONZE_ORDERS_COLUMNS)
@@ -477,7 +477,7 @@ def api_to_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     Pages overlap: of a cart's or product's records the one fetched last counts.
     """
     lake = scratch_lake(spark, "api-to-gold")
-    landing.land(_responses(spark, source_dir), lake.landing)
+    landing.land(_new_responses(spark, source_dir), lake.landing)
     layers.refresh(spark, landed_sources(lake), lake)
     return feeds.read_table(spark, lake.table("gold/customer_revenue"), fmt=lake.fmt)
 

@@ -103,6 +103,9 @@ SILVER_PRODUCTS_TABLE = struct(
     ("rating_category", S), ("ingested_at", TS), ("load_id", S), (RECORD_ORDER, T.ArrayType(L)),
     ("raw_category", S))
 
+# Fetched API bodies, one row per HTTP response.
+API_RESPONSES = struct(("response_id", L), ("entity", S), ("url", S), ("fetched_at", TS), ("http_status", I), ("body", S))
+
 # Commit records of lake tables, one row per table version.
 COMMIT_SCHEMA = struct(
     ("table_path", S), ("version", L), ("commit_ts", TS), ("operation", S), ("output_mode", S),

@@ -46,23 +46,40 @@ def with_cart_lines(carts: DataFrame) -> DataFrame:
         F.schema_of_variant(e).startswith("OBJECT"), F.struct(*[whole(e, n) for n in schemas.CART_LINE.fieldNames()]))))
 
 
-def read_landed_records(spark: SparkSession, path: str, streaming: bool = False,
+def read_landed_files(spark: SparkSession, root: str, streaming: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files of the landing job, one per response, with what their folders say of it.
+
+    Read from the root of the landing folder, where the job's log lists the files that count.
+    A condition on ``source_file`` skips whole files.
+    """
+    files = (_reader(spark, streaming, max_files_per_trigger)
+             .option("wholetext", "true").option("recursiveFileLookup", "true")
+             .schema("value string").format("text").load(root)
+             .select(F.col("_metadata.file_path").alias(schemas.SOURCE_FILE), "value"))
+
+    def named(name: str) -> Column:
+        return F.regexp_extract(schemas.SOURCE_FILE, f"/{name}=([^/]+)/", 1)
+
+    return files.select("*", named("response").cast("bigint").alias("response_id"), named("fetched").cast("bigint").alias("fetched"),
+                        F.url_decode(named("entity")).alias("entity"))
+
+
+def read_landed_records(spark: SparkSession, root: str, entity: str | None = None, streaming: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records below a landing folder, each with its place: ``source_file``, ``response_id``,
+    """Landed records of one entity or all, each with its place: ``source_file``, ``response_id``, ``entity``,
     ``element_index``, ``record`` (JSON text) and ``record_order``.
 
     The landing job writes one file per response, with a line for each element of its array.
     ``record_order`` is the fetch time, the response and the element, so that the newest of
     several records can be told even within one response.
     """
-    files = (_reader(spark, streaming, max_files_per_trigger)
-             .option("wholetext", "true").option("recursiveFileLookup", "true")
-             .schema("value string").format("text").load(path)
-             .select(F.col("_metadata.file_path").alias(schemas.SOURCE_FILE), "value"))
-    number = {name: F.regexp_extract(schemas.SOURCE_FILE, rf"/{name}=(-?\d+)/", 1).cast("bigint") for name in ("fetched", "response")}
-    return (files.select(schemas.SOURCE_FILE, number["response"].alias("response_id"), number["fetched"].alias("fetched"),
+    folder = f"/entity={entity}/outcome=landed/" if entity else "/outcome=landed/"
+    files = read_landed_files(spark, root, streaming, max_files_per_trigger).where(F.col(schemas.SOURCE_FILE).contains(folder))
+    return (files.select(schemas.SOURCE_FILE, "response_id", "fetched", "entity",
                          F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("element_index", "record"))
-            .select(schemas.SOURCE_FILE, "response_id", "element_index", "record",
+            .where("record <> ''")  # the file of an empty array
+            .select(schemas.SOURCE_FILE, "response_id", "entity", "element_index", "record",
                     F.array("fetched", "response_id", F.col("element_index").cast("bigint")).alias(schemas.RECORD_ORDER)))
 
 
@@ -114,7 +131,11 @@ def read_record_table(spark: SparkSession, path: str, feed: str, streaming: bool
     single file watches its folder, restricted to that file name, because
     Spark's file stream source lists folders, and spreads each micro-batch.
     """
-    schema = schemas.record_schema(feed, with_version)
+    return _read_parquet(spark, path, schemas.record_schema(feed, with_version), streaming, max_files_per_trigger)
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, streaming: bool,
+                  max_files_per_trigger: int | None) -> DataFrame:
     reader = _reader(spark, streaming, max_files_per_trigger).schema(schema)
     single_file = fs.is_file(spark, path)
     if streaming:
@@ -133,12 +154,17 @@ def read_source_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table of fetched API responses as a stream, for the landing job."""
+    return _read_parquet(spark, path, schemas.API_RESPONSES, True, max_files_per_trigger)
+
+
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
               streaming: bool = False, with_version: bool = False,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a feed given as JSON lines (``fmt='json'``), as files of the landing job (``'landed'``) or as a record table."""
     if fmt == "landed":
-        records = read_landed_records(spark, path, streaming, max_files_per_trigger)
+        records = read_landed_records(spark, path, feed, streaming, max_files_per_trigger)
         return parse_landed(records, feed, [schemas.SOURCE_FILE, schemas.RECORD_ORDER])
     if fmt == "json":
         return read_landed_feed(spark, path, feed, streaming, with_version, max_files_per_trigger)

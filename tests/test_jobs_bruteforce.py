@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.operators import bronze, silver
 from cartlake.plans import jobs
+from cartlake.sources import feeds
 from cartlake.plans.inputs import Inputs
 
 from compare import spark_rows
@@ -155,5 +156,5 @@ def test_command_line_report_and_land(spark, data_root, workdir):
     root = os.path.join(workdir, "landing")
     assert main(["land", "--responses", os.path.join(source_dir, "api_responses.parquet"),
                  "--landing", root]) == 0
-    landed = spark.read.text(os.path.join(root, "entity=orders")).count()
+    landed = feeds.read_landed_records(spark, root, "orders").count()
     assert landed == jobs.land_api_payloads(spark, source_dir).where("entity = 'orders'").count()
