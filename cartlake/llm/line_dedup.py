@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.id_filter import with_filter
+from cartlake.llm.worker_memory import release
 from cartlake.llm.workspace import Workspace
 
 #: Words of a repeated passage of two lines or more, and of a single repeated line.
@@ -116,6 +117,7 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, id_col: str = "do
     kind = keyed.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             rows = [(row, first, end - first, hashed - (1 << 63)) for row, text in enumerate(batch.column("text"))
                     for first, (end, hashed) in chunks(text.as_py().splitlines(), passage_words, line_words).items()]

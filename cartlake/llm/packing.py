@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from struct import pack
 
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlake.llm.word_pieces import WordSplitter
+from cartlake.llm.worker_memory import hold
 
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
@@ -70,12 +70,6 @@ class TokenIds:
             return b"".join([self.runs[run] for run in runs])
 
 
-@lru_cache(maxsize=1)
-def _token_ids(definition: str) -> TokenIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-    return TokenIds(definition)
-
-
 class OpenWindows:
     """Windows with room left, found by a segment tree over the remaining capacity."""
 
@@ -201,7 +195,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     schema = SCHEMA.format(id_col, rows.schema[0].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _token_ids(definition.value).of
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
+        ids_of = hold((TokenIds, definition.value), lambda: TokenIds(definition.value)).of
         sequence = TaskContext.get().partitionId() << SEQUENCE_BITS
         names: list[str] = []
         kinds: list[pa.DataType] = []

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.worker_memory import release
 from cartlake.llm.workspace import Workspace
 
 #: Score from which on a document counts as good.
@@ -54,6 +55,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``id`` and ``statistics`` of every document; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             found = [statistics(t.as_py() or b"") for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["id", "statistics"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.components import connected_components
+from cartlake.llm.worker_memory import release
 from cartlake.llm.workspace import Workspace
 
 BITS = 64
@@ -44,6 +45,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``id`` (long) and ``fingerprint`` (long, the 64 bits) of every document; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)), np.uint64, len(batch))
             yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])

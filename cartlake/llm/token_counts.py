@@ -5,13 +5,13 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.word_pieces import WordSplitter
+from cartlake.llm.worker_memory import hold
 
 #: Words whose counts a Python worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
@@ -87,11 +87,6 @@ class TokenCounter(dict):
         return len(parts) - 1 + sum(sum(map(self.__getitem__, part.split())) for part in parts)
 
 
-@lru_cache(maxsize=1)
-def _counter(definition: str) -> TokenCounter:
-    return TokenCounter(json.loads(definition))
-
-
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text, without begin or end tokens.
 
@@ -103,7 +98,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(definition.value)
+        counter = hold((TokenCounter, definition.value), lambda: TokenCounter(json.loads(definition.value)))
         for batch in batches:
             counts = [counter.count(t.as_py()) for t in batch.column(2)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
