@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.operators import bronze, gold, history, quality, silver
+from cartlake.operators import bronze, gold, history, quality, silver, snapshots
 from cartlake.plans import current
 from cartlake.plans.lake import Lake
 from cartlake.sources import feeds, fs, versions
@@ -182,27 +182,33 @@ def latest_gold(priced: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def all_loads_gold(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The three gold tables over every stored copy of silver order lines and products."""
-    return {
-        "gold/customer_revenue": gold.customer_revenue_all_loads(lines, products),
-        "gold/popular_products": gold.popular_products_all_loads(lines, products),
-        "gold/category_revenue": gold.category_revenue_all_loads(lines, products),
-    }
-
-
-def gold_frames(spark: SparkSession, lake: Lake, snapshot_mode: str, work: str) -> dict[str, DataFrame]:
-    """The three gold tables of a lake. The priced lines that they share are written to ``work`` once."""
+def gold_frames(lines: DataFrame, products: DataFrame, snapshot_mode: str = "latest") -> dict[str, DataFrame]:
+    """The three gold tables from silver order lines and silver products."""
     if snapshot_mode == "latest":
-        catalogue = current.update(spark, lake, "products")
-        priced = gold.order_lines_priced(current.update(spark, lake, "orders"), catalogue)
-        return latest_gold(fs.written(priced, f"{work}/priced_lines"), catalogue)
+        catalogue = snapshots.latest_products(products)
+        return latest_gold(gold.order_lines_priced(snapshots.latest_cart_lines(lines), catalogue), catalogue)
     if snapshot_mode == "all":
-        stored = silver_tables(spark, lake)
-        return all_loads_gold(stored["orders"], stored["products"])
+        return {
+            "gold/customer_revenue": gold.customer_revenue_all_loads(lines, products),
+            "gold/popular_products": gold.popular_products_all_loads(lines, products),
+            "gold/category_revenue": gold.category_revenue_all_loads(lines, products),
+        }
     raise ValueError(f"snapshot_mode must be 'latest' or 'all', not {snapshot_mode!r}")
 
 
+def _lake_gold(spark: SparkSession, lake: Lake, snapshot_mode: str, work: str) -> dict[str, DataFrame]:
+    """The three gold tables of a lake, the latest ones from the kept carts and products.
+
+    The priced lines that these share are written to ``work`` once.
+    """
+    if snapshot_mode != "latest":
+        stored = silver_tables(spark, lake)
+        return gold_frames(stored["orders"], stored["products"], snapshot_mode)
+    catalogue = current.update(spark, lake, "products")
+    priced = gold.order_lines_priced(current.update(spark, lake, "orders"), catalogue)
+    return latest_gold(fs.written(priced, f"{work}/priced_lines"), catalogue)
+
+
 def preview(table: str, df: DataFrame, n: int = 5) -> DataFrame:
     """The rows a refresh shows for a gold table: top units, top revenue, or any five."""
     if table == "gold/popular_products":
@@ -223,7 +229,7 @@ def gold_layer(spark: SparkSession, lake: Lake, snapshot_mode: str = "latest",
     commits = commits or CommitLog(spark, lake)
     work = lake.table(f"_work-{uuid.uuid4().hex}")
     try:
-        frames = gold_frames(spark, lake, snapshot_mode, work)
+        frames = _lake_gold(spark, lake, snapshot_mode, work)
         if lake.fmt == "parquet":
             versions.replace_tables(spark, {lake.table(table): df for table, df in frames.items()})
         else:  # formats with a log of their own replace a table in one step
