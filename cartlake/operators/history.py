@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.functions import expressions as X
 
+#: Operations that leave exactly the rows they log; others append.
+WHOLE_TABLE = ["WRITE", "OPTIMIZE", "DELETE"]
+
 # A table path is <root>/<layer>/<table>.
 _PATH_PATTERN = r"^(.+)/([^/]+/[^/]+)$"
 
@@ -113,10 +116,12 @@ def rows_written_per_day(commits: DataFrame) -> DataFrame:
 def logged_writes(commits: DataFrame) -> DataFrame:
     """Per table: its highest version with time and operation, and the rows that its commits say it holds.
 
-    Streamed tables hold what all their commits appended, overwritten ones what the last commit wrote.
+    That is what the last commit that wrote the whole table left there, and what later ones appended.
     """
-    last = F.max(F.struct("version", "commit_ts", "operation", "num_output_rows")).alias("_c")
-    return (unique_commits(commits).groupBy("table_path").agg(last, F.sum("num_output_rows").alias("_appended"))
-            .select("table_path", "_c.version", "_c.commit_ts", "_c.operation",
-                    F.when(F.col("_c.operation") == "WRITE", F.col("_c.num_output_rows"))
-                    .otherwise(F.col("_appended")).alias("rows_logged")))
+    commits = unique_commits(commits)
+    whole = (commits.groupBy("table_path")
+             .agg(F.max(F.when(F.col("operation").isin(WHOLE_TABLE), F.col("version"))).alias("_whole")))
+    counted = F.when(F.col("_whole").isNull() | (F.col("version") >= F.col("_whole")), F.col("num_output_rows"))
+    last = F.max(F.struct("version", "commit_ts", "operation")).alias("_c")
+    return (commits.join(whole, "table_path").groupBy("table_path").agg(last, F.sum(counted).alias("rows_logged"))
+            .select("table_path", "_c.version", "_c.commit_ts", "_c.operation", "rows_logged"))

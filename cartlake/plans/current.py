@@ -30,7 +30,8 @@ def update(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     """Merge the rows that silver gained since the last update into the kept ones and return these.
 
     Merging the same rows twice changes nothing. So a batch that is repeated after a
-    failure does no harm, and without its checkpoint the stream may start over.
+    failure does no harm. Without its checkpoint the stream may start over, unless a load
+    was withdrawn, as the stream would find that again.
     """
     path = f"current/{feed}"
 

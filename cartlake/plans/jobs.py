@@ -17,7 +17,7 @@ from cartlake import schemas
 from cartlake.functions import expressions as X
 from cartlake.operators import (activity, bronze, changes, charges, drift, gold, history, quality, recommendations, reports,
                                 restatement, snapshots)
-from cartlake.plans import layers
+from cartlake.plans import layers, maintenance
 from cartlake.plans.inputs import RECORD_TABLES, Inputs, table_path
 from cartlake.plans.lake import Lake, scratch_lake
 from cartlake.sources import feeds, fs, landing
@@ -567,6 +567,25 @@ def refresh_rerun_no_new_input(spark: SparkSession, source_dir: str) -> DataFram
     return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
 
 
+def withdraw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh over all loads, withdraw the newest one and refresh again; rows before and after.
+
+    The newest load is that of the latest stamp in any of the three feeds.
+    """
+    lake = scratch_lake(spark, "withdrawal")
+    sources = record_sources(source_dir)
+    layers.refresh(spark, sources, lake)
+    counts_before = [(r["table_name"], r["row_count"]) for r in
+                     layers.table_row_counts(spark, lake, schemas.LAKE_TABLES).collect()]
+    stamps = [feeds.read_table(spark, lake.table(t)).agg(F.max("load_id")).first()[0] for t in schemas.BRONZE_TABLES]
+    if newest := max((s for s in stamps if s), default=None):
+        maintenance.withdraw_load(spark, lake, newest)
+        layers.refresh(spark, sources, lake)
+    before = spark.createDataFrame(counts_before, "table_name string, rows_before bigint")
+    after = layers.table_row_counts(spark, lake, schemas.LAKE_TABLES)
+    return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
 def missing_checkpoint_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream bronze orders, then try again with the checkpoint missing: refused, nothing written."""
     lake = scratch_lake(spark, "guard")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
+from cartlake.plans import current, layers
 from cartlake.plans.lake import Lake
 from cartlake.plans.layers import CommitLog
 from cartlake.sources import feeds, fs, versions
@@ -48,10 +49,40 @@ def compact_tables(spark: SparkSession, lake: Lake, tables: list[str] = schemas.
             path = lake.table(table)
             before, size, newest = _files(spark, lake, table)
             wanted = min(max(1, math.ceil(size / file_bytes)), max(1, before))
-            versions.replace_tables(spark, {path: feeds.read_table(spark, path).coalesce(wanted)}, until=newest)
+            versions.replace_tables(spark, {path: feeds.read_table(spark, path).coalesce(wanted)}, until={path: newest})
             after, _, _ = _files(spark, lake, table)
             commits.record(table, "OPTIMIZE", None, feeds.read_table(spark, path).count(), files=after)
             done.append(Compaction(table, before, after))
     finally:
         commits.flush()
     return done
+
+
+def withdraw_load(spark: SparkSession, lake: Lake, load_id: str, snapshot_mode: str = "latest") -> layers.RunReport:
+    """Take a faulty load (by its stamp) back out of the lake, as though it had never come.
+
+    The rows of all other loads are written again as new versions of the bronze and silver
+    tables, the kept carts and products are chosen anew from them, and gold is rebuilt. All
+    versions are written before the first is published, so a failure leaves the tables
+    readable; withdrawing once more finishes what it left undone.
+
+    Streams go on from their checkpoints. They first pass on what bronze already holds, so that
+    no later run finds withdrawn rows. Records that bronze hasn't read yet aren't withdrawn.
+    """
+    if lake.fmt != "parquet":
+        raise ValueError("table formats with a log of their own delete rows themselves")
+    commits = CommitLog(spark, lake)
+    layers.silver_layer(spark, lake, commits=commits)
+    for feed in current.NEWEST:
+        current.update(spark, lake, feed)
+
+    streamed = schemas.BRONZE_TABLES + schemas.SILVER_TABLES + [layers.QUARANTINE_TABLE]
+    others = {t: feeds.read_table(spark, lake.table(t)).where(~F.col("load_id").eqNullSafe(load_id)) for t in streamed}
+    replaced = others | {f"current/{feed}": newest(others[f"silver/{feed}"]) for feed, newest in current.NEWEST.items()}
+    versions.replace_tables(spark, {lake.table(t): rows for t, rows in replaced.items()},
+                            until={lake.table(t): _files(spark, lake, t)[2] for t in streamed})
+    for table in streamed:
+        stored = feeds.read_table(spark, lake.table(table))
+        commits.record(table, "DELETE", None, stored.count(), files=len(stored.inputFiles()), note=f"withdrawn={load_id}")
+    commits.flush()
+    return layers.gold_layer(spark, lake, snapshot_mode, commits=commits)

@@ -35,8 +35,12 @@ def published(spark: SparkSession, path: str) -> Version:
     return Version(f"{path}/{name}" if name else path, int(until) if until else None)
 
 
-def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], until: int | None = None) -> None:
-    """Write new versions of all tables (by path) first, then publish them one after the other."""
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], until: dict[str, int] | None = None) -> None:
+    """Write new versions of all tables (by path) first, then publish them one after the other.
+
+    ``until`` gives for each streamed table the time of the newest file that the new version replaces.
+    """
+    until = until or {}
     ready: dict[str, str] = {}
     try:
         for path, df in tables.items():
@@ -48,4 +52,4 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], until: int
             fs.delete(spark, f"{path}/{version}")
         raise
     for path, version in ready.items():
-        fs.replace_text(spark, f"{path}/{POINTER}", version if until is None else f"{version} {until}")
+        fs.replace_text(spark, f"{path}/{POINTER}", f"{version} {until[path]}" if path in until else version)
