@@ -163,13 +163,13 @@ def packed(documents: Iterable[tuple[object, bytes]], capacity: int, gathered: i
         yield from _refill(loose, capacity)
 
     for doc, ids in documents:
-        rest: Piece = (doc, 0, ids, len(ids) // ID_BYTES)
-        while len(rest[2]) >= capacity * ID_BYTES:
-            full, rest = _cut(rest, capacity)
-            yield [full]
-        if rest[2]:
-            pieces.append(rest)
-            held += len(rest[2]) // ID_BYTES
+        total = len(ids) // ID_BYTES
+        full = total - total % capacity
+        for start in range(0, full, capacity):
+            yield [(doc, start, ids[start * ID_BYTES:(start + capacity) * ID_BYTES], total)]
+        if full < total:
+            pieces.append((doc, full, ids[full * ID_BYTES:], total))
+            held += total - full
         if held >= gathered:
             yield from flush()
             pieces, held = [], 0

@@ -16,7 +16,7 @@ from cartlake.llm.workspace import Workspace
 #: Vectors in a shard; a graph of as many takes a few MB.
 SHARD = 8192
 BEAM = 32
-#: Recall that an audit of ``AUDITED`` queries by brute force must reach, else the beam is doubled.
+#: Recall that an audit of twice ``AUDITED`` queries by brute force must reach, else the beam is doubled.
 RECALL, AUDITED = 0.99, 64
 #: Room for the graph's single precision; links are checked in double precision.
 ROUNDING = 1e-4
@@ -56,10 +56,23 @@ def _searched(shard: Shard, queries: np.ndarray, least: float, beam: int) -> tup
     return query, node
 
 
+def _spread(vectors: np.ndarray) -> np.ndarray:
+    """``AUDITED`` of the vectors, evenly spaced and repeated if they are fewer."""
+    return vectors[np.arange(AUDITED) * len(vectors) // AUDITED]
+
+
 def audited_beam(shard: Shard, queries: np.ndarray, least: float) -> int:
-    """The narrowest beam with which a sample of the queries finds what brute force finds."""
-    sample = queries[::max(1, len(queries) // AUDITED)][:AUDITED]
-    size = len(shard.ids)
+    """The narrowest beam with which sample queries find what brute force finds.
+
+    Most queries link with nothing in another shard and can't show a miss. So beside
+    them, vectors of the shard are turned towards the queries until they barely link.
+    """
+    size, real, nodes = len(shard.ids), _spread(queries), _spread(shard.units)
+    aside = real - np.einsum("qd,qd->q", real, nodes)[:, None] * nodes
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), ROUNDING)
+    cosine = min(1.0, least + ROUNDING)
+    turned = cosine * nodes + (1 - cosine ** 2) ** 0.5 * aside
+    sample = np.concatenate([real, turned / np.linalg.norm(turned, axis=1, keepdims=True)])
     true = np.unique(np.ravel_multi_index(_scanned(shard, sample, least), (len(sample), size)))
     beam = BEAM
     while 8 * beam < size:
@@ -147,10 +160,13 @@ def near_duplicate_vectors(vectors: DataFrame, work: Workspace, least: float = 0
 
     built = work.keep(dealt.groupBy(*kinds, "shard").applyInArrow(
         build, f"label {label}, length int, shard long, graph binary, ids binary, copies binary, units binary"))
-    other = built.select(*kinds, F.struct("shard", "graph", "ids", "copies", "units").alias("other"))
-    pairs = built.select(*kinds, F.struct("shard", "graph", "ids", "copies", "units").alias("one")).join(other, kinds).where(
-        "one.shard <= other.shard").select("one", "other")
-    pairs = pairs.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("one.ids"), F.col("other.ids"))
+    # Pair the numbers of a label's shards first, so that their contents never meet under the label alone.
+    numbers = built.select(*kinds, F.col("shard").alias("first"))
+    pairs = numbers.join(numbers.withColumnRenamed("first", "second"), kinds).where("first <= second")
+    for number, side in (("first", "one"), ("second", "other")):
+        held = F.struct("shard", "graph", "ids", "copies", "units").alias(side)
+        pairs = pairs.join(built.select(*kinds, F.col("shard").alias(number), held), [*kinds, number])
+    pairs = pairs.select("one", "other").repartition(max(1, spark.sparkContext.defaultParallelism), F.col("one.ids"), F.col("other.ids"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -86,6 +86,17 @@ def test_token_counts_and_packing_agree_with_the_library(docs, texts, empty):
     assert token_counts.token_counts(empty, path).count() == packing.pack_documents(empty, path, 2).count() == 0
 
 
+def test_very_long_documents_are_cut_once():
+    """Full windows come off in order, and what is left joins the short documents."""
+    ids = np.arange(1_000_003, dtype="<u4").tobytes()
+    windows = list(packing.packed([("long", ids), ("short", ids[:40])], 64))
+    pieces = sorted((start, part) for window in windows for doc, start, part, total in window if doc == "long" and total == 1_000_003)
+    assert b"".join(part for _, part in pieces) == ids and all(len(part) <= 256 for _, part in pieces)
+    assert [start for start, _ in pieces] == np.cumsum([0, *[len(part) // 4 for _, part in pieces]])[:-1].tolist()
+    lengths = [sum(len(part) // 4 for _, _, part, _ in window) for window in windows]
+    assert lengths == [64] * (1_000_003 // 64) + [8, 4, 1]  # 3 ids and 10 are left, in powers of two
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(1)
     lengths = [rng.randint(1, 99) for _ in range(300)]

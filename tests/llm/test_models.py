@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.llm import brown_lm, mixing, quality, vector_dedup
+from cartlake.llm.small_world import SmallWorld
 from cartlake.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -165,3 +166,22 @@ def test_folds_are_stable(spark):
     from cartlake.llm.jobs import _fold
     rows = spark.range(50).select("id", _fold("id", 10).alias("fold")).collect()
     assert all(r["fold"] == zlib.crc32(str(r["id"]).encode()) % 10 for r in rows)
+
+
+def test_beams_are_audited_without_links_between_shards():
+    """Two shards far apart: queries that barely link are still found with the beam that the audit chooses."""
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(4000, 24)) + 3 * np.eye(24)[rng.integers(0, 12, 4000)]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    far = -units[:500]
+    held = {"graph": SmallWorld(units).to_bytes(), "ids": np.arange(4000).tobytes(),
+            "copies": np.ones(4000, np.int64).tobytes(), "units": units.tobytes()}
+    shard = vector_dedup.Shard(held)
+    beam = vector_dedup.audited_beam(shard, far, 0.93)
+    near = units + rng.normal(size=units.shape) * 0.07
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    want = set(zip(*(x.tolist() for x in np.nonzero(near @ units.T >= 0.93))))
+    got = set(zip(*(x.tolist() for x in vector_dedup._searched(shard, near, 0.93, beam))))
+    assert len(want) > 1000 and got <= want and len(got) >= 0.98 * len(want)
+    shard.graph.links[-1][:, 1:] = -1  # a graph with too few links needs a wider beam
+    assert vector_dedup.audited_beam(shard, far, 0.93) > beam
