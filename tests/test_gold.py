@@ -208,3 +208,10 @@ def test_one_record_wins_whole_and_unstamped_carts_stay(spark):
         first = sorted((r["customer_id"], r["line_no"]) for r in rows if r["order_id"] == 1)
         assert first in ([(9, 0)], [(1, 0), (1, 1), (1, 2)])
         assert [(r["load_id"], r["product_id"]) for r in rows if r["order_id"] == 2] == [(None, 8)]
+
+
+def test_current_cart_lines_reads_the_lines_once(spark, workdir):
+    lines = silver.silver_orders(bronze.bronze_orders(R.carts(spark, R.SAMPLE_CARTS)))
+    lines.write.parquet(f"{workdir}/lines")
+    newest = snapshots.current_cart_lines(spark.read.parquet(f"{workdir}/lines"))
+    assert newest._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
