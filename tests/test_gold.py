@@ -215,3 +215,10 @@ def test_current_cart_lines_reads_the_lines_once(spark, workdir):
     lines.write.parquet(f"{workdir}/lines")
     newest = snapshots.current_cart_lines(spark.read.parquet(f"{workdir}/lines"))
     assert newest._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_pairs_of_an_order_meet_in_one_task(spark):
+    lines = spark.range(0, 400, 1, 4).selectExpr("id % 50 AS order_id", "id % 7 AS product_id", "1L AS quantity", "id AS customer_id")
+    products = spark.range(7).selectExpr("id AS product_id", "'cups' AS category", "CAST(2 AS decimal(10,2)) AS price")
+    pairs = gold._pair_measures(lines, gold._stored_product_copies(products))
+    assert pairs.select("order_id", F.spark_partition_id()).distinct().count() == 50
