@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cartlake import schemas
 from cartlake.operators import bronze, gold, silver, snapshots
 from cartlake.plans import layers
 
@@ -222,3 +223,11 @@ def test_pairs_of_an_order_meet_in_one_task(spark):
     products = spark.range(7).selectExpr("id AS product_id", "'cups' AS category", "CAST(2 AS decimal(10,2)) AS price")
     pairs = gold._pair_measures(lines, gold._stored_product_copies(products))
     assert pairs.select("order_id", F.spark_partition_id()).distinct().count() == 50
+
+
+def test_newest_cart_lines_are_chosen_in_one_shuffle(spark):
+    given = {"order_id": F.col("id"), "line_no": (F.col("id") % 3).cast("int")}
+    lines = spark.range(20).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in schemas.SILVER_ORDERS_TABLE])
+    plan = snapshots.current_cart_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
