@@ -15,6 +15,7 @@ from cartlake.plans.layers import CommitLog
 from cartlake.sources import feeds, fs, versions
 
 FILE_BYTES = 256 << 20
+SMALL_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ def _files(spark: SparkSession, lake: Lake, table: str) -> tuple[int, int, int]:
     return tuple(found)
 
 
+def files_wanted(size: int, before: int, cores: int, file_bytes: int = FILE_BYTES) -> int:
+    """How many files to merge a table of ``size`` bytes into, never more than ``before``.
+
+    Each file is written by one task. So a table gets a file for each core, unless they would be
+    small, and more once they would be larger than ``file_bytes``.
+    """
+    busy = min(cores, size // min(SMALL_FILE_BYTES, file_bytes))
+    return min(max(1, math.ceil(size / file_bytes), busy), max(1, before))
+
+
 def compact_tables(spark: SparkSession, lake: Lake, tables: list[str] = schemas.BRONZE_TABLES + schemas.SILVER_TABLES,
                    file_bytes: int = FILE_BYTES) -> list[Compaction]:
     """Merge the small files that hourly streams leave in appended tables into few large ones.
@@ -48,7 +59,7 @@ def compact_tables(spark: SparkSession, lake: Lake, tables: list[str] = schemas.
         for table in tables:
             path = lake.table(table)
             before, size, newest = _files(spark, lake, table)
-            wanted = min(max(1, math.ceil(size / file_bytes)), max(1, before))
+            wanted = files_wanted(size, before, spark.sparkContext.defaultParallelism, file_bytes)
             versions.replace_tables(spark, {path: feeds.read_table(spark, path).coalesce(wanted)}, until={path: newest})
             after, _, _ = _files(spark, lake, table)
             commits.record(table, "OPTIMIZE", None, feeds.read_table(spark, path).count(), files=after)

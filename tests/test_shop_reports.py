@@ -128,3 +128,12 @@ def test_streams_go_on_after_compaction(spark, workdir, monkeypatch):
         assert all(sum(r.values()) == (n + 1) * len(R.SAMPLE_PRODUCTS) for r in before.values())
     operations = [r["operation"] for r in spark.read.parquet(lake.commits).where(F.col("table_path") == lake.table(tables[0])).collect()]
     assert operations.count("OPTIMIZE") == 2
+
+
+def test_compaction_gives_every_core_a_file_unless_files_get_small():
+    mb = 1 << 20
+    assert maintenance.files_wanted(240 * mb, before=96, cores=12) == 12
+    assert maintenance.files_wanted(40 * mb, before=96, cores=12) == 2
+    assert maintenance.files_wanted(5120 * mb, before=96, cores=12) == 20
+    assert maintenance.files_wanted(240 * mb, before=3, cores=12) == 3
+    assert maintenance.files_wanted(0, before=0, cores=12) == 1
